@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geo, instants, literals, stats
+from ..sources.tables import row_order
 from . import filters
 
 FEATURE_COLUMNS = [
@@ -24,11 +25,14 @@ FEATURE_COLUMNS = [
     "purchase_hour", "purchase_day_of_week", "buyer_postal_clean", "event_postal_clean",
     "buyer_lat", "buyer_lon", "event_lat", "event_lon", "distance_km", "distance_bucket",
 ]
+# Position of a feature row: (order row position, event row position) in the extracts' file order.
+FEATURE_ORDER = "_feature_order"
 
 
 def decode_orders(orders: DataFrame) -> DataFrame:
     """Order columns the features need, with tickets counted, time parsed and postal cleaned."""
     return orders.select(
+        row_order(orders).alias("_order_pos"),
         "id", "event_id", "name", "email", "city", "postal", "country",
         stats.no_nan(F.col("real_price")).alias("real_price"),
         literals.ticket_count(F.col("tickets")).alias("ticket_count"),
@@ -40,6 +44,7 @@ def decode_orders(orders: DataFrame) -> DataFrame:
 def decode_events(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Event columns the features need, keyed by ``event_id`` and geocoded once per event."""
     decoded = events.select(
+        row_order(events).alias("_event_pos"),
         F.col("id").alias("event_id"),
         "seller_category", "seller_name",
         literals.location_field(F.col("location"), "city").alias("event_city"),
@@ -68,14 +73,20 @@ def add_distance(df: DataFrame) -> DataFrame:
               .withColumn("distance_bucket", geo.distance_bucket(F.col("distance_km"))))
 
 
-def buyer_features(orders: DataFrame, events: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Feature rows for every paid order joined to each external event row with its id."""
+def feature_rows(orders: DataFrame, events: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Feature rows plus their position in the extracts, which defines "first" in the reports."""
     lookup = geo.centroid_lookup(centroids)
     order_side = decode_orders(filters.paid_orders(orders))
     event_side = decode_events(filters.external_events(events), lookup)
     joined = order_side.join(event_side, "event_id", "inner")
     with_buyer_geo = geo.geocode(joined, lookup, "buyer_postal_clean", "buyer_lat", "buyer_lon")
-    return add_distance(add_order_timing(with_buyer_geo)).select(*FEATURE_COLUMNS)
+    ordered = with_buyer_geo.withColumn(FEATURE_ORDER, F.struct("_order_pos", "_event_pos"))
+    return add_distance(add_order_timing(ordered)).select(*FEATURE_COLUMNS, FEATURE_ORDER)
+
+
+def buyer_features(orders: DataFrame, events: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Feature rows for every paid order joined to each external event row with its id."""
+    return feature_rows(orders, events, centroids).select(*FEATURE_COLUMNS)
 
 
 def report_rows(features: DataFrame) -> DataFrame:

@@ -34,16 +34,33 @@ FAR_KM = 100
 
 
 
-def first_value(name: str, alias: str | None = None) -> Column:
-    """First non-NULL value of an event attribute (constant per event id)."""
-    return F.first(name, ignorenulls=True).alias(alias or name)
+# Position of a feature row in the extracts; see ``features.FEATURE_ORDER``.
+ROW_POSITION = "_feature_order"
 
 
-def event_attributes() -> list[Column]:
+def first_value(name: str, alias: str | None = None, ordered: bool = True) -> Column:
+    """First non-NULL value of an event attribute, in the extracts' row order when known.
+
+    The attributes come from event rows, so they only differ when one event id
+    is on several different rows.
+    """
+    c = F.col(name)
+    if ordered:
+        value = F.min_by(c, F.when(c.isNotNull(), F.col(ROW_POSITION)))
+    else:
+        value = F.first(c, ignorenulls=True)
+    return value.alias(alias or name)
+
+
+def _ordered(rows: DataFrame) -> bool:
+    return ROW_POSITION in rows.columns
+
+
+def event_attributes(ordered: bool) -> list[Column]:
     return [
-        first_value("seller_category"), first_value("event_city"),
-        first_value("event_postal_clean", "event_postal"), first_value("event_lat"),
-        first_value("max_amount"), first_value("start", "event_start"),
+        first_value("seller_category", ordered=ordered), first_value("event_city", ordered=ordered),
+        first_value("event_postal_clean", "event_postal", ordered), first_value("event_lat", ordered=ordered),
+        first_value("max_amount", ordered=ordered), first_value("start", "event_start", ordered),
     ]
 
 
@@ -107,7 +124,7 @@ DRAW_PROFILE_COLUMNS = [
 def event_draw_profile(rows: DataFrame) -> DataFrame:
     """Per event: how well it sells and how far its buyers travel (rows already noise-filtered)."""
     agg = rows.groupBy("event_id").agg(
-        *event_attributes(), *sales_totals(), *lead_time(), *reach(), *distance_shares(),
+        *event_attributes(_ordered(rows)), *sales_totals(), *lead_time(), *reach(), *distance_shares(),
         *early_late_counts(),
     )
     early, late = F.col("_early"), F.col("_late")
@@ -138,12 +155,13 @@ SELL_WINDOW_COLUMNS = [
 
 def sell_window_metrics(rows: DataFrame) -> DataFrame:
     """Per event: lead-time quartiles, ticket shares per lead-time band, sales window, sell-through."""
+    ordered = _ordered(rows)
     agg = rows.groupBy("event_id").agg(
-        first_value("seller_category"), first_value("event_city"),
-        first_value("start", "event_start"), first_value("sell_start"),
+        first_value("seller_category", ordered=ordered), first_value("event_city", ordered=ordered),
+        first_value("start", "event_start", ordered), first_value("sell_start", ordered=ordered),
         stats.count_total(F.col("ticket_count")).alias("total_tickets"),
         F.count("id").alias("total_orders"),
-        first_value("max_amount"),
+        first_value("max_amount", ordered=ordered),
         F.max("days_from_sell_start").alias("sales_window_days"),
         F.percentile(F.col("days_before_event"), [0.25, 0.5, 0.75]).alias("_day_quartiles"),
         *band_tickets(),
@@ -238,8 +256,9 @@ def event_daily_sales_curve(rows: DataFrame) -> DataFrame:
 
 def oversold_events(features: DataFrame) -> DataFrame:
     """Events whose tickets exceed a positive capacity, with the excess."""
+    # A fixed-width first() keeps this a hash aggregate.
     agg = features.groupBy("event_id").agg(
-        first_value("max_amount"), stats.count_total(F.col("ticket_count")).alias("total_tickets"))
+        first_value("max_amount", ordered=False), stats.count_total(F.col("ticket_count")).alias("total_tickets"))
     return (agg.where((F.col("max_amount") > 0) & (F.col("total_tickets") > F.col("max_amount")))
             .select("event_id", "max_amount", "total_tickets",
                     (F.col("total_tickets") - F.col("max_amount")).alias("excess")))

@@ -26,8 +26,14 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
                                _t(spark, data_dir, "postal_centroids"))
 
 
+def _ordered_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.feature_rows(read_table(spark, data_dir, "ticket_orders", with_order=True),
+                             read_table(spark, data_dir, "ticket_events", with_order=True),
+                             _t(spark, data_dir, "postal_centroids"))
+
+
 def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.report_rows(_features(spark, data_dir))
+    return feat.report_rows(_ordered_features(spark, data_dir))
 
 
 def _decoded_paid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,28 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables from ``data_dir`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+# Column holding a row's position in the stored files: (file path, row index in the file).
+ROW_ORDER = "_row_order"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, with_order: bool = False) -> DataFrame:
+    """Read one of the known tables from ``data_dir`` with its declared schema.
+
+    ``with_order`` adds the row's file position as ``_row_order``, read from the
+    Parquet scan's metadata, for operators whose result follows file order.
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    if with_order:
+        df = df.select("*", F.struct(F.col("_metadata.file_path").alias("file"),
+                                     F.col("_metadata.row_index").alias("row")).alias(ROW_ORDER))
+    return df
+
+
+def row_order(df: DataFrame):
+    """A row's file position when the scan recorded it, otherwise a per-partition sequence."""
+    if ROW_ORDER in df.columns:
+        return F.col(ROW_ORDER)
+    return F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
 
 
 def read_extract_csv(spark: SparkSession, path: str, kind: str, multiline: bool = False) -> DataFrame:
