@@ -58,3 +58,8 @@ def group_events(events: DataFrame) -> DataFrame:
 def orders_with_postal(orders: DataFrame) -> DataFrame:
     """Order rows whose postal is present; empty or blank text counts as present."""
     return orders.where(F.col("postal").isNotNull())
+
+
+# SQL statements of the two plain filters, over the stored tables as views.
+GROUP_EVENTS_SQL = "SELECT * FROM ticket_events WHERE event_type = 'GROUP'"
+ORDERS_WITH_POSTAL_SQL = "SELECT * FROM ticket_orders WHERE postal IS NOT NULL"

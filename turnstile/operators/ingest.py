@@ -212,3 +212,76 @@ def seller_enrichment_mismatch(events: DataFrame, registry: DataFrame) -> DataFr
     return (joined.where(F.col("_found").isNull() | ~same)
             .select("event_id", "seller_id", "extract_name", "registry_name",
                     "extract_category", "registry_category"))
+
+
+# SQL statements of the page and registry views, over the stored tables as views.
+SELLER_REGISTRY_LATEST_SQL = """
+SELECT seller_name, entry_no, seller_id, seller_category, api_base_url, country
+FROM (SELECT *, row_number() OVER (PARTITION BY seller_name ORDER BY entry_no DESC) AS rn FROM seller_registry)
+WHERE rn = 1
+"""
+
+SELLER_ENRICHMENT_MISMATCH_SQL = """
+WITH reg AS (
+  SELECT seller_id, seller_name, seller_category
+  FROM (SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY entry_no DESC) AS rn
+        FROM seller_registry WHERE seller_id IS NOT NULL)
+  WHERE rn = 1),
+combos AS (
+  SELECT DISTINCT id AS event_id, seller_id, seller_name AS extract_name, seller_category AS extract_category
+  FROM ticket_events)
+SELECT c.event_id, c.seller_id, c.extract_name, r.seller_name AS registry_name,
+       c.extract_category, r.seller_category AS registry_category
+FROM combos c LEFT JOIN reg r ON c.seller_id = r.seller_id
+WHERE r.seller_id IS NULL OR c.extract_name IS DISTINCT FROM r.seller_name
+   OR c.extract_category IS DISTINCT FROM r.seller_category
+"""
+
+FLATTEN_ORDER_PAGES_SQL = """
+SELECT page_id, fetched_at, d._id AS _id, d.sellerId AS sellerId, d.eventId AS eventId, d.name AS name,
+       d.email AS email, d.phone AS phone, d.city AS city, d.country AS country, d.postal AS postal,
+       d.status AS status, d.paymentStatus AS paymentStatus, d.realPrice AS realPrice,
+       d.currency AS currency, d.tickets AS tickets, d.createdAt AS createdAt
+FROM (SELECT page_id, fetched_at, unnest(docs) AS d FROM order_pages
+      WHERE http_status = 200 AND docs IS NOT NULL)
+"""
+
+PAGE_FETCH_AUDIT_SQL = """
+WITH p AS (
+  SELECT 'events' AS api, seller_id, coalesce(http_status = 200 AND "rows" IS NOT NULL, false) AS good,
+         len("rows") AS n, total, list_transform("rows", lambda r: r._id) AS ids FROM event_pages
+  UNION ALL
+  SELECT 'orders' AS api, seller_id, coalesce(http_status = 200 AND docs IS NOT NULL, false) AS good,
+         len(docs) AS n, total, list_transform(docs, lambda r: r._id) AS ids FROM order_pages),
+agg AS (
+  SELECT api, seller_id, count(*) FILTER (WHERE good) AS good_pages,
+         count(*) FILTER (WHERE NOT good) AS failed_pages,
+         coalesce(sum(n) FILTER (WHERE good), 0) AS records,
+         max(total) FILTER (WHERE good) AS reported_total
+  FROM p GROUP BY api, seller_id),
+ids AS (
+  SELECT api, seller_id, count(DISTINCT id) AS distinct_ids
+  FROM (SELECT api, seller_id, unnest(ids) AS id FROM p WHERE good) WHERE id IS NOT NULL
+  GROUP BY api, seller_id)
+SELECT a.api, a.seller_id, a.good_pages, a.failed_pages, CAST(a.records AS BIGINT) AS records,
+       coalesce(i.distinct_ids, 0) AS distinct_ids, a.reported_total,
+       a.reported_total - coalesce(i.distinct_ids, 0) AS missing
+FROM agg a LEFT JOIN ids i ON a.api = i.api AND a.seller_id = i.seller_id
+"""
+
+ORDER_STATE_CHANGES_SQL = """
+WITH r AS (
+  SELECT page_id, fetched_at, d._id AS id, d.status AS status, d.paymentStatus AS ps
+  FROM (SELECT page_id, fetched_at, unnest(docs) AS d FROM order_pages
+        WHERE http_status = 200 AND docs IS NOT NULL)
+  WHERE d._id IS NOT NULL),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, page_id) AS a,
+            row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_id DESC) AS b
+  FROM r)
+SELECT x.id, x.fetched_at AS first_fetched_at, y.fetched_at AS last_fetched_at,
+       x.status AS status_before, y.status AS status_after,
+       x.ps AS payment_status_before, y.ps AS payment_status_after
+FROM f x JOIN f y ON x.id = y.id AND x.a = 1 AND y.b = 1
+WHERE x.status IS DISTINCT FROM y.status OR x.ps IS DISTINCT FROM y.ps
+"""

@@ -124,3 +124,13 @@ def revenue_by_currency(paid_orders: DataFrame) -> DataFrame:
     return paid_orders.groupBy("currency").agg(
         F.count(F.lit(1)).alias("orders"), F.count(price).alias("priced_orders"),
         stats.money_total(price).alias("revenue"))
+
+
+# SQL statement of the per-currency revenue, over the stored orders as a view.
+REVENUE_BY_CURRENCY_SQL = """
+SELECT currency, count(*) AS orders,
+       count(CASE WHEN NOT isnan(real_price) THEN 1 END) AS priced_orders,
+       coalesce(CAST(sum(CAST(CASE WHEN NOT isnan(real_price) THEN real_price END AS DECIMAL(38, 6)))
+                     AS DOUBLE), 0) AS revenue
+FROM ticket_orders WHERE status = 'COMPLETE' AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED') GROUP BY currency
+"""
