@@ -37,10 +37,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_order: bool =
 
 
 def row_order(df: DataFrame):
-    """A row's file position when the scan recorded it, otherwise a per-partition sequence."""
+    """A row's file position when the scan recorded it; otherwise one constant position for all rows."""
     if ROW_ORDER in df.columns:
         return F.col(ROW_ORDER)
-    return F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
+    return F.struct(F.lit("").alias("file"), F.lit(0).cast("bigint").alias("row"))
 
 
 def read_extract_csv(spark: SparkSession, path: str, kind: str, multiline: bool = False) -> DataFrame:
