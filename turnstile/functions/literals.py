@@ -3,10 +3,9 @@
 The extracts store nested values as Python literals: single-quoted strings,
 ``None``/``True``/``False`` and ``\\xNN`` escapes. JSON readers accept single
 quotes but not the rest, and a blind text replace would corrupt names that
-contain those words. So each cell is split into tokens (quoted strings, bare
-words, everything else), only the bare words and the escapes inside strings
-are rewritten, and the result is read with ``from_json``. Everything stays a
-JVM-side column expression.
+contain those words. So quoted strings are copied unchanged, only bare words
+outside them and escapes inside them are rewritten, and the result is read
+with ``from_json``. Everything stays a JVM-side column expression.
 """
 
 from __future__ import annotations
@@ -14,13 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One token: a double- or single-quoted string (with escapes), a bare word, or
-# a run of other characters.
-_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|\w+|[^"'\w]+"""
+# A quoted Python string: single or double quotes, with backslash escapes.
+_QUOTED = r"'(?:[^'\\]++|\\.)*+'" + "|" + r'"(?:[^"\\]++|\\.)*+"'
+# One token: a quoted string, a bare word, or a run of other characters.
+_TOKEN = rf"""(?s){_QUOTED}|\w+|[^"'\w]+"""
+# A quoted string (group 1) or a bare None/True/False word (group 2).
+_STRING_OR_CONSTANT = rf"(?s)({_QUOTED})|\b(None|True|False)\b"
 # A \xNN escape preceded by an even number of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 # A trailing comma before a closing bracket, which Python allows.
 _TRAILING_COMMA = r",(\s*[\]}])"
+# Marks where a bare constant starts; a private-use character that repr never writes unescaped.
+_MARK = "\ue000"
+_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -30,17 +35,32 @@ JSON_OPTIONS = {
 
 
 def literal_to_json(cell: Column) -> Column:
-    """Rewrite a Python-literal text cell as JSON text; NULL stays NULL."""
+    """Rewrite a Python-literal cell as JSON text in a few whole-cell passes.
+
+    One regex pass copies quoted strings unchanged and puts a marker in front of
+    bare None/True/False; plain replaces then turn marked words into JSON and
+    drop the markers. Trailing commas are left alone, so such cells only read
+    through :func:`literal_to_json_exact`.
+    """
+    marked = F.regexp_replace(cell, _STRING_OR_CONSTANT, f"$1{_MARK}$2")
+    text = marked
+    for word, json_word in _CONSTANTS.items():
+        text = F.replace(text, F.lit(_MARK + word), F.lit(json_word))
+    text = F.replace(text, F.lit(_MARK), F.lit(""))
+    return F.when(text.contains("\\x"), F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(text)
+
+
+def literal_to_json_exact(cell: Column) -> Column:
+    """Rewrite a Python-literal cell as JSON text token by token (also drops trailing commas)."""
 
     def rewrite(tok: Column) -> Column:
         first = F.substring(tok, 1, 1)
-        return (
-            F.when(tok == "None", F.lit("null"))
-            .when(tok == "True", F.lit("true"))
-            .when(tok == "False", F.lit("false"))
-            .when(first.isin("'", '"'), F.regexp_replace(tok, _HEX_ESCAPE, r"$1\\u00$2"))
-            .otherwise(F.regexp_replace(tok, _TRAILING_COMMA, "$1"))
-        )
+        expr = None
+        for word, json_word in _CONSTANTS.items():
+            cond = tok == word
+            expr = F.when(cond, F.lit(json_word)) if expr is None else expr.when(cond, F.lit(json_word))
+        return (expr.when(first.isin("'", '"'), F.regexp_replace(tok, _HEX_ESCAPE, r"$1\\u00$2"))
+                .otherwise(F.regexp_replace(tok, _TRAILING_COMMA, "$1")))
 
     tokens = F.regexp_extract_all(cell, F.lit(_TOKEN), 0)
     return F.array_join(F.transform(tokens, rewrite), "")
@@ -49,17 +69,19 @@ def literal_to_json(cell: Column) -> Column:
 def parse_literal(cell: Column, schema: str) -> Column:
     """Parse a Python-literal cell into ``schema``; unreadable text gives NULL.
 
-    An array-of-struct schema also accepts a lone dict as a list of one.
+    The quick rewrite handles every cell a Python ``repr`` writes; only cells it
+    cannot read go through the token-by-token rewrite. An array-of-struct schema
+    also accepts a lone dict as a list of one.
     """
-    return F.from_json(literal_to_json(cell), schema, JSON_OPTIONS)
+    return F.coalesce(F.from_json(literal_to_json(cell), schema, JSON_OPTIONS),
+                      F.from_json(literal_to_json_exact(cell), schema, JSON_OPTIONS))
 
 
 def literal_kind(cell: Column) -> Column:
     """Shape of a literal cell: 'null', 'list', 'empty_list', 'single_item' or 'unreadable'."""
-    text = literal_to_json(cell)
-    as_list = F.from_json(text, "array<string>", JSON_OPTIONS)
-    as_dict = F.from_json(text, "map<string,string>", JSON_OPTIONS)
-    head = F.substring(F.ltrim(text), 1, 1)
+    as_list = parse_literal(cell, "array<string>")
+    as_dict = parse_literal(cell, "map<string,string>")
+    head = F.substring(F.ltrim(cell), 1, 1)
     return (
         F.when(cell.isNull(), F.lit("null"))
         .when((head == "[") & as_list.isNotNull(),
@@ -103,6 +125,4 @@ def location_is_readable(cell: Column) -> Column:
 
 def string_list(cell: Column) -> Column:
     """A list literal of strings; NULL if unreadable or not a list."""
-    text = literal_to_json(cell)
-    return F.when(F.substring(F.ltrim(text), 1, 1) == "[",
-                  F.from_json(text, "array<string>", JSON_OPTIONS))
+    return F.when(F.substring(F.ltrim(cell), 1, 1) == "[", parse_literal(cell, "array<string>"))

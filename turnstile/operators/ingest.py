@@ -128,25 +128,31 @@ def ingest_order_pages(order_pages: DataFrame) -> DataFrame:
 def latest_by_id(records: DataFrame) -> DataFrame:
     """Each id's record from its most recent fetch (ties to the larger page id); NULL ids dropped.
 
+    The page id of the chosen record is kept, so results can be merged again.
+
     The result does not depend on how the records were batched or ordered, so a
     merge can be rerun or fed in pieces and still give the same table.
     """
-    value_cols = [c for c in records.columns if c not in ("id", "page_id")]
+    value_cols = [c for c in records.columns if c != "id"]
     latest = F.max_by(F.struct(*value_cols), F.struct("fetched_at", "page_id"))
     return (records.where(F.col("id").isNotNull()).groupBy("id").agg(latest.alias("_latest"))
             .select("id", "_latest.*"))
 
 
+def upsert_columns(kind: str) -> list[str]:
+    """Columns of the current-state events or orders table."""
+    ddl = schemas.INGESTED_EVENT if kind == "events" else schemas.INGESTED_ORDER
+    return [c for c in schemas.column_names(ddl) if c != "page_id"]
+
+
 def events_upsert_from_pages(ingested_events: DataFrame) -> DataFrame:
     """The events table with each id at its latest fetched state."""
-    cols = [c for c in schemas.column_names(schemas.INGESTED_EVENT) if c != "page_id"]
-    return latest_by_id(ingested_events).select(*cols)
+    return latest_by_id(ingested_events).select(*upsert_columns("events"))
 
 
 def orders_upsert_from_pages(ingested_orders: DataFrame) -> DataFrame:
     """The orders table with each id at its latest fetched state."""
-    cols = [c for c in schemas.column_names(schemas.INGESTED_ORDER) if c != "page_id"]
-    return latest_by_id(ingested_orders).select(*cols)
+    return latest_by_id(ingested_orders).select(*upsert_columns("orders"))
 
 
 def order_state_changes(order_pages: DataFrame) -> DataFrame:
