@@ -19,7 +19,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Column holding a row's position in the stored files: (file path, row index in the file).
+# Column holding a row's position in the stored files: (file, row index in the file). The file
+# is a 64-bit hash of its path, so the key stays 16 bytes per row; within a file it is exact
+# file order, and across files a fixed order.
 ROW_ORDER = "_row_order"
 
 
@@ -37,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_order: bool =
     """
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
     if with_order:
-        df = df.select("*", F.struct(F.col("_metadata.file_path").alias("file"),
+        df = df.select("*", F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("file"),
                                      F.col("_metadata.row_index").alias("row")).alias(ROW_ORDER))
     if name in ROW_HEAVY_TABLES:
         df = spread_thin_scan(df)
@@ -61,7 +63,7 @@ def row_order(df: DataFrame):
     """A row's file position when the scan recorded it; otherwise one constant position for all rows."""
     if ROW_ORDER in df.columns:
         return F.col(ROW_ORDER)
-    return F.struct(F.lit("").alias("file"), F.lit(0).cast("bigint").alias("row"))
+    return F.struct(F.lit(0).cast("bigint").alias("file"), F.lit(0).cast("bigint").alias("row"))
 
 
 def read_extract_csv(spark: SparkSession, path: str, kind: str, multiline: bool = False) -> DataFrame:
