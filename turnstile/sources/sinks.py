@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from .tables import CSV_OPTIONS
+
 # JSON text settings: nulls written out, instants as ISO-8601 in UTC.
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -15,8 +17,14 @@ JSON_WRITE_OPTIONS = {
 
 
 def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` only when nothing exists at ``path``; an existing table is left as it is."""
-    df.write.mode("ignore").format(fmt).save(path)
+    """Write ``df`` only when nothing exists at ``path``; an existing table is left as it is.
+
+    CSV output gets a header row so it reads back by column name.
+    """
+    writer = df.write.mode("ignore").format(fmt)
+    if fmt == "csv":
+        writer = writer.options(**CSV_OPTIONS)
+    writer.save(path)
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from .. import schemas
 
+# CSV settings: header row, doubled quotes, whitespace inside cells kept as it is.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 # Text tokens that mark a missing value in CSV extracts.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "<NA>", "n/a", "#N/A", "-NaN", "-nan"]
 
@@ -74,10 +77,8 @@ def read_extract_csv(spark: SparkSession, path: str, kind: str, multiline: bool
     the file unsplittable, so it is off by default.
     """
     schema = StructType.fromDDL(schemas.TABLES[kind])
-    raw = (spark.read.option("header", "true").option("escape", '"').option("quote", '"')
-           .option("multiLine", str(multiline).lower()).option("mode", "PERMISSIVE")
-           .option("inferSchema", "false").option("enforceSchema", "false")
-           .csv(path))
+    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
+           .option("mode", "PERMISSIVE").option("inferSchema", "false").csv(path))
     def cell(name: str):
         if name not in raw.columns:
             return F.lit(None).cast("string")
@@ -96,3 +97,46 @@ def read_extract_csv(spark: SparkSession, path: str, kind: str, multiline: bool
             value = text.try_cast(typ)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
+
+
+def read_pages_json(spark: SparkSession, paths: str | list[str], kind: str) -> DataFrame:
+    """Read saved API responses (JSON, one response per line) as page rows with the declared schema.
+
+    ``kind`` is ``event_pages`` or ``order_pages``. Several folders (one per
+    seller, say) are read as one scan, repeats kept.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.schema(schemas.TABLES[kind]).option("mode", "FAILFAST").json(paths)
+
+
+def read_seller_registry_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read a seller registry file ``{"Sellers": [{"SellerName": ..., ...}, ...]}`` as registry rows.
+
+    Entries keep their position (``entry_no``, 1-based) so that a later entry for
+    the same name can supersede an earlier one. Only non-secret fields are read.
+    """
+    schema = ("Sellers ARRAY<STRUCT<SellerName: STRING, SellerId: STRING, SellerCategory: STRING, "
+              "ApiBaseUrl: STRING, Country: STRING>>")
+    raw = spark.read.schema(schema).option("multiLine", "true").json(path)
+    entries = raw.select(F.posexplode("Sellers").alias("pos", "e"))
+    return entries.select(
+        (F.col("pos") + 1).cast("bigint").alias("entry_no"),
+        F.col("e.SellerName").alias("seller_name"), F.col("e.SellerId").alias("seller_id"),
+        F.col("e.SellerCategory").alias("seller_category"), F.col("e.ApiBaseUrl").alias("api_base_url"),
+        F.col("e.Country").alias("country"),
+    )
+
+
+def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a feature table saved as CSV, casting by column name; unreadable instants become NULL."""
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    cols = []
+    for field in StructType.fromDDL(schemas.BUYER_FEATURES).fields:
+        if field.name not in raw.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        text = F.col(f"`{field.name}`")
+        text = F.when(~text.isin(CSV_NULL_TOKENS), text)
+        typ = field.dataType.simpleString()
+        cols.append((text if typ == "string" else text.try_cast(typ)).alias(field.name))
+    return raw.select(*cols)
