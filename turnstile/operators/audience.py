@@ -7,8 +7,8 @@ label of its emails; both steps are grouped ``min`` aggregates with partial
 aggregation, so a buyer of thousands of events or an event with millions of
 buyers is reduced inside each partition before shuffling. Rounds repeat
 until no label changes, which takes about as many rounds as the longest
-chain of shared buyers. Lineage is cut every round with a reliable
-checkpoint in the session's checkpoint directory.
+chain of shared buyers. Lineage is cut every round by storing the labels
+as Parquet under the session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -16,26 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import checkpoint_root
+from ..workspace import materialize
 
 
 def audience_components(features: DataFrame) -> DataFrame:
     """Per event: the smallest event id reachable through shared buyers, and the component's size."""
-    spark = features.sparkSession
-    checkpoint_root(spark)
-    edges = (features.where(F.col("email").isNotNull() & F.col("event_id").isNotNull())
-             .select("email", "event_id").distinct().checkpoint())
-    labels = (features.where(F.col("event_id").isNotNull()).select("event_id").distinct()
-              .withColumn("label", F.col("event_id")).checkpoint())
+    edges = materialize(features.where(F.col("email").isNotNull() & F.col("event_id").isNotNull())
+                        .select("email", "event_id").distinct(), "audience-edges")
+    labels = materialize(features.where(F.col("event_id").isNotNull()).select("event_id").distinct()
+                         .withColumn("label", F.col("event_id")), "audience-labels")
     while True:
         email_label = (edges.join(labels, "event_id")
                        .groupBy("email").agg(F.min("label").alias("label")))
         event_label = (edges.join(email_label, "email")
                        .groupBy("event_id").agg(F.min("label").alias("reached")))
-        updated = (labels.join(event_label, "event_id", "left")
-                   .select("event_id", "label",
-                           F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("new"))
-                   .checkpoint())
+        updated = materialize(
+            labels.join(event_label, "event_id", "left")
+            .select("event_id", "label",
+                    F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("new")),
+            "audience-labels")
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
         labels = updated.select("event_id", F.col("new").alias("label"))
         if changed == 0:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (approx, audience, explore, features as feat, filters, ingest, insights, quality,
+from ..operators import (approx, audience, explore, features as feat, filters, ingest, insights, models, quality,
                          reports, validation)
 from ..sources.sinks import json_records
 from ..sources.tables import read_table
+from ..workspace import materialize
 from pyspark.sql import functions as F
 
 
@@ -82,10 +83,15 @@ def event_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three reports as JSON records, tagged with the report name."""
-    metrics = sell_window_metrics(spark, data_dir)
+    """The three reports as JSON records, tagged with the report name.
+
+    The report rows feed three aggregations, so they are computed once and
+    stored under the session's checkpoint directory.
+    """
+    rows = materialize(_report_rows(spark, data_dir), "report-rows")
+    metrics = reports.sell_window_metrics(rows)
     parts = [
-        ("event_draw_profile", event_draw_profile(spark, data_dir)),
+        ("event_draw_profile", reports.event_draw_profile(rows)),
         ("sell_window_metrics", metrics),
         ("sell_window_categories", reports.sell_window_categories(metrics)),
     ]
@@ -401,3 +407,26 @@ def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_registry_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One registry entry per seller name."""
     return ingest.seller_registry_latest(_t(spark, data_dir, "seller_registry"))
+
+
+# --- learned views ----------------------------------------------------------------------------
+
+def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers grouped by their buying habits."""
+    return models.buyer_segments(_features(spark, data_dir))
+
+
+def buyer_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer home locations clustered into catchment areas."""
+    return models.buyer_location_clusters(_features(spark, data_dir))
+
+
+def sell_through_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's final sell-through forecast from its first two weeks of sales."""
+    return models.sell_through_forecast(_features(spark, data_dir))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's risk of being canceled or refunded."""
+    latest_pages = ingest.orders_upsert_from_pages(ingest.ingest_order_pages(_t(spark, data_dir, "order_pages")))
+    return models.cancellation_risk(models.order_outcomes(_t(spark, data_dir, "ticket_orders"), latest_pages))
