@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import stats
+from .ranking import row_number_within
 
 # Lead-time bands of the sell curve: inclusive day ranges before the event, weighted by tickets.
 SELL_BANDS = [
@@ -207,12 +208,14 @@ def category_sell_through(profile: DataFrame) -> DataFrame:
 
 
 def event_rank_in_category(profile: DataFrame) -> DataFrame:
-    """Each event's position within its category by tickets sold (ties broken by event id)."""
-    from pyspark.sql import Window
+    """Each event's position within its category by tickets sold (ties broken by event id).
 
-    w = Window.partitionBy("seller_category").orderBy(F.desc("total_tickets"), F.asc("event_id"))
-    return profile.select("event_id", "seller_category", "total_tickets",
-                          F.row_number().over(w).cast("int").alias("rank_in_category"))
+    A category can hold a large share of all events, so the numbering runs over
+    a range-partitioned sort instead of one window task per category.
+    """
+    events = profile.select("event_id", "seller_category", "total_tickets")
+    return row_number_within(events, "seller_category",
+                             [F.desc_nulls_last("total_tickets"), F.asc("event_id")], "rank_in_category")
 
 
 def early_and_final_sales_share(rows: DataFrame, first_week_days: int = 7,
