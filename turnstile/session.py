@@ -1,9 +1,32 @@
-"""Building a Spark session suited to these jobs."""
+"""Building a Spark session suited to these jobs, and sizing it for the input volume."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
+# Target bytes per shuffle partition and per scan split.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    The initial shuffle partition count gives about 256 MB per partition (and at
+    least two waves of tasks); adaptive execution then coalesces small
+    partitions and splits skewed ones, so a very popular event's partition is
+    cut into pieces of the advisory size rather than handled by one task.
+    """
+    partitions = max(2 * cores, math.ceil(input_bytes / TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
 
 def build_session(master: str | None = None, app_name: str = "turnstile", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
