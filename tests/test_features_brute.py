@@ -13,7 +13,7 @@ from turnstile.sources.tables import read_table
 
 from . import brute
 
-FOLDERS = ["odd", "sf0.001"]
+FOLDERS = ["odd", "sf0.001", "sf0.01"]
 
 
 def _rows(folder, name):

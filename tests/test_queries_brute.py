@@ -446,3 +446,15 @@ def test_small_reports(spark, odd, feats):
                         max_distance_km=max(k), pct_under_30km=sum(x < 30 for x in k) / len(k))
                 for c, k in reach.items()}
     _check(jobs.category_reach(spark, odd), "seller_category", expected)
+
+
+def test_event_rank_in_category(spark, odd, feats):
+    profile = brute.event_draw_profile(feats)
+    by_cat = defaultdict(list)
+    for eid, rec in profile.items():
+        by_cat[rec["seller_category"]].append((-rec["total_tickets"], eid))
+    expected = {}
+    for cat, items in by_cat.items():
+        for rank, (neg, eid) in enumerate(sorted(items), 1):
+            expected[eid] = dict(seller_category=cat, total_tickets=-neg, rank_in_category=rank)
+    _check(jobs.event_rank_in_category(spark, odd), "event_id", expected)
