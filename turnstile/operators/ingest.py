@@ -140,9 +140,9 @@ def latest_by_id(records: DataFrame) -> DataFrame:
 
 
 def upsert_columns(kind: str) -> list[str]:
-    """Columns of the current-state events or orders table."""
+    """Columns of the current-state events or orders table: the id, the fetch that supplied it, the record."""
     ddl = schemas.INGESTED_EVENT if kind == "events" else schemas.INGESTED_ORDER
-    return [c for c in schemas.column_names(ddl) if c != "page_id"]
+    return ["id", "fetched_at"] + [c for c in schemas.column_names(ddl) if c not in ("page_id", "id", "fetched_at")]
 
 
 def events_upsert_from_pages(ingested_events: DataFrame) -> DataFrame:
