@@ -47,7 +47,7 @@ def geocode(df: DataFrame, lookup: DataFrame, postal_col: str, lat_col: str, lon
     side = F.broadcast(lookup.select(F.col("postal").alias("_geo_postal"),
                                      F.col("lat").alias(lat_col), F.col("lon").alias(lon_col)))
     return (df.join(side, df[postal_col] == side["_geo_postal"], "left")
-            .drop("_geo_postal"))
+            .select(*[df[c] for c in df.columns], side[lat_col], side[lon_col]))
 
 
 def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

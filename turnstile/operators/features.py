@@ -43,27 +43,36 @@ def decode_orders(orders: DataFrame) -> DataFrame:
 
 def decode_events(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Event columns the features need, keyed by ``event_id`` and geocoded once per event."""
-    decoded = events.select(
-        row_order(events).alias("_event_pos"),
-        F.col("id").alias("event_id"),
-        "seller_category", "seller_name",
-        literals.location_field(F.col("location"), "city").alias("event_city"),
-        literals.location_field(F.col("location"), "postal").alias("event_postal"),
+    parsed = events.select(
+        row_order(events).alias("_event_pos"), F.col("id").alias("event_id"), "seller_category", "seller_name",
+        literals.parse_literal(F.col("location"), "map<string,string>").alias("_location"),
+        "max_amount", "start", "sell_start")
+    city, postal = F.col("_location")["city"], F.col("_location")["postal"]
+    event_postal = F.when(postal != "", postal)
+    decoded = parsed.select(
+        "_event_pos", "event_id", "seller_category", "seller_name",
+        F.when(city != "", city).alias("event_city"),
+        event_postal.alias("event_postal"),
         stats.no_nan(F.col("max_amount")).alias("max_amount"),
         instants.parse_instant(F.col("start")).alias("start"),
         instants.parse_instant(F.col("sell_start")).alias("sell_start"),
-    ).withColumn("event_postal_clean", geo.clean_postal(F.col("event_postal")))
+        geo.clean_postal(event_postal).alias("event_postal_clean"),
+    )
     return geo.geocode(decoded, lookup, "event_postal_clean", "event_lat", "event_lon")
 
 
 def add_order_timing(df: DataFrame) -> DataFrame:
     """Lead time in whole days, days since sales opened, and UTC hour and weekday of purchase."""
-    return df.withColumns({
+    return df.withColumns(_timing())
+
+
+def _timing() -> dict:
+    return {
         "days_before_event": instants.whole_days_between(F.col("start"), F.col("created_at")),
         "days_from_sell_start": instants.whole_days_between(F.col("created_at"), F.col("sell_start")),
         "purchase_hour": instants.utc_hour(F.col("created_at")),
         "purchase_day_of_week": instants.utc_weekday(F.col("created_at")),
-    })
+    }
 
 
 def add_distance(df: DataFrame) -> DataFrame:
@@ -79,9 +88,16 @@ def feature_rows(orders: DataFrame, events: DataFrame, centroids: DataFrame) ->
     order_side = decode_orders(filters.paid_orders(orders))
     event_side = decode_events(filters.external_events(events), lookup)
     joined = order_side.join(event_side, "event_id", "inner")
-    with_buyer_geo = geo.geocode(joined, lookup, "buyer_postal_clean", "buyer_lat", "buyer_lon")
-    ordered = with_buyer_geo.withColumn(FEATURE_ORDER, F.struct("_order_pos", "_event_pos"))
-    return add_distance(add_order_timing(ordered)).select(*FEATURE_COLUMNS, FEATURE_ORDER)
+    located = geo.geocode(joined, lookup, "buyer_postal_clean", "buyer_lat", "buyer_lon")
+    km = geo.distance_km(F.col("buyer_lat"), F.col("buyer_lon"), F.col("event_lat"), F.col("event_lon"))
+    timing = _timing()
+    measured = located.select(
+        *[timing[c].alias(c) if c in timing else (km.alias(c) if c == "distance_km" else F.col(c))
+          for c in FEATURE_COLUMNS if c != "distance_bucket"],
+        F.struct("_order_pos", "_event_pos").alias(FEATURE_ORDER))
+    return measured.select(
+        *[geo.distance_bucket(F.col("distance_km")).alias(c) if c == "distance_bucket" else F.col(c)
+          for c in FEATURE_COLUMNS], FEATURE_ORDER)
 
 
 def buyer_features(orders: DataFrame, events: DataFrame, centroids: DataFrame) -> DataFrame:
