@@ -109,7 +109,7 @@ def ticket_count(cell: Column) -> Column:
     items = ticket_items(cell)
     total = F.aggregate(items, F.lit(0.0).cast("double"),
                         lambda acc, it: acc + F.coalesce(it["amount"], F.lit(0.0)))
-    return F.coalesce(total, F.lit(0.0)).cast("bigint")
+    return F.coalesce(total.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def location_field(cell: Column, field: str) -> Column:

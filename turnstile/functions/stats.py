@@ -16,8 +16,14 @@ def no_nan(c: Column) -> Column:
 
 
 def money_sum(c: Column) -> Column:
-    """Order-independent sum of a double column; NULL when every value is NULL."""
-    return F.sum(c.cast(MONEY_SUM_TYPE)).cast("double")
+    """Order-independent sum of a double column; NULL when every value is NULL.
+
+    Values are summed exactly as decimals; if a value or the total does not fit
+    the decimal, the plain double sum is returned instead, so nothing is dropped.
+    """
+    exact = c.try_cast(MONEY_SUM_TYPE)
+    fits = F.count(exact) == F.count(c)
+    return F.coalesce(F.when(fits, F.try_sum(exact).cast("double")), F.sum(c))
 
 
 def money_total(c: Column) -> Column:
@@ -52,5 +58,5 @@ def sell_through(tickets: Column, capacity: Column) -> Column:
         F.when(capacity.isNull(), F.lit(None).cast("double"))
         .when(capacity == 0,
               F.when(t > 0, F.lit(1.0)).when(t < 0, F.lit(float("-inf"))))
-        .otherwise(F.least(t / capacity, F.lit(1.0)))
+        .otherwise(F.least(F.try_divide(t, capacity), F.lit(1.0)))
     )

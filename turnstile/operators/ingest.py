@@ -115,7 +115,7 @@ def normalize_order_records(records: DataFrame) -> DataFrame:
         F.col("paymentStatus").alias("payment_status"),
         F.col("realPrice").alias("real_price"), "currency",
         tickets.alias("tickets"),
-        count.cast("bigint").alias("ticket_count"),
+        F.coalesce(count.try_cast("bigint"), F.lit(0).cast("bigint")).alias("ticket_count"),
         instants.parse_instant(F.col("createdAt")).alias("created_at"),
     )
 
