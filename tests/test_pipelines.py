@@ -150,3 +150,30 @@ def test_incremental_ingest_takes_each_page_once(spark, odd, out_dir):
     assert first + rest == pages.select("page_id").distinct().count()
     expected = ingest.ingest_order_pages(pages)
     assert _rows(incremental.ingested_orders(spark, target), expected.columns) == _rows(expected)
+
+
+def test_daily_stream_emits_closed_days_and_drops_late_rows(spark, out_dir):
+    from turnstile import schemas
+    cols = schemas.column_names(schemas.TICKET_ORDERS)
+
+    def order(oid, created):
+        # Made-up paid order of one event.
+        values = dict(id=oid, event_id="e1", status="COMPLETE", payment_status="RECEIVED",
+                      tickets="[{'amount': 1}]", created_at=created)
+        return tuple(values.get(c) for c in cols)
+
+    landing = os.path.join(out_dir, "landing")
+    batches = [
+        [order("o1", "2024-01-01T10:00:00Z"), order("o2", "2024-01-02T10:00:00Z"), order("o3", "2024-01-05T10:00:00Z")],
+        # After this batch the watermark passes the end of 01-02, so 01-01 and 01-02 are written.
+        [order("o5", "2024-01-04T12:00:00Z"), order("o6", "2024-01-08T10:00:00Z")],
+        # o4 belongs to a day already written and is beyond the lateness limit: dropped.
+        [order("o4", "2024-01-01T12:00:00Z")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.TICKET_ORDERS).coalesce(1).write.mode("append").parquet(landing)
+    src = spark.readStream.schema(schemas.TICKET_ORDERS).option("maxFilesPerTrigger", 1).parquet(landing)
+    out = os.path.join(out_dir, "daily")
+    sales.start_daily_sales(src, out, os.path.join(out_dir, "ckpt"), lateness="2 days").awaitTermination()
+    got = sorted((r["day_start"].strftime("%m-%d"), r["orders"]) for r in spark.read.parquet(out).collect())
+    assert got == [("01-01", 1), ("01-02", 1), ("01-04", 1), ("01-05", 1)]

@@ -5,8 +5,10 @@
   count however late they arrive, and every micro-batch writes the groups it
   changed to a change log keyed by the micro-batch id.
 * Daily totals use an event-time watermark: a day is written once the
-  watermark passes its end, and rows later than the lateness limit are
-  dropped, so state stays bounded.
+  watermark (latest purchase time seen minus the lateness limit) passes its
+  end, and its state is dropped then, so state stays bounded; a row arriving
+  after its day was written is dropped. Rows within the lateness limit are
+  always counted.
 * Running paid totals from order pages keep each order's latest fetched
   state in the state store (``applyInPandasWithState``) and emit signed
   changes: an order that stops being paid, or moves to another event, takes
@@ -69,7 +71,7 @@ def hourly_ticket_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_daily_sales(orders: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = "2 days",
                       available_now: bool = True) -> StreamingQuery:
-    """Paid tickets per event and UTC day, written once the day closes; rows later than ``lateness`` drop."""
+    """Paid tickets per event and UTC day, written once the day closes; rows arriving after that drop."""
     daily = (paid_order_rows(orders).withWatermark("created_at", lateness)
              .groupBy("event_id", F.window("created_at", "1 day").alias("day"))
              .agg(F.count(F.lit(1)).alias("orders"), F.sum("ticket_count").cast("bigint").alias("tickets"))
