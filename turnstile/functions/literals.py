@@ -96,7 +96,6 @@ ORDER_TICKET_ITEMS = "array<struct<amount:double>>"
 # Ticket types and seating categories of an event.
 EVENT_TICKET_TYPES = "array<struct<_id:string,name:string,price:double,amount:bigint,active:boolean>>"
 EVENT_CATEGORIES = "array<struct<_id:string,name:string,ref:string,amount:bigint,active:boolean>>"
-LOCATION = "struct<name:string,street:string,city:string,postal:string,country:string>"
 
 
 def ticket_items(cell: Column) -> Column:
