@@ -458,3 +458,35 @@ def test_event_rank_in_category(spark, odd, feats):
         for rank, (neg, eid) in enumerate(sorted(items), 1):
             expected[eid] = dict(seller_category=cat, total_tickets=-neg, rank_in_category=rank)
     _check(jobs.event_rank_in_category(spark, odd), "event_id", expected)
+
+
+def test_sales_timing(spark, odd, feats):
+    rows = [f for f in feats if f["days_before_event"] is not None and f["days_before_event"] >= -730]
+    by_event = defaultdict(list)
+    for f in rows:
+        by_event[f["event_id"]].append(f)
+
+    def within(v, lo, hi):
+        return v is not None and lo <= v <= hi
+
+    expected = {}
+    for eid, rs in by_event.items():
+        total = sum(r["ticket_count"] for r in rs)
+        first = sum(r["ticket_count"] for r in rs if within(r["days_from_sell_start"], 0, 6))
+        week = sum(r["ticket_count"] for r in rs if within(r["days_before_event"], 0, 6))
+        last3 = sum(r["ticket_count"] for r in rs if within(r["days_before_event"], 0, 2))
+        expected[eid] = dict(total_tickets=total, pct_first_week=first / total if total else 0.0,
+                             pct_last_week=week / total if total else 0.0,
+                             pct_last_3_days=last3 / total if total else 0.0)
+    _check(jobs.event_sales_timing(spark, odd), "event_id", expected)
+    cats = defaultdict(list)
+    for eid, rec in expected.items():
+        cats[brute.event_draw_profile(by_event_rows(rows, eid))[eid]["seller_category"]].append(rec)
+    want = {c: dict(n_events=len(recs), **{k: brute.round_half_even(sum(r[k] for r in recs) / len(recs), 3)
+                                           for k in ["pct_first_week", "pct_last_week", "pct_last_3_days"]})
+            for c, recs in cats.items()}
+    _check(jobs.category_sales_timing(spark, odd), "seller_category", want)
+
+
+def by_event_rows(rows, eid):
+    return [r for r in rows if r["event_id"] == eid]

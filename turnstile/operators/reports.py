@@ -265,3 +265,35 @@ def oversold_events(features: DataFrame) -> DataFrame:
     return (agg.where((F.col("max_amount") > 0) & (F.col("total_tickets") > F.col("max_amount")))
             .select("event_id", "max_amount", "total_tickets",
                     (F.col("total_tickets") - F.col("max_amount")).alias("excess")))
+
+
+# Timing windows of the sales-timing report: (column, day column, first day, last day), inclusive.
+TIMING_WINDOWS = [
+    ("pct_first_week", "days_from_sell_start", 0, 6),
+    ("pct_last_week", "days_before_event", 0, 6),
+    ("pct_last_3_days", "days_before_event", 0, 2),
+]
+
+
+def event_sales_timing(rows: DataFrame) -> DataFrame:
+    """Per event: ticket share sold in the first week of sales, the last week and the last three days.
+
+    NULL days fall in no window; shares are 0 when the event sold no tickets.
+    """
+    agg = rows.groupBy("event_id").agg(
+        first_value("seller_category", ordered=ROW_POSITION in rows.columns),
+        stats.count_total(F.col("ticket_count")).alias("total_tickets"),
+        *[F.sum(F.when(F.col(day).between(lo, hi), F.col("ticket_count"))).alias(f"_{name}")
+          for name, day, lo, hi in TIMING_WINDOWS],
+    )
+    total = F.col("total_tickets")
+    return agg.select("event_id", "seller_category", "total_tickets",
+                      *[F.coalesce(stats.share(F.col(f"_{name}"), total), F.lit(0.0)).alias(name)
+                        for name, _, _, _ in TIMING_WINDOWS])
+
+
+def category_sales_timing(timing: DataFrame) -> DataFrame:
+    """Per seller category: mean of the events' timing shares (each event weighs the same), to 3 places."""
+    return timing.groupBy("seller_category").agg(
+        F.count("event_id").alias("n_events"),
+        *[stats.round_half_even(F.avg(name), 3).alias(name) for name, _, _, _ in TIMING_WINDOWS])

@@ -107,6 +107,16 @@ def early_and_final_sales_share(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.early_and_final_sales_share(_report_rows(spark, data_dir))
 
 
+def event_sales_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: ticket share in the first week of sales, the last week and the last three days."""
+    return reports.event_sales_timing(_report_rows(spark, data_dir))
+
+
+def category_sales_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller category: mean timing shares of its events."""
+    return reports.category_sales_timing(event_sales_timing(spark, data_dir))
+
+
 def event_daily_sales_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event and lead day: tickets and the running total."""
     return reports.event_daily_sales_curve(_report_rows(spark, data_dir))
