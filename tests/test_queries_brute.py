@@ -85,11 +85,11 @@ def test_literal_cells(spark):
         "[{'amount': None}, {'name': 'no amount'}, {'amount': '2'}]",
         "[{'amount': 2,},]",
         "[{'amount': 1, 'name': \"it's True\"}]",
-        "nan", "", None, "[]",
+        "nan", "", None, "[]", "[{'amount': 5}, ']",
     ]
     df = spark.createDataFrame([(c,) for c in cells], "t string")
     got = [r[0] for r in df.select(literals.ticket_count(F.col("t"))).collect()]
-    assert got == [brute.ticket_count(c) for c in cells] == [2, 3, 3, 0, 0, 2, 1, 0, 0, 0, 0]
+    assert got == [brute.ticket_count(c) for c in cells] == [2, 3, 3, 0, 0, 2, 1, 0, 0, 0, 0, 0]
     names = df.select(F.transform(literals.parse_literal(F.col("t"), "array<struct<name:string>>"),
                                   lambda x: x["name"]).alias("n")).collect()
     assert names[0]["n"] == ["None of these"] and names[1]["n"] == ["Standard\xa0(fee)", None]

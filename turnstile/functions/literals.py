@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 # A quoted Python string: single or double quotes, with backslash escapes.
 _QUOTED = r"'(?:[^'\\]++|\\.)*+'" + "|" + r'"(?:[^"\\]++|\\.)*+"'
-# One token: a quoted string, a bare word, or a run of other characters.
-_TOKEN = rf"""(?s){_QUOTED}|\w+|[^"'\w]+"""
+# One token: a quoted string, a bare word, a run of other characters, or a lone quote
+# (an unterminated string), which is kept so the cell stays unreadable.
+_TOKEN = rf"""(?s){_QUOTED}|\w+|[^"'\w]+|."""
 # A quoted string (group 1) or a bare None/True/False word (group 2).
 _STRING_OR_CONSTANT = rf"(?s)({_QUOTED})|\b(None|True|False)\b"
 # A \xNN escape preceded by an even number of backslashes.
@@ -69,12 +70,14 @@ def literal_to_json_exact(cell: Column) -> Column:
 def parse_literal(cell: Column, schema: str) -> Column:
     """Parse a Python-literal cell into ``schema``; unreadable text gives NULL.
 
-    The quick rewrite handles every cell a Python ``repr`` writes; only cells it
-    cannot read go through the token-by-token rewrite. An array-of-struct schema
-    also accepts a lone dict as a list of one.
+    The quick rewrite and the token-by-token rewrite give the same text except
+    for trailing commas, so only cells the quick one cannot read and that have
+    a comma before a closing bracket go through the second. An array-of-struct
+    schema also accepts a lone dict as a list of one.
     """
-    return F.coalesce(F.from_json(literal_to_json(cell), schema, JSON_OPTIONS),
-                      F.from_json(literal_to_json_exact(cell), schema, JSON_OPTIONS))
+    quick = F.from_json(literal_to_json(cell), schema, JSON_OPTIONS)
+    exact = F.when(cell.rlike(_TRAILING_COMMA), F.from_json(literal_to_json_exact(cell), schema, JSON_OPTIONS))
+    return F.coalesce(quick, exact)
 
 
 def literal_kind(cell: Column) -> Column:
