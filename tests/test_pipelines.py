@@ -177,3 +177,27 @@ def test_daily_stream_emits_closed_days_and_drops_late_rows(spark, out_dir):
     sales.start_daily_sales(src, out, os.path.join(out_dir, "ckpt"), lateness="2 days").awaitTermination()
     got = sorted((r["day_start"].strftime("%m-%d"), r["orders"]) for r in spark.read.parquet(out).collect())
     assert got == [("01-01", 1), ("01-02", 1), ("01-04", 1), ("01-05", 1)]
+
+
+def test_incremental_run_stopped_midway_is_redone_without_duplicates(spark, odd, out_dir):
+    pages = read_table(spark, odd, "order_pages")
+    target = os.path.join(out_dir, "inc")
+    # A run that stopped after writing its records but before recording its pages.
+    ingest.ingest_order_pages(pages).write.parquet(os.path.join(target, incremental.RECORDS, "run=stopped"))
+    assert incremental.ingested_orders(spark, target).count() == 0
+    incremental.ingest_new_pages(spark, pages, target)
+    expected = ingest.ingest_order_pages(pages)
+    assert _rows(incremental.ingested_orders(spark, target), expected.columns) == _rows(expected)
+
+
+def test_interrupted_merge_is_ignored_and_redone(spark, odd, out_dir):
+    pages = read_table(spark, odd, "order_pages")
+    root = os.path.join(out_dir, "orders")
+    publish.merge_order_pages(spark, pages.where(F.col("page_id") < 20), root)
+    # A merge that stopped while writing its snapshot: files but no commit marker.
+    (ingest.ingest_order_pages(pages).limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(os.path.join(root, "v=2")))
+    table = publish.VersionedTable(spark, root)
+    assert table.current().count() == publish.merge_order_pages(spark, pages.limit(0), root).count()
+    merged = publish.merge_order_pages(spark, pages, root)
+    assert _rows(merged) == _rows(ingest.orders_upsert_from_pages(ingest.ingest_order_pages(pages)))
