@@ -490,3 +490,14 @@ def test_sales_timing(spark, odd, feats):
 
 def by_event_rows(rows, eid):
     return [r for r in rows if r["event_id"] == eid]
+
+
+def test_components_of_a_long_chain(spark):
+    from turnstile.operators.audience import audience_components
+    # Made-up chain: buyer i bought events i and i+1, so all 40 events form one component.
+    rows = [(f"b{i}", f"e{i:03d}") for i in range(39)] + [(f"b{i}", f"e{i + 1:03d}") for i in range(39)]
+    rows.append(("solo", "z999"))
+    df = spark.createDataFrame(rows, "email string, event_id string")
+    got = {r["event_id"]: (r["component_id"], r["component_size"]) for r in audience_components(df).collect()}
+    assert got["z999"] == ("z999", 1)
+    assert all(got[f"e{i:03d}"] == ("e000", 40) for i in range(40))

@@ -5,10 +5,12 @@ email-event pair), so no event pairs are ever materialized. Each round every
 email takes the smallest label of its events and every event the smallest
 label of its emails; both steps are grouped ``min`` aggregates with partial
 aggregation, so a buyer of thousands of events or an event with millions of
-buyers is reduced inside each partition before shuffling. Rounds repeat
-until no label changes, which takes about as many rounds as the longest
-chain of shared buyers. Lineage is cut every round by storing the labels
-as Parquet under the session's checkpoint directory.
+buyers is reduced inside each partition before shuffling. Each round then
+also lets every event take its label's own label (pointer jumping), so long
+chains of shared buyers collapse in a number of rounds that grows with the
+logarithm of the chain length instead of the length. Rounds repeat until no
+label changes. Lineage is cut every round by storing the labels as Parquet
+under the session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -30,10 +32,14 @@ def audience_components(features: DataFrame) -> DataFrame:
                        .groupBy("email").agg(F.min("label").alias("label")))
         event_label = (edges.join(email_label, "email")
                        .groupBy("event_id").agg(F.min("label").alias("reached")))
+        stepped = (labels.join(event_label, "event_id", "left")
+                   .select("event_id", "label",
+                           F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("step")))
+        hop = stepped.select(F.col("event_id").alias("_hop_event"), F.col("step").alias("_hop_label"))
         updated = materialize(
-            labels.join(event_label, "event_id", "left")
+            stepped.join(hop, stepped["step"] == hop["_hop_event"], "left")
             .select("event_id", "label",
-                    F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("new")),
+                    F.least(F.col("step"), F.coalesce(F.col("_hop_label"), F.col("step"))).alias("new")),
             "audience-labels")
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
         labels = updated.select("event_id", F.col("new").alias("label"))
