@@ -501,3 +501,12 @@ def test_components_of_a_long_chain(spark):
     got = {r["event_id"]: (r["component_id"], r["component_size"]) for r in audience_components(df).collect()}
     assert got["z999"] == ("z999", 1)
     assert all(got[f"e{i:03d}"] == ("e000", 40) for i in range(40))
+
+
+def test_flatten_structs(spark):
+    from turnstile.operators.ingest import flatten_structs
+    # Made-up nested record.
+    df = spark.createDataFrame([((1, ("x", 2.0)), [1, 2])], "a struct<b:int, c:struct<d:string, e:double>>, l array<int>")
+    flat = flatten_structs(df)
+    assert flat.columns == ["a.b", "a.c.d", "a.c.e", "l"]
+    assert tuple(flat.first()) == (1, "x", 2.0, [1, 2])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import instants
 from .. import schemas
@@ -33,9 +34,29 @@ def page_records(pages: DataFrame, records: str) -> DataFrame:
     return good_pages(pages, records).select("page_id", "fetched_at", F.inline(F.col(records)))
 
 
+def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Every field of nested structs as its own column named by its path (``a.b.c``); arrays stay whole.
+
+    One projection built by walking the schema, so it costs no more than a select.
+    """
+    cols = []
+
+    def walk(path: list[str], data_type) -> None:
+        if isinstance(data_type, StructType):
+            for field in data_type.fields:
+                walk(path + [field.name], field.dataType)
+        else:
+            ref = F.col(".".join(f"`{p}`" for p in path))
+            cols.append(ref.alias(sep.join(path)))
+
+    for field in df.schema.fields:
+        walk([field.name], field.dataType)
+    return df.select(*cols)
+
+
 def flatten_order_pages(order_pages: DataFrame) -> DataFrame:
     """Order records of good pages as flat rows under their API names; arrays stay whole."""
-    return page_records(order_pages, "docs")
+    return flatten_structs(page_records(order_pages, "docs"))
 
 
 def _ticket_type(item: Column) -> Column:
