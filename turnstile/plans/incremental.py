@@ -13,7 +13,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import ingest
@@ -42,7 +41,7 @@ def ingest_new_pages(spark: SparkSession, order_pages: DataFrame, target: str) -
     pinned = spark.read.parquet(run_pages_path)
     chosen = order_pages.join(pinned, "page_id", "left_semi")
     ingest.ingest_order_pages(chosen).write.parquet(os.path.join(target, RECORDS, f"run={run}"))
-    pinned.withColumn("run", F.lit(run)).select("page_id").write.parquet(os.path.join(target, TAKEN, f"run={run}"))
+    pinned.write.parquet(os.path.join(target, TAKEN, f"run={run}"))
     return pinned.count()
 
 
