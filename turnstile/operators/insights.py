@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import instants, stats
+from .ranking import exact_quantiles
 
 
 
@@ -61,18 +62,26 @@ def purchase_hour_weekday_grid(spark: SparkSession, features: DataFrame) -> Data
 
 
 def category_reach(rows: DataFrame) -> DataFrame:
-    """How far buyers travel per seller category (noise-filtered rows with a distance)."""
+    """How far buyers travel per seller category (noise-filtered rows with a distance).
+
+    A category can hold a large share of all orders, so its median and 80th
+    percentile come from the distributed exact quantiles rather than one buffer
+    of every distinct distance.
+    """
     km = F.col("distance_km")
-    agg = (rows.where(km.isNotNull()).groupBy("seller_category").agg(
+    with_km = rows.where(km.isNotNull()).select("seller_category", "distance_km")
+    agg = with_km.groupBy("seller_category").agg(
         F.count(F.lit(1)).alias("orders_with_distance"),
         F.avg(km).alias("avg_distance_km"),
-        F.percentile(km, [0.5, 0.8]).alias("_q"),
         F.max(km).alias("max_distance_km"),
         F.avg((km < 30).cast("double")).alias("pct_under_30km"),
-    ))
-    return agg.select("seller_category", "orders_with_distance", "avg_distance_km",
-                      F.col("_q")[0].alias("median_distance_km"), F.col("_q")[1].alias("p80_distance_km"),
-                      "max_distance_km", "pct_under_30km")
+    )
+    quantiles = exact_quantiles(with_km, "distance_km", [0.5, 0.8], group="seller_category")
+    joined = agg.join(quantiles, agg["seller_category"].eqNullSafe(quantiles["seller_category"]), "left")
+    return joined.select(agg["seller_category"], "orders_with_distance", "avg_distance_km",
+                         F.col("quantiles")[0].alias("median_distance_km"),
+                         F.col("quantiles")[1].alias("p80_distance_km"),
+                         "max_distance_km", "pct_under_30km")
 
 
 def buyer_activity(features: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from ..functions import geo, literals, stats
 from . import filters
+from .ranking import exact_quantiles
 
 
 def filter_funnel(orders: DataFrame, events: DataFrame, features: DataFrame) -> DataFrame:
@@ -48,20 +49,25 @@ def order_summary(decoded_paid: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, column: str, places: int | None = None) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max of one column (NULL and NaN skipped)."""
+    """Count, mean, sample std, min, exact quartiles and max of one column (NULL and NaN skipped).
+
+    The quartiles come from :func:`ranking.exact_quantiles`, so no single task
+    holds every distinct value of the column.
+    """
     c = stats.no_nan(F.col(column))
-    agg = df.agg(
-        F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-        F.min(c).cast("double").alias("min"),
-        F.percentile(c, [0.25, 0.5, 0.75]).alias("_q"), F.max(c).cast("double").alias("max"),
-    )
-    values = {
+    values = df.select(F.lit(1).alias("_all"), c.alias("_x"))
+    agg = values.groupBy("_all").agg(
+        F.count("_x").alias("n"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("std"),
+        F.min("_x").cast("double").alias("min"), F.max("_x").cast("double").alias("max"))
+    quartiles = exact_quantiles(values, "_x", [0.25, 0.5, 0.75], group="_all")
+    joined = agg.join(quartiles, "_all", "left")
+    out = {
         "mean": F.col("mean"), "std": F.col("std"), "min": F.col("min"),
-        "p25": F.col("_q")[0], "p50": F.col("_q")[1], "p75": F.col("_q")[2], "max": F.col("max"),
+        "p25": F.col("quantiles")[0], "p50": F.col("quantiles")[1], "p75": F.col("quantiles")[2], "max": F.col("max"),
     }
     if places is not None:
-        values = {k: stats.round_half_even(v, places) for k, v in values.items()}
-    return agg.select("n", *[v.cast("double").alias(k) for k, v in values.items()])
+        out = {k: stats.round_half_even(v, places) for k, v in out.items()}
+    return joined.select("n", *[v.cast("double").alias(k) for k, v in out.items()])
 
 
 def lead_time_describe(features: DataFrame) -> DataFrame:
