@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local folder only if unset."""
+    """The session's checkpoint directory.
+
+    When the session names none, a fresh local folder is used only if Spark runs
+    in local mode; on a cluster a local folder would not be visible to every
+    executor, so the setting is required.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="turnstile-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
