@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from turnstile.operators import explore, filters, ingest, insights
+from turnstile.operators import explore, filters, ingest, insights, quality
 from turnstile.plans import jobs
 
 TABLES = ["ticket_events", "ticket_orders", "seller_registry", "postal_centroids", "event_pages", "order_pages"]
@@ -29,6 +29,7 @@ CASES = {
     "flatten_order_pages": ingest.FLATTEN_ORDER_PAGES_SQL,
     "page_fetch_audit": ingest.PAGE_FETCH_AUDIT_SQL,
     "order_state_changes": ingest.ORDER_STATE_CHANGES_SQL,
+    "column_completeness": quality.COLUMN_COMPLETENESS_SQL,
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from .. import schemas
 from ..functions import geo, literals, stats
 from . import filters
 from .ranking import exact_quantiles
@@ -171,3 +172,20 @@ def orders_per_category(features: DataFrame) -> DataFrame:
     """Feature rows per seller category, largest first."""
     return (features.groupBy("seller_category").agg(F.count(F.lit(1)).alias("orders"))
             .orderBy(F.desc("orders"), F.asc("seller_category")))
+
+
+def _completeness_sql() -> str:
+    parts = []
+    for table in ("ticket_events", "ticket_orders"):
+        ddl = schemas.TABLES[table]
+        for name, data_type in schemas.column_types(ddl):
+            present = f'count("{name}")'
+            if data_type == "double":
+                present = f'count(CASE WHEN NOT isnan("{name}") THEN 1 END)'
+            parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{data_type}' AS data_type, "
+                         f"count(*) AS \"rows\", {present} AS non_null FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# SQL statement of the completeness summary, over the stored extracts as views.
+COLUMN_COMPLETENESS_SQL = _completeness_sql()

@@ -106,3 +106,18 @@ def column_names(ddl: str) -> list[str]:
             names.append(ddl[start:i].strip().split()[0].strip("`"))
             start = i + 1
     return names
+
+
+def column_types(ddl: str) -> list[tuple[str, str]]:
+    """(name, lower-case type) of each top-level column of a DDL schema string."""
+    out, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            name, data_type = ddl[start:i].strip().split(None, 1)
+            out.append((name.strip("`"), data_type.strip().lower()))
+            start = i + 1
+    return out
