@@ -30,6 +30,8 @@ CASES = {
     "page_fetch_audit": ingest.PAGE_FETCH_AUDIT_SQL,
     "order_state_changes": ingest.ORDER_STATE_CHANGES_SQL,
     "column_completeness": quality.COLUMN_COMPLETENESS_SQL,
+    "ingest_order_pages": ingest.INGEST_ORDER_PAGES_SQL,
+    "orders_upsert_from_pages": ingest.ORDERS_UPSERT_FROM_PAGES_SQL,
 }
 
 

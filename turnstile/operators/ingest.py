@@ -312,3 +312,35 @@ SELECT x.id, x.fetched_at AS first_fetched_at, y.fetched_at AS last_fetched_at,
 FROM f x JOIN f y ON x.id = y.id AND x.a = 1 AND y.b = 1
 WHERE x.status IS DISTINCT FROM y.status OR x.ps IS DISTINCT FROM y.ps
 """
+
+
+def _instant_sql(text: str) -> str:
+    with_zone, without_zone = instants.ISO_WITH_ZONE[1:-1], instants.ISO_WITHOUT_ZONE[1:-1]
+    return (f"CASE WHEN regexp_full_match({text}, '{with_zone}') THEN try_cast({text} AS TIMESTAMPTZ) "
+            f"WHEN regexp_full_match({text}, '{without_zone}') THEN try_cast({text} || 'Z' AS TIMESTAMPTZ) END")
+
+
+INGEST_ORDER_PAGES_SQL = f"""
+WITH recs AS (
+  SELECT page_id, fetched_at, unnest(docs) AS d FROM order_pages WHERE http_status = 200 AND docs IS NOT NULL)
+SELECT page_id, fetched_at, d._id AS id, d.sellerId AS seller_id, d.eventId AS event_id, d.name AS name,
+       d.email AS email, d.phone AS phone, d.city AS city, d.country AS country, d.postal AS postal,
+       d.status AS status, d.paymentStatus AS payment_status, d.realPrice AS real_price, d.currency AS currency,
+       CASE WHEN d.tickets IS NULL THEN []::STRUCT(amount DOUBLE, ticket_type_id VARCHAR, name VARCHAR, price DOUBLE)[]
+            ELSE list_transform(d.tickets, lambda t: {{'amount': t.amount, 'ticket_type_id': t.ticketTypeId,
+                                                     'name': t.name, 'price': t.price}}) END AS tickets,
+       CAST(trunc(coalesce(list_sum(list_filter(list_transform(d.tickets, lambda t: t.amount),
+                                                lambda a: a IS NOT NULL)), 0)) AS BIGINT) AS ticket_count,
+       {_instant_sql("d.createdAt")} AS created_at
+FROM recs
+"""
+
+ORDERS_UPSERT_FROM_PAGES_SQL = f"""
+WITH ingested AS ({INGEST_ORDER_PAGES_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM ingested WHERE id IS NOT NULL)
+SELECT id, fetched_at, seller_id, event_id, name, email, phone, city, country, postal, status, payment_status,
+       real_price, currency, tickets, ticket_count, created_at
+FROM ranked WHERE rn = 1
+"""
