@@ -32,6 +32,8 @@ CASES = {
     "column_completeness": quality.COLUMN_COMPLETENESS_SQL,
     "ingest_order_pages": ingest.INGEST_ORDER_PAGES_SQL,
     "orders_upsert_from_pages": ingest.ORDERS_UPSERT_FROM_PAGES_SQL,
+    "ingest_event_pages": ingest.INGEST_EVENT_PAGES_SQL,
+    "events_upsert_from_pages": ingest.EVENTS_UPSERT_FROM_PAGES_SQL,
 }
 
 

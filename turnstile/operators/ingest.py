@@ -344,3 +344,44 @@ SELECT id, fetched_at, seller_id, event_id, name, email, phone, city, country, p
        real_price, currency, tickets, ticket_count, created_at
 FROM ranked WHERE rn = 1
 """
+
+INGEST_EVENT_PAGES_SQL = f"""
+WITH recs AS (
+  SELECT page_id, fetched_at, unnest("rows") AS r FROM event_pages WHERE http_status = 200 AND "rows" IS NOT NULL),
+reg AS (
+  SELECT seller_id, seller_name, seller_category
+  FROM (SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY entry_no DESC) AS rn
+        FROM seller_registry WHERE seller_id IS NOT NULL)
+  WHERE rn = 1)
+SELECT page_id, fetched_at, r._id AS id, r.sellerId AS seller_id, r.name AS name, r.eventType AS event_type,
+       {_instant_sql('r."start"')} AS "start", {_instant_sql('r."end"')} AS "end", r.timezone AS timezone,
+       {_instant_sql("r.sellStart")} AS sell_start, {_instant_sql("r.sellEnd")} AS sell_end,
+       {{'name': r.locationName, 'street': r.locationStreet, 'city': r.locationCity, 'postal': r.locationPostal,
+         'country': r.locationCountry}} AS location,
+       r.image AS image, r.url AS url, CAST(r.maxAmount AS DOUBLE) AS max_amount,
+       r.maxAmountPerOrder AS max_per_order, r.minAmountPerOrder AS min_per_order,
+       coalesce(r.hideInListing, false) AS hide_in_listing,
+       coalesce(r.childEvents, []::VARCHAR[]) AS child_events,
+       CASE WHEN r.tickets IS NULL
+            THEN []::STRUCT(id VARCHAR, name VARCHAR, price DOUBLE, amount BIGINT, active BOOLEAN)[]
+            ELSE list_transform(r.tickets, lambda t: {{'id': t._id, 'name': t.name, 'price': t.price,
+                                                     'amount': t.amount, 'active': t.active}}) END AS tickets,
+       CASE WHEN r.categories IS NULL
+            THEN []::STRUCT(id VARCHAR, name VARCHAR, ref VARCHAR, amount BIGINT, active BOOLEAN)[]
+            ELSE list_transform(r.categories, lambda c: {{'id': c._id, 'name': c.name, 'ref': c.ref,
+                                                        'amount': c.amount, 'active': c.active}}) END AS categories,
+       {_instant_sql("r.createdAt")} AS created_at, {_instant_sql("r.updatedAt")} AS updated_at,
+       reg.seller_name AS seller_name, reg.seller_category AS seller_category
+FROM recs LEFT JOIN reg ON r.sellerId = reg.seller_id
+"""
+
+EVENTS_UPSERT_FROM_PAGES_SQL = f"""
+WITH ingested AS ({INGEST_EVENT_PAGES_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM ingested WHERE id IS NOT NULL)
+SELECT id, fetched_at, seller_id, name, event_type, "start", "end", timezone, sell_start, sell_end, location,
+       image, url, max_amount, max_per_order, min_per_order, hide_in_listing, child_events, tickets, categories,
+       created_at, updated_at, seller_name, seller_category
+FROM ranked WHERE rn = 1
+"""
