@@ -141,5 +141,7 @@ SELECT currency, count(*) AS orders,
        count(CASE WHEN NOT isnan(real_price) THEN 1 END) AS priced_orders,
        coalesce(CAST(sum(CAST(CASE WHEN NOT isnan(real_price) THEN real_price END AS DECIMAL(38, 6)))
                      AS DOUBLE), 0) AS revenue
-FROM ticket_orders WHERE status = 'COMPLETE' AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED') GROUP BY currency
+FROM ticket_orders
+WHERE status = 'COMPLETE' AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED')
+GROUP BY currency
 """

@@ -33,8 +33,6 @@ EARLY_BUYER_DAYS = 14
 NEAR_KM = (10, 30, 50)
 FAR_KM = 100
 
-
-
 # Position of a feature row in the extracts; see ``features.FEATURE_ORDER``.
 ROW_POSITION = "_feature_order"
 
@@ -108,7 +106,8 @@ def early_late_counts() -> list[Column]:
 
 
 def band_tickets() -> list[Column]:
-    return [F.sum(F.when(F.col("days_before_event").between(lo, hi), F.col("ticket_count"))).alias(f"_{name}") for name, lo, hi in SELL_BANDS]
+    days, tickets = F.col("days_before_event"), F.col("ticket_count")
+    return [F.sum(F.when(days.between(lo, hi), tickets)).alias(f"_{name}") for name, lo, hi in SELL_BANDS]
 
 
 DRAW_PROFILE_COLUMNS = [
