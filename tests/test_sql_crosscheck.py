@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from turnstile.operators import explore, filters, ingest, insights, quality
+from turnstile.operators import explore, features, filters, ingest, insights, quality, reports
 from turnstile.plans import jobs
 
 TABLES = ["ticket_events", "ticket_orders", "seller_registry", "postal_centroids", "event_pages", "order_pages"]
@@ -33,6 +33,25 @@ CASES = {
     "ingest_order_pages": ingest.INGEST_ORDER_PAGES_SQL,
     "orders_upsert_from_pages": ingest.ORDERS_UPSERT_FROM_PAGES_SQL,
     "ingest_event_pages": ingest.INGEST_EVENT_PAGES_SQL,
+    "buyer_features": features.BUYER_FEATURES_SQL,
+    "feature_table_size": quality.FEATURE_TABLE_SIZE_SQL,
+    "geo_coverage": quality.GEO_COVERAGE_SQL,
+    "distance_histogram": quality.DISTANCE_HISTOGRAM_SQL,
+    "orders_per_category": quality.ORDERS_PER_CATEGORY_SQL,
+    "lead_time_describe": quality.LEAD_TIME_DESCRIBE_SQL,
+    "join_audit": quality.JOIN_AUDIT_SQL,
+    "filter_funnel": quality.FILTER_FUNNEL_SQL,
+    "monthly_category_sales": insights.MONTHLY_CATEGORY_SALES_SQL,
+    "purchase_hour_weekday_grid": insights.PURCHASE_HOUR_WEEKDAY_GRID_SQL,
+    "postal_flow_matrix": insights.POSTAL_FLOW_MATRIX_SQL,
+    "ungeocoded_postals": insights.UNGEOCODED_POSTALS_SQL,
+    "top_postals_per_event": insights.TOP_POSTALS_PER_EVENT_SQL,
+    "seller_sales_summary": insights.SELLER_SALES_SUMMARY_SQL,
+    "buyer_activity": insights.BUYER_ACTIVITY_SQL,
+    "buyer_cohort_retention": insights.BUYER_COHORT_RETENTION_SQL,
+    "category_reach": insights.CATEGORY_REACH_SQL,
+    "early_and_final_sales_share": reports.EARLY_AND_FINAL_SALES_SHARE_SQL,
+    "event_daily_sales_curve": reports.EVENT_DAILY_SALES_CURVE_SQL,
     "events_upsert_from_pages": ingest.EVENTS_UPSERT_FROM_PAGES_SQL,
 }
 

@@ -128,3 +128,24 @@ def location_is_readable(cell: Column) -> Column:
 def string_list(cell: Column) -> Column:
     """A list literal of strings; NULL if unreadable or not a list."""
     return F.when(F.substring(F.ltrim(cell), 1, 1) == "[", parse_literal(cell, "array<string>"))
+
+
+# The same reading written as DuckDB SQL (RE2 patterns, list lambdas), used by the SQL
+# statements that state the feature table independently of the Spark plan.
+_SQL_TOKEN = r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\w+|[^"'\w]+|."""
+_SQL_EVEN = r"((?:^|[^\\])(?:\\\\)*)"
+
+
+def literal_json_sql(column: str) -> str:
+    """SQL expression rewriting a Python-literal text column as JSON text (DuckDB dialect)."""
+    inner = "substr(t, 2, length(t) - 2)"
+    unescape_quote = f"regexp_replace({inner}, '{_SQL_EVEN}\\''', '\\1''', 'g')"
+    hex_single = f"regexp_replace({unescape_quote}, '{_SQL_EVEN}\\\\x([0-9a-fA-F]{{2}})', '\\1\\\\u00\\2', 'g')"
+    single = f"""'"' || regexp_replace({hex_single}, '"', '\\\\"', 'g') || '"'"""
+    double = f"regexp_replace(t, '{_SQL_EVEN}\\\\x([0-9a-fA-F]{{2}})', '\\1\\\\u00\\2', 'g')"
+    rewrite = ("CASE WHEN t = 'None' THEN 'null' WHEN t = 'True' THEN 'true' WHEN t = 'False' THEN 'false' "
+               f"WHEN length(t) >= 2 AND t[1] = '''' AND t[-1] = '''' THEN {single} "
+               f"""WHEN length(t) >= 2 AND t[1] = '"' AND t[-1] = '"' THEN {double} """
+               "ELSE regexp_replace(t, ',(\\s*[\\]}])', '\\1', 'g') END")
+    token = _SQL_TOKEN.replace("'", "''")
+    return f"array_to_string(list_transform(regexp_extract_all({column}, '{token}'), lambda t: {rewrite}), '')"

@@ -97,3 +97,109 @@ def buyer_features(orders: DataFrame, events: DataFrame, centroids: DataFrame) -
 def report_rows(features: DataFrame) -> DataFrame:
     """Feature rows the reports use (noise removed)."""
     return filters.drop_noise(features)
+
+
+def _instant_sql_text(text: str) -> str:
+    with_zone, without_zone = instants.ISO_WITH_ZONE[1:-1], instants.ISO_WITHOUT_ZONE[1:-1]
+    return (f"CASE WHEN regexp_full_match({text}, '{with_zone}') THEN try_cast({text} AS TIMESTAMPTZ) "
+            f"WHEN regexp_full_match({text}, '{without_zone}') THEN try_cast({text} || 'Z' AS TIMESTAMPTZ) END")
+
+
+def _sql_clean_postal(text: str) -> str:
+    trimmed = (f"regexp_replace({text}, '^[{_SQL_SPACE}]+|[{_SQL_SPACE}]+$', '', 'g')")
+    head = f"split_part({trimmed}, '.', 1)"
+    return f"CASE WHEN regexp_full_match({head}, '[0-9]{{4}}') THEN {head} END"
+
+
+def _sql_location_field(json_text: str, field: str) -> str:
+    value = (f"CASE json_type({json_text}, '$.{field}') WHEN 'VARCHAR' THEN json_extract_string({json_text}, '$.{field}') "
+             f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract({json_text}, '$.{field}') AS VARCHAR) END")
+    return f"nullif({value}, '')"
+
+
+def _sql_days(later: str, earlier: str) -> str:
+    return f"CAST(floor((epoch_us({later}) - epoch_us({earlier})) / 86400000000.0) AS BIGINT)"
+
+
+# Unicode white space, as trimmed from postal codes.
+_SQL_SPACE = "\\t\\n\\x0b\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+_TICKETS_JSON = literals.literal_json_sql("tickets")
+_LOCATION_JSON = literals.literal_json_sql("location")
+
+# SQL statement of the feature table (DuckDB), over the stored extracts and centroids as views.
+BUYER_FEATURES_SQL = f"""
+WITH lookup AS (
+  SELECT postal, min(lat) AS lat, arg_min(lon, lat) AS lon FROM postal_centroids
+  WHERE regexp_full_match(postal, '[0-9]{{4}}') AND lat IS NOT NULL AND lon IS NOT NULL
+    AND NOT isnan(lat) AND NOT isnan(lon)
+  GROUP BY postal),
+paid AS (
+  SELECT *, {_TICKETS_JSON} AS _tj FROM ticket_orders
+  WHERE status = 'COMPLETE' AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED')),
+orders AS (
+  SELECT id, event_id, name, email, city, postal, country,
+         CASE WHEN isnan(real_price) THEN NULL ELSE real_price END AS real_price,
+         CAST(trunc(coalesce(CASE WHEN json_valid(_tj) THEN list_sum(list_transform(
+              json_extract(CASE WHEN ltrim(_tj)[1] = '{{' THEN '[' || _tj || ']' ELSE _tj END, '$[*]'),
+              lambda it: CASE WHEN json_type(it) = 'OBJECT' AND json_type(it, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                              THEN CAST(json_extract(it, '$.amount') AS DOUBLE) ELSE 0 END)) END, 0)) AS BIGINT)
+           AS ticket_count,
+         {_instant_sql_text("created_at")} AS created_at,
+         {_sql_clean_postal("postal")} AS buyer_postal_clean
+  FROM paid),
+events_raw AS (
+  SELECT id AS event_id, seller_category, seller_name, {_LOCATION_JSON} AS _lj,
+         CASE WHEN isnan(max_amount) THEN NULL ELSE max_amount END AS max_amount,
+         {_instant_sql_text('"start"')} AS "start", {_instant_sql_text("sell_start")} AS sell_start
+  FROM ticket_events WHERE seller_category IS NOT NULL AND seller_category <> 'internal'),
+events AS (
+  SELECT event_id, seller_category, seller_name, max_amount, "start", sell_start,
+         CASE WHEN json_valid(_lj) AND json_type(_lj) = 'OBJECT' THEN {_sql_location_field("_lj", "city")} END AS event_city,
+         CASE WHEN json_valid(_lj) AND json_type(_lj) = 'OBJECT' THEN {_sql_location_field("_lj", "postal")} END
+           AS event_postal
+  FROM events_raw),
+joined AS (
+  SELECT o.*, e.seller_name, e.seller_category, e.event_city, e.event_postal, e.max_amount, e."start", e.sell_start,
+         {_sql_clean_postal("e.event_postal")} AS event_postal_clean
+  FROM orders o JOIN events e ON o.event_id = e.event_id),
+located AS (
+  SELECT j.*, b.lat AS buyer_lat, b.lon AS buyer_lon, v.lat AS event_lat, v.lon AS event_lon
+  FROM joined j LEFT JOIN lookup b ON j.buyer_postal_clean = b.postal LEFT JOIN lookup v ON j.event_postal_clean = v.postal),
+measured AS (
+  SELECT *, sqrt((abs(event_lat - buyer_lat) * 111.0) * (abs(event_lat - buyer_lat) * 111.0)
+                 + (abs(event_lon - buyer_lon) * (111.0 * cos(radians((buyer_lat + event_lat) / 2))))
+                   * (abs(event_lon - buyer_lon) * (111.0 * cos(radians((buyer_lat + event_lat) / 2))))) AS distance_km
+  FROM located)
+SELECT id, event_id, seller_name, seller_category, name, email, city, postal, country, real_price, ticket_count,
+       created_at, event_city, event_postal, max_amount, "start", sell_start,
+       {_sql_days('"start"', "created_at")} AS days_before_event,
+       {_sql_days("created_at", "sell_start")} AS days_from_sell_start,
+       CAST(((CAST(floor(epoch_us(created_at) / 3600000000.0) AS BIGINT) % 24) + 24) % 24 AS INTEGER) AS purchase_hour,
+       CAST(((CAST(floor(epoch_us(created_at) / 86400000000.0) AS BIGINT) + 3) % 7 + 7) % 7 AS INTEGER)
+         AS purchase_day_of_week,
+       buyer_postal_clean, event_postal_clean, buyer_lat, buyer_lon, event_lat, event_lon, distance_km,
+       CASE WHEN distance_km > 0 AND distance_km <= 10 THEN '<10km'
+            WHEN distance_km > 10 AND distance_km <= 30 THEN '10-30km'
+            WHEN distance_km > 30 AND distance_km <= 50 THEN '30-50km'
+            WHEN distance_km > 50 AND distance_km <= 100 THEN '50-100km'
+            WHEN distance_km > 100 AND distance_km <= 200 THEN '100-200km'
+            WHEN distance_km > 200 AND distance_km <= 9999 THEN '>200km' END AS distance_bucket
+FROM measured
+"""
+
+
+def with_features_sql(body: str) -> str:
+    """A SQL statement over the feature table, given as the ``buyer_features`` CTE."""
+    return f"WITH buyer_features AS ({BUYER_FEATURES_SQL})\n{body}"
+
+
+# Exact decimal sum of a DOUBLE column in SQL, 0 when empty.
+def money_total_sql(column: str) -> str:
+    return f"coalesce(CAST(sum(CAST({column} AS DECIMAL(38, 6))) AS DOUBLE), 0)"
+
+
+# The report rows (noise removed) in SQL.
+REPORT_ROWS_SQL = "SELECT * FROM buyer_features WHERE days_before_event >= -730 AND seller_category IS NOT NULL"
+
+# Calendar fields from epoch microseconds, so they are UTC whatever the SQL session's zone.
+UTC_DATE_SQL = "CAST(DATE '1970-01-01' + CAST(floor(epoch_us(created_at) / 86400000000.0) AS INTEGER) AS DATE)"

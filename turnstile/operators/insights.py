@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import instants, stats
+from . import features as feat
 from .ranking import exact_quantiles
 
 
@@ -145,3 +146,63 @@ FROM ticket_orders
 WHERE status = 'COMPLETE' AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED')
 GROUP BY currency
 """
+
+
+# SQL statements of the feature breakdowns (DuckDB), over the stored tables as views.
+MONTHLY_CATEGORY_SALES_SQL = feat.with_features_sql(f"""
+SELECT seller_category, strftime({feat.UTC_DATE_SQL}, '%Y-%m') AS month, count(*) AS orders,
+       CAST(coalesce(sum(ticket_count), 0) AS BIGINT) AS tickets, {feat.money_total_sql("real_price")} AS revenue
+FROM buyer_features WHERE created_at IS NOT NULL GROUP BY 1, 2""")
+
+PURCHASE_HOUR_WEEKDAY_GRID_SQL = feat.with_features_sql("""
+SELECT CAST(s.i // 24 AS INTEGER) AS purchase_day_of_week, CAST(s.i % 24 AS INTEGER) AS purchase_hour,
+       CAST(coalesce(c.orders, 0) AS BIGINT) AS orders, CAST(coalesce(c.tickets, 0) AS BIGINT) AS tickets
+FROM range(168) AS s(i)
+LEFT JOIN (SELECT purchase_day_of_week AS d, purchase_hour AS h, count(*) AS orders, sum(ticket_count) AS tickets
+           FROM buyer_features WHERE purchase_hour IS NOT NULL GROUP BY 1, 2) c
+  ON c.d = s.i // 24 AND c.h = s.i % 24""")
+
+POSTAL_FLOW_MATRIX_SQL = feat.with_features_sql("""
+SELECT buyer_postal_clean, event_postal_clean, count(*) AS orders, CAST(sum(ticket_count) AS BIGINT) AS tickets,
+       max(distance_km) AS distance_km
+FROM buyer_features WHERE buyer_postal_clean IS NOT NULL AND event_postal_clean IS NOT NULL GROUP BY 1, 2""")
+
+UNGEOCODED_POSTALS_SQL = feat.with_features_sql("""
+SELECT buyer_postal_clean, count(*) AS orders FROM buyer_features
+WHERE buyer_postal_clean IS NOT NULL AND buyer_lat IS NULL GROUP BY 1 ORDER BY orders DESC, buyer_postal_clean""")
+
+TOP_POSTALS_PER_EVENT_SQL = feat.with_features_sql("""
+SELECT event_id, CAST(rank AS INTEGER) AS rank, buyer_postal_clean, orders FROM (
+  SELECT event_id, buyer_postal_clean, count(*) AS orders,
+         row_number() OVER (PARTITION BY event_id ORDER BY count(*) DESC, buyer_postal_clean) AS rank
+  FROM buyer_features WHERE buyer_postal_clean IS NOT NULL GROUP BY event_id, buyer_postal_clean)
+WHERE rank <= 3""")
+
+SELLER_SALES_SUMMARY_SQL = feat.with_features_sql(f"""
+SELECT seller_name, count(DISTINCT event_id) AS events, count(*) AS orders,
+       CAST(coalesce(sum(ticket_count), 0) AS BIGINT) AS tickets, {feat.money_total_sql("real_price")} AS revenue,
+       min(created_at) AS first_order_at, max(created_at) AS last_order_at
+FROM buyer_features GROUP BY seller_name""")
+
+BUYER_ACTIVITY_SQL = feat.with_features_sql("""
+SELECT email, count(*) AS orders, count(DISTINCT event_id) AS events,
+       CAST(coalesce(sum(ticket_count), 0) AS BIGINT) AS tickets,
+       min(created_at) AS first_order_at, max(created_at) AS last_order_at
+FROM buyer_features WHERE email IS NOT NULL GROUP BY email""")
+
+BUYER_COHORT_RETENTION_SQL = feat.with_features_sql(f"""
+, active AS (
+  SELECT DISTINCT email, year({feat.UTC_DATE_SQL}) * 12 + month({feat.UTC_DATE_SQL}) - 1 AS m
+  FROM buyer_features WHERE email IS NOT NULL AND created_at IS NOT NULL),
+cohort AS (SELECT email, min(m) AS c FROM active GROUP BY email),
+sizes AS (SELECT c, count(*) AS cohort_size FROM cohort GROUP BY c)
+SELECT printf('%04d-%02d', cohort.c // 12, cohort.c % 12 + 1) AS cohort_month,
+       CAST(active.m - cohort.c AS INTEGER) AS months_since, count(*) AS buyers, any_value(sizes.cohort_size) AS cohort_size
+FROM active JOIN cohort USING (email) JOIN sizes ON sizes.c = cohort.c
+GROUP BY cohort.c, active.m - cohort.c""")
+
+CATEGORY_REACH_SQL = feat.with_features_sql(f"""
+SELECT seller_category, count(*) AS orders_with_distance, avg(distance_km) AS avg_distance_km,
+       quantile_cont(distance_km, 0.5) AS median_distance_km, quantile_cont(distance_km, 0.8) AS p80_distance_km,
+       max(distance_km) AS max_distance_km, avg(CASE WHEN distance_km < 30 THEN 1.0 ELSE 0.0 END) AS pct_under_30km
+FROM ({feat.REPORT_ROWS_SQL}) WHERE distance_km IS NOT NULL GROUP BY seller_category""")

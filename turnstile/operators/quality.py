@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from .. import schemas
 from ..functions import geo, literals, stats
+from . import features as feat
 from . import filters
 from .ranking import exact_quantiles
 
@@ -189,3 +190,56 @@ def _completeness_sql() -> str:
 
 # SQL statement of the completeness summary, over the stored extracts as views.
 COLUMN_COMPLETENESS_SQL = _completeness_sql()
+
+
+# SQL statements of the feature-table summaries (DuckDB), over the stored tables as views.
+FEATURE_TABLE_SIZE_SQL = feat.with_features_sql(
+    "SELECT count(*) AS orders, count(DISTINCT event_id) AS events FROM buyer_features")
+
+GEO_COVERAGE_SQL = feat.with_features_sql("""
+SELECT 100.0 * avg(CASE WHEN buyer_postal_clean IS NOT NULL THEN 1.0 ELSE 0.0 END) AS pct_buyer_postal,
+       100.0 * avg(CASE WHEN event_postal_clean IS NOT NULL THEN 1.0 ELSE 0.0 END) AS pct_event_postal,
+       100.0 * avg(CASE WHEN distance_km IS NOT NULL THEN 1.0 ELSE 0.0 END) AS pct_distance
+FROM buyer_features""")
+
+DISTANCE_HISTOGRAM_SQL = feat.with_features_sql("""
+SELECT b.distance_bucket, CAST(b.band_order AS INTEGER) AS band_order, CAST(coalesce(c.orders, 0) AS BIGINT) AS orders
+FROM (VALUES ('<10km', 1), ('10-30km', 2), ('30-50km', 3), ('50-100km', 4), ('100-200km', 5), ('>200km', 6))
+     AS b(distance_bucket, band_order)
+LEFT JOIN (SELECT distance_bucket, count(*) AS orders FROM buyer_features
+           WHERE distance_bucket IS NOT NULL GROUP BY distance_bucket) c USING (distance_bucket)
+ORDER BY b.band_order""")
+
+ORDERS_PER_CATEGORY_SQL = feat.with_features_sql("""
+SELECT seller_category, count(*) AS orders FROM buyer_features GROUP BY seller_category
+ORDER BY orders DESC, seller_category""")
+
+LEAD_TIME_DESCRIBE_SQL = feat.with_features_sql("""
+SELECT count(d) AS n, round_even(avg(d), 1) AS mean, round_even(stddev_samp(d), 1) AS std,
+       round_even(CAST(min(d) AS DOUBLE), 1) AS min, round_even(quantile_cont(d, 0.25), 1) AS p25,
+       round_even(quantile_cont(d, 0.5), 1) AS p50, round_even(quantile_cont(d, 0.75), 1) AS p75,
+       round_even(CAST(max(d) AS DOUBLE), 1) AS max
+FROM (SELECT days_before_event AS d FROM buyer_features WHERE days_before_event IS NOT NULL)""")
+
+JOIN_AUDIT_SQL = feat.with_features_sql("""
+SELECT (SELECT count(*) FROM buyer_features) AS joined_orders,
+       (SELECT count(*) FROM ticket_orders o
+        WHERE o.status = 'COMPLETE' AND o.payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED')
+          AND NOT EXISTS (SELECT 1 FROM ticket_events e WHERE e.id = o.event_id
+                          AND e.seller_category IS NOT NULL AND e.seller_category <> 'internal')) AS unmatched_orders""")
+
+FILTER_FUNNEL_SQL = feat.with_features_sql("""
+SELECT 'paid_orders' AS step, count(*) AS "before",
+       count(*) FILTER (WHERE status = 'COMPLETE' AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED'))
+         AS "after",
+       count(*) - count(*) FILTER (WHERE status = 'COMPLETE'
+                                   AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED')) AS removed
+FROM ticket_orders
+UNION ALL
+SELECT 'external_events', count(*), count(*) FILTER (WHERE seller_category IS NOT NULL AND seller_category <> 'internal'),
+       count(*) - count(*) FILTER (WHERE seller_category IS NOT NULL AND seller_category <> 'internal')
+FROM ticket_events
+UNION ALL
+SELECT 'noise_filter', count(*), count(*) FILTER (WHERE days_before_event >= -730),
+       count(*) - count(*) FILTER (WHERE days_before_event >= -730)
+FROM buyer_features""")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import stats
+from .features import REPORT_ROWS_SQL, with_features_sql
 from .ranking import row_number_within
 
 # Lead-time bands of the sell curve: inclusive day ranges before the event, weighted by tickets.
@@ -296,3 +297,23 @@ def category_sales_timing(timing: DataFrame) -> DataFrame:
     return timing.groupBy("seller_category").agg(
         F.count("event_id").alias("n_events"),
         *[stats.round_half_even(F.avg(name), 3).alias(name) for name, _, _, _ in TIMING_WINDOWS])
+
+
+# SQL statements of two per-event reports (DuckDB), over the stored tables as views.
+EARLY_AND_FINAL_SALES_SHARE_SQL = with_features_sql(f"""
+SELECT event_id, CAST(sum(ticket_count) AS BIGINT) AS total_tickets,
+       coalesce(sum(CASE WHEN days_from_sell_start BETWEEN 0 AND 6 THEN ticket_count END) / nullif(sum(ticket_count), 0), 0.0)
+         AS pct_first_week,
+       coalesce(sum(CASE WHEN days_before_event BETWEEN 0 AND 2 THEN ticket_count END) / nullif(sum(ticket_count), 0), 0.0)
+         AS pct_last_3_days
+FROM ({REPORT_ROWS_SQL}) GROUP BY event_id""")
+
+EVENT_DAILY_SALES_CURVE_SQL = with_features_sql(f"""
+SELECT event_id, days_before_event, tickets,
+       CAST(sum(tickets) OVER (PARTITION BY event_id ORDER BY days_before_event DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cum_tickets,
+       sum(tickets) OVER (PARTITION BY event_id ORDER BY days_before_event DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / nullif(sum(tickets) OVER (PARTITION BY event_id), 0) AS cum_share
+FROM (SELECT event_id, days_before_event, CAST(sum(ticket_count) AS BIGINT) AS tickets
+      FROM ({REPORT_ROWS_SQL}) GROUP BY event_id, days_before_event)""")
