@@ -55,6 +55,17 @@ CASES = {
     "events_upsert_from_pages": ingest.EVENTS_UPSERT_FROM_PAGES_SQL,
 }
 
+# Statements that take an event's attributes with min(): exact where repeated event rows are
+# identical, as in the scale-factor tables (the odd table repeats ids with differing rows).
+IDENTICAL_REPEATS = {
+    "event_draw_profile": reports.EVENT_DRAW_PROFILE_SQL,
+    "sell_window_metrics": reports.SELL_WINDOW_METRICS_SQL,
+    "sell_window_categories": reports.SELL_WINDOW_CATEGORIES_SQL,
+    "overall_sell_curve": reports.OVERALL_SELL_CURVE_SQL,
+    "category_sell_through": reports.CATEGORY_SELL_THROUGH_SQL,
+    "event_rank_in_category": reports.EVENT_RANK_IN_CATEGORY_SQL,
+}
+
 
 def _norm(v):
     if isinstance(v, datetime):
@@ -79,12 +90,21 @@ def _key(row):
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, data_root, folder, name):
-    data_dir = os.path.join(data_root, folder)
+    _compare(spark, os.path.join(data_root, folder), name, CASES[name])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("name", sorted(IDENTICAL_REPEATS))
+def test_report_matches_sql(spark, data_root, folder, name):
+    _compare(spark, os.path.join(data_root, folder), name, IDENTICAL_REPEATS[name])
+
+
+def _compare(spark, data_dir, name, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
-    expected = con.execute(CASES[name])
+    expected = con.execute(sql)
     cols = [d[0] for d in expected.description]
     exp_rows = sorted((tuple(_norm(v) for v in r) for r in expected.fetchall()), key=_key)
     df = getattr(jobs, name)(spark, data_dir)

@@ -317,3 +317,90 @@ SELECT event_id, days_before_event, tickets,
          / nullif(sum(tickets) OVER (PARTITION BY event_id), 0) AS cum_share
 FROM (SELECT event_id, days_before_event, CAST(sum(ticket_count) AS BIGINT) AS tickets
       FROM ({REPORT_ROWS_SQL}) GROUP BY event_id, days_before_event)""")
+
+
+def _sell_through_sql(tickets: str, capacity: str) -> str:
+    return (f"CASE WHEN {capacity} IS NULL THEN NULL WHEN {capacity} = 0 THEN "
+            f"(CASE WHEN {tickets} > 0 THEN 1.0 WHEN {tickets} < 0 THEN -'infinity'::DOUBLE END) "
+            f"ELSE least({tickets} / {capacity}, 1.0) END")
+
+
+def _band_sql(name: str, lo: int, hi: int) -> str:
+    return (f"coalesce(sum(CASE WHEN days_before_event BETWEEN {lo} AND {hi} THEN ticket_count END) "
+            f"/ nullif(sum(ticket_count), 0), 0.0) AS {name}")
+
+
+# SQL statements of the per-event and per-category reports (DuckDB). The views carry no file
+# order, so an event's attributes are taken with min(); that equals the first non-NULL value
+# whenever repeated event rows are identical.
+EVENT_DRAW_PROFILE_SQL = with_features_sql(f"""
+SELECT event_id, seller_category, event_city, event_postal, event_lat, max_amount, event_start, total_orders,
+       total_tickets, total_revenue, total_revenue / nullif(priced_orders, 0) AS avg_spend_per_order,
+       avg_tickets_per_order, median_tickets_per_order, avg_days_before_event, median_days_before_event,
+       n_unique_buyer_postals, n_orders_with_distance, avg_distance_km, median_distance_km, p80_distance_km,
+       max_distance_km, {_sell_through_sql("total_tickets", "max_amount")} AS sell_through_rate,
+       pct_under_10km, pct_under_30km, pct_under_50km, pct_over_100km,
+       CAST(nullif(early, 0) AS DOUBLE) / nullif(early + late, 0) AS pct_early_buyers,
+       CAST(nullif(late, 0) AS DOUBLE) / nullif(early + late, 0) AS pct_late_buyers
+FROM (
+  SELECT event_id, min(seller_category) AS seller_category, min(event_city) AS event_city,
+         min(event_postal_clean) AS event_postal, min(event_lat) AS event_lat, min(max_amount) AS max_amount,
+         min("start") AS event_start, count(id) AS total_orders,
+         CAST(coalesce(sum(ticket_count), 0) AS BIGINT) AS total_tickets,
+         coalesce(CAST(sum(CAST(real_price AS DECIMAL(38, 6))) AS DOUBLE), 0) AS total_revenue,
+         count(real_price) AS priced_orders, avg(ticket_count) AS avg_tickets_per_order,
+         CAST(quantile_cont(ticket_count, 0.5) AS DOUBLE) AS median_tickets_per_order,
+         avg(days_before_event) AS avg_days_before_event,
+         CAST(quantile_cont(days_before_event, 0.5) AS DOUBLE) AS median_days_before_event,
+         count(DISTINCT buyer_postal_clean) AS n_unique_buyer_postals, count(distance_km) AS n_orders_with_distance,
+         avg(distance_km) AS avg_distance_km, quantile_cont(distance_km, 0.5) AS median_distance_km,
+         quantile_cont(distance_km, 0.8) AS p80_distance_km, max(distance_km) AS max_distance_km,
+         avg(CASE WHEN distance_km IS NOT NULL THEN CASE WHEN distance_km < 10 THEN 1.0 ELSE 0.0 END END) AS pct_under_10km,
+         avg(CASE WHEN distance_km IS NOT NULL THEN CASE WHEN distance_km < 30 THEN 1.0 ELSE 0.0 END END) AS pct_under_30km,
+         avg(CASE WHEN distance_km IS NOT NULL THEN CASE WHEN distance_km < 50 THEN 1.0 ELSE 0.0 END END) AS pct_under_50km,
+         avg(CASE WHEN distance_km IS NOT NULL THEN CASE WHEN distance_km > 100 THEN 1.0 ELSE 0.0 END END) AS pct_over_100km,
+         count(*) FILTER (WHERE days_before_event >= 14) AS early, count(*) FILTER (WHERE days_before_event < 14) AS late
+  FROM ({REPORT_ROWS_SQL}) GROUP BY event_id)""")
+
+_SELL_WINDOW_BODY = f"""
+SELECT event_id, seller_category, event_city, event_start, sell_start, total_tickets, total_orders, max_amount,
+       sales_window_days, median_days_before_event, p25_days_before_event, p75_days_before_event,
+       {", ".join(name for name, _, _ in SELL_BANDS)},
+       {_sell_through_sql("total_tickets", "max_amount")} AS sell_through_rate
+FROM (
+  SELECT event_id, min(seller_category) AS seller_category, min(event_city) AS event_city,
+         min("start") AS event_start, min(sell_start) AS sell_start,
+         CAST(coalesce(sum(ticket_count), 0) AS BIGINT) AS total_tickets, count(id) AS total_orders,
+         min(max_amount) AS max_amount, max(days_from_sell_start) AS sales_window_days,
+         CAST(quantile_cont(days_before_event, 0.5) AS DOUBLE) AS median_days_before_event,
+         CAST(quantile_cont(days_before_event, 0.25) AS DOUBLE) AS p25_days_before_event,
+         CAST(quantile_cont(days_before_event, 0.75) AS DOUBLE) AS p75_days_before_event,
+         {", ".join(_band_sql(name, lo, hi) for name, lo, hi in SELL_BANDS)}
+  FROM ({REPORT_ROWS_SQL}) GROUP BY event_id)"""
+
+SELL_WINDOW_METRICS_SQL = with_features_sql(_SELL_WINDOW_BODY)
+
+SELL_WINDOW_CATEGORIES_SQL = with_features_sql(f"""
+, metrics AS ({_SELL_WINDOW_BODY})
+SELECT seller_category, count(event_id) AS n_events,
+       round_even(avg(sell_through_rate), 3) AS avg_sell_through_rate,
+       round_even(avg(sales_window_days), 3) AS avg_sales_window,
+       round_even(avg(median_days_before_event), 3) AS median_days_before_event,
+       {", ".join(f"round_even(avg({name}), 3) AS {name}" for name, _, _ in SELL_BANDS)}
+FROM metrics GROUP BY seller_category""")
+
+OVERALL_SELL_CURVE_SQL = with_features_sql(f"""
+, metrics AS ({_SELL_WINDOW_BODY})
+SELECT {", ".join(f"round_even(avg({name}), 3) AS {name}" for name, _, _ in SELL_BANDS)} FROM metrics""")
+
+CATEGORY_SELL_THROUGH_SQL = (EVENT_DRAW_PROFILE_SQL.replace("WITH buyer_features AS", "WITH profile AS (WITH buyer_features AS", 1)
+                             + """)
+SELECT seller_category, round_even(avg(sell_through_rate), 2) AS avg_sell_through_rate FROM profile
+GROUP BY seller_category ORDER BY avg_sell_through_rate DESC NULLS LAST, seller_category""")
+
+EVENT_RANK_IN_CATEGORY_SQL = (EVENT_DRAW_PROFILE_SQL.replace("WITH buyer_features AS", "WITH profile AS (WITH buyer_features AS", 1)
+                              + """)
+SELECT event_id, seller_category, total_tickets,
+       CAST(row_number() OVER (PARTITION BY seller_category ORDER BY total_tickets DESC, event_id) AS INTEGER)
+         AS rank_in_category
+FROM profile""")
