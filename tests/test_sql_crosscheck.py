@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from turnstile.operators import explore, features, filters, ingest, insights, quality, reports
+from turnstile.operators import explore, features, filters, ingest, insights, quality, reports, validation
 from turnstile.plans import jobs
 
 TABLES = ["ticket_events", "ticket_orders", "seller_registry", "postal_centroids", "event_pages", "order_pages"]
@@ -53,6 +53,11 @@ CASES = {
     "early_and_final_sales_share": reports.EARLY_AND_FINAL_SALES_SHARE_SQL,
     "event_daily_sales_curve": reports.EVENT_DAILY_SALES_CURVE_SQL,
     "events_upsert_from_pages": ingest.EVENTS_UPSERT_FROM_PAGES_SQL,
+    "order_summary": quality.ORDER_SUMMARY_SQL,
+    "top_ticket_counts": quality.TOP_TICKET_COUNTS_SQL,
+    "top_event_cities": quality.TOP_EVENT_CITIES_SQL,
+    "timestamp_parse_audit": validation.TIMESTAMP_PARSE_AUDIT_SQL,
+    "buyer_first_address": explore.BUYER_FIRST_ADDRESS_SQL,
 }
 
 # Statements that take an event's attributes with min(): exact where repeated event rows are
@@ -64,6 +69,9 @@ IDENTICAL_REPEATS = {
     "overall_sell_curve": reports.OVERALL_SELL_CURVE_SQL,
     "category_sell_through": reports.CATEGORY_SELL_THROUGH_SQL,
     "event_rank_in_category": reports.EVENT_RANK_IN_CATEGORY_SQL,
+    "oversold_events": reports.OVERSOLD_EVENTS_SQL,
+    "event_sales_timing": reports.EVENT_SALES_TIMING_SQL,
+    "category_sales_timing": reports.CATEGORY_SALES_TIMING_SQL,
 }
 
 

@@ -149,3 +149,12 @@ def literal_json_sql(column: str) -> str:
                "ELSE regexp_replace(t, ',(\\s*[\\]}])', '\\1', 'g') END")
     token = _SQL_TOKEN.replace("'", "''")
     return f"array_to_string(list_transform(regexp_extract_all({column}, '{token}'), lambda t: {rewrite}), '')"
+
+
+def ticket_count_sql(json_text: str) -> str:
+    """SQL expression: the ticket count of a tickets cell already rewritten as JSON text (DuckDB)."""
+    as_list = f"CASE WHEN ltrim({json_text})[1] = '{{' THEN '[' || {json_text} || ']' ELSE {json_text} END"
+    amount = ("CASE WHEN json_type(it) = 'OBJECT' AND json_type(it, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+              "THEN CAST(json_extract(it, '$.amount') AS DOUBLE) ELSE 0 END")
+    total = f"list_sum(list_transform(json_extract({as_list}, '$[*]'), lambda it: {amount}))"
+    return f"CAST(trunc(coalesce(CASE WHEN json_valid({json_text}) THEN {total} END, 0)) AS BIGINT)"

@@ -99,6 +99,18 @@ def report_rows(features: DataFrame) -> DataFrame:
     return filters.drop_noise(features)
 
 
+def instant_sql(text: str) -> str:
+    """SQL expression (DuckDB): an ISO-8601 text instant as TIMESTAMPTZ; zoneless is UTC; else NULL."""
+    return _instant_sql_text(text)
+
+
+def location_field_sql(column: str, field: str) -> str:
+    """SQL expression (DuckDB): a text field of a location literal; empty, absent or unreadable is NULL."""
+    json_text = literals.literal_json_sql(column)
+    return (f"CASE WHEN json_valid({json_text}) AND json_type({json_text}) = 'OBJECT' "
+            f"THEN {_sql_location_field(json_text, field)} END")
+
+
 def _instant_sql_text(text: str) -> str:
     with_zone, without_zone = instants.ISO_WITH_ZONE[1:-1], instants.ISO_WITHOUT_ZONE[1:-1]
     return (f"CASE WHEN regexp_full_match({text}, '{with_zone}') THEN try_cast({text} AS TIMESTAMPTZ) "

@@ -243,3 +243,29 @@ UNION ALL
 SELECT 'noise_filter', count(*), count(*) FILTER (WHERE days_before_event >= -730),
        count(*) - count(*) FILTER (WHERE days_before_event >= -730)
 FROM buyer_features""")
+
+# Paid orders of the extract with their ticket count, as a SQL CTE body.
+_PAID_ORDERS_SQL = f"""
+SELECT *, {literals.ticket_count_sql(literals.literal_json_sql("tickets"))} AS ticket_count,
+       {feat.instant_sql("created_at")} AS created_ts
+FROM ticket_orders
+WHERE status = 'COMPLETE' AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED')"""
+
+ORDER_SUMMARY_SQL = f"""
+WITH paid AS ({_PAID_ORDERS_SQL})
+SELECT avg(ticket_count) AS avg_ticket_count, min(created_ts) AS first_order_at, max(created_ts) AS last_order_at
+FROM paid"""
+
+TOP_TICKET_COUNTS_SQL = f"""
+WITH paid AS ({_PAID_ORDERS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY orders DESC, ticket_count) AS INTEGER) AS rank, ticket_count, orders
+FROM (SELECT ticket_count, count(*) AS orders FROM paid GROUP BY ticket_count)
+ORDER BY orders DESC, ticket_count LIMIT 10"""
+
+TOP_EVENT_CITIES_SQL = f"""
+WITH cities AS (
+  SELECT {feat.location_field_sql("location", "city")} AS event_city FROM ticket_events
+  WHERE seller_category IS NOT NULL AND seller_category <> 'internal')
+SELECT CAST(row_number() OVER (ORDER BY events DESC, event_city) AS INTEGER) AS rank, event_city, events
+FROM (SELECT event_city, count(*) AS events FROM cities WHERE event_city IS NOT NULL GROUP BY event_city)
+ORDER BY events DESC, event_city LIMIT 10"""

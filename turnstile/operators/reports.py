@@ -404,3 +404,22 @@ SELECT event_id, seller_category, total_tickets,
        CAST(row_number() OVER (PARTITION BY seller_category ORDER BY total_tickets DESC, event_id) AS INTEGER)
          AS rank_in_category
 FROM profile""")
+
+OVERSOLD_EVENTS_SQL = with_features_sql("""
+SELECT event_id, max_amount, total_tickets, total_tickets - max_amount AS excess FROM (
+  SELECT event_id, min(max_amount) AS max_amount, CAST(coalesce(sum(ticket_count), 0) AS BIGINT) AS total_tickets
+  FROM buyer_features GROUP BY event_id)
+WHERE max_amount > 0 AND total_tickets > max_amount""")
+
+_TIMING_BODY = f"""
+SELECT event_id, min(seller_category) AS seller_category, CAST(coalesce(sum(ticket_count), 0) AS BIGINT) AS total_tickets,
+       {", ".join(f"coalesce(sum(CASE WHEN {day} BETWEEN {lo} AND {hi} THEN ticket_count END) / nullif(sum(ticket_count), 0), 0.0) AS {name}" for name, day, lo, hi in TIMING_WINDOWS)}
+FROM ({REPORT_ROWS_SQL}) GROUP BY event_id"""
+
+EVENT_SALES_TIMING_SQL = with_features_sql(_TIMING_BODY)
+
+CATEGORY_SALES_TIMING_SQL = with_features_sql(f"""
+, timing AS ({_TIMING_BODY})
+SELECT seller_category, count(event_id) AS n_events,
+       {", ".join(f"round_even(avg({name}), 3) AS {name}" for name, _, _, _ in TIMING_WINDOWS)}
+FROM timing GROUP BY seller_category""")

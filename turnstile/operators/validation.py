@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geo, instants, literals, stats
+from . import features as feat
 
 
 def _problems(checks: list[tuple[str, Column]]) -> Column:
@@ -115,3 +116,19 @@ def timestamp_parse_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _instant_form_sql(table: str, column: str) -> str:
+    quoted = f'"{column}"'
+    parsed = feat.instant_sql(quoted)
+    zoned = f"regexp_full_match({quoted}, '{instants.ISO_WITH_ZONE[1:-1]}')"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS \"rows\", "
+            f"count(*) FILTER (WHERE {quoted} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {quoted} IS NOT NULL AND {parsed} IS NULL) AS unreadable, "
+            f"count(*) FILTER (WHERE {parsed} IS NOT NULL AND {zoned}) AS with_offset, "
+            f"count(*) FILTER (WHERE {parsed} IS NOT NULL AND NOT {zoned}) AS without_zone FROM {table}")
+
+
+# SQL statement of the instant audit (DuckDB), over the stored extracts as views.
+TIMESTAMP_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
+    _instant_form_sql(table, column) for table, columns in INSTANT_COLUMNS.items() for column in columns)
