@@ -58,6 +58,9 @@ CASES = {
     "top_event_cities": quality.TOP_EVENT_CITIES_SQL,
     "timestamp_parse_audit": validation.TIMESTAMP_PARSE_AUDIT_SQL,
     "buyer_first_address": explore.BUYER_FIRST_ADDRESS_SQL,
+    "child_event_links": explore.CHILD_EVENT_LINKS_SQL,
+    "event_ticket_types": explore.EVENT_TICKET_TYPES_SQL,
+    "event_seating_categories": explore.EVENT_SEATING_CATEGORIES_SQL,
 }
 
 # Statements that take an event's attributes with min(): exact where repeated event rows are
