@@ -61,6 +61,9 @@ CASES = {
     "child_event_links": explore.CHILD_EVENT_LINKS_SQL,
     "event_ticket_types": explore.EVENT_TICKET_TYPES_SQL,
     "event_seating_categories": explore.EVENT_SEATING_CATEGORIES_SQL,
+    "order_validation": validation.ORDER_VALIDATION_SQL,
+    "event_validation": validation.EVENT_VALIDATION_SQL,
+    "ticket_cell_audit": validation.TICKET_CELL_AUDIT_SQL,
 }
 
 # Statements that take an event's attributes with min(): exact where repeated event rows are

@@ -104,6 +104,11 @@ def instant_sql(text: str) -> str:
     return _instant_sql_text(text)
 
 
+def clean_postal_sql(text: str) -> str:
+    """SQL expression (DuckDB): four ASCII digits after trimming white space and cutting at '.', else NULL."""
+    return _sql_clean_postal(text)
+
+
 def location_field_sql(column: str, field: str) -> str:
     """SQL expression (DuckDB): a text field of a location literal; empty, absent or unreadable is NULL."""
     json_text = literals.literal_json_sql(column)

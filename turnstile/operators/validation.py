@@ -132,3 +132,62 @@ def _instant_form_sql(table: str, column: str) -> str:
 # SQL statement of the instant audit (DuckDB), over the stored extracts as views.
 TIMESTAMP_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
     _instant_form_sql(table, column) for table, columns in INSTANT_COLUMNS.items() for column in columns)
+
+
+def _problems_sql(checks: list[tuple[str, str]]) -> str:
+    flagged = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{name}' END" for name, cond in checks)
+    return f"list_filter([{flagged}], lambda p: p IS NOT NULL)"
+
+
+_TICKETS_LIST_SQL = "CASE WHEN ltrim(_tj)[1] = '{' THEN '[' || _tj || ']' ELSE _tj END"
+_AMOUNT_OK_SQL = ("coalesce(json_type(it) = 'OBJECT' AND json_type(it, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), "
+                  "false)")
+
+# SQL statements of the row checks and the tickets-cell audit (DuckDB), over the stored extracts.
+ORDER_VALIDATION_SQL = f"""
+WITH o AS (SELECT *, {literals.literal_json_sql("tickets")} AS _tj FROM ticket_orders),
+checked AS (
+  SELECT id, {_problems_sql([
+      ("no_event_id", "event_id IS NULL"),
+      ("bad_created_at", f"{feat.instant_sql('created_at')} IS NULL"),
+      ("bad_tickets", f"CASE WHEN tickets IS NULL OR NOT json_valid(_tj) THEN true "
+                      f"WHEN json_type({_TICKETS_LIST_SQL}) <> 'ARRAY' THEN true "
+                      f"ELSE len(list_filter(json_extract({_TICKETS_LIST_SQL}, '$[*]'), "
+                      f"lambda it: NOT {_AMOUNT_OK_SQL})) > 0 END"),
+      ("bad_postal", f"{feat.clean_postal_sql('postal')} IS NULL"),
+      ("bad_price", "real_price IS NULL OR isnan(real_price)"),
+  ])} AS problems
+  FROM o)
+SELECT id, problems FROM checked WHERE len(problems) > 0"""
+
+EVENT_VALIDATION_SQL = f"""
+WITH e AS (SELECT *, {literals.literal_json_sql("location")} AS _lj,
+                  {feat.instant_sql('"start"')} AS _start, {feat.instant_sql("sell_start")} AS _sell FROM ticket_events),
+checked AS (
+  SELECT id, {_problems_sql([
+      ("bad_start", "_start IS NULL"),
+      ("bad_sell_start", "sell_start IS NOT NULL AND _sell IS NULL"),
+      ("sell_after_start", "_sell > _start"),
+      ("bad_location", "location IS NULL OR NOT json_valid(_lj) OR json_type(_lj) <> 'OBJECT'"),
+      ("no_capacity", "max_amount IS NULL OR isnan(max_amount)"),
+      ("no_category", "seller_category IS NULL"),
+  ])} AS problems
+  FROM e)
+SELECT id, problems FROM checked WHERE len(problems) > 0"""
+
+TICKET_CELL_AUDIT_SQL = f"""
+WITH o AS (SELECT tickets, {literals.literal_json_sql("tickets")} AS _tj FROM ticket_orders),
+shaped AS (
+  SELECT CASE WHEN tickets IS NULL THEN 'null'
+              WHEN ltrim(tickets)[1] = '[' AND json_valid(_tj) AND json_type(_tj) = 'ARRAY'
+                THEN CASE WHEN json_array_length(_tj) > 0 THEN 'list' ELSE 'empty_list' END
+              WHEN ltrim(tickets)[1] = '{{' AND json_valid(_tj) AND json_type(_tj) = 'OBJECT' THEN 'single_item'
+              ELSE 'unreadable' END AS kind,
+         CASE WHEN json_valid(_tj) AND json_type({_TICKETS_LIST_SQL}) = 'ARRAY'
+              THEN len(list_filter(json_extract({_TICKETS_LIST_SQL}, '$[*]'), lambda it: NOT ({_AMOUNT_OK_SQL})))
+              ELSE 0 END AS missing
+  FROM o)
+SELECT k.kind, CAST(coalesce(CASE WHEN k.kind = 'items_without_amount' THEN (SELECT sum(missing) FROM shaped
+       WHERE kind IN ('list', 'single_item')) ELSE (SELECT count(*) FROM shaped s WHERE s.kind = k.kind) END, 0) AS BIGINT)
+       AS count
+FROM (VALUES ('list'), ('empty_list'), ('single_item'), ('unreadable'), ('null'), ('items_without_amount')) AS k(kind)"""
