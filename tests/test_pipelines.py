@@ -201,3 +201,26 @@ def test_interrupted_merge_is_ignored_and_redone(spark, odd, out_dir):
     assert table.current().count() == publish.merge_order_pages(spark, pages.limit(0), root).count()
     merged = publish.merge_order_pages(spark, pages, root)
     assert _rows(merged) == _rows(ingest.orders_upsert_from_pages(ingest.ingest_order_pages(pages)))
+
+
+def test_buyer_features_stream_resumes_after_a_stop(spark, odd, out_dir):
+    orders = read_table(spark, odd, "ticket_orders")
+    events, centroids = read_table(spark, odd, "ticket_events"), read_table(spark, odd, "postal_centroids")
+    landing = os.path.join(out_dir, "landing")
+    pieces = orders.withColumn("_piece", F.abs(F.xxhash64("id")) % 3)
+    out, ckpt = os.path.join(out_dir, "features"), os.path.join(out_dir, "ckpt")
+
+    def land(piece):
+        pieces.where(F.col("_piece") == piece).drop("_piece").coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        src = spark.readStream.schema(orders.schema).parquet(landing)
+        feature_stream.start_buyer_features(src, events, centroids, out, ckpt).awaitTermination()
+
+    land(0)
+    land(1)
+    run()
+    land(2)
+    run()
+    expected = feat.buyer_features(orders, events, centroids)
+    assert _rows(spark.read.parquet(out), feat.FEATURE_COLUMNS) == _rows(expected)
