@@ -224,3 +224,29 @@ def test_buyer_features_stream_resumes_after_a_stop(spark, odd, out_dir):
     run()
     expected = feat.buyer_features(orders, events, centroids)
     assert _rows(spark.read.parquet(out), feat.FEATURE_COLUMNS) == _rows(expected)
+
+
+def test_running_totals_resume_with_state_after_a_stop(spark, odd, out_dir):
+    pages = read_table(spark, odd, "order_pages")
+    landing = os.path.join(out_dir, "landing")
+    out, ckpt = os.path.join(out_dir, "totals"), os.path.join(out_dir, "ckpt")
+    # Later fetches land after the restart, so refetched orders change state across runs.
+    early = pages.where(F.col("fetched_at") < pages.agg(F.expr("percentile_approx(fetched_at, 0.5)")).first()[0])
+    late = pages.join(early.select("page_id"), "page_id", "left_anti")
+
+    def run():
+        src = spark.readStream.schema(pages.schema).parquet(landing)
+        sales.start_running_sales_totals(src, out, ckpt).awaitTermination()
+
+    early.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    late.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    got = {r["event_id"]: (r["paid_orders"], r["tickets"]) for r in sales.running_sales_totals(spark, out).collect()}
+    latest = ingest.orders_upsert_from_pages(ingest.ingest_order_pages(pages)).where(F.col("event_id").isNotNull())
+    paid = (F.col("status") == "COMPLETE") & F.col("payment_status").isin("RECEIVED", "LOCAL-RECEIVED", "POS-RECEIVED")
+    expected = {r["event_id"]: (r["p"], r["t"]) for r in latest.groupBy("event_id").agg(
+        F.count(F.when(paid, 1)).alias("p"),
+        F.coalesce(F.sum(F.when(paid, F.col("ticket_count"))), F.lit(0)).alias("t")).collect()}
+    assert {k: v for k, v in got.items() if k in expected} == expected
+    assert all(v == (0, 0) for k, v in got.items() if k not in expected)
