@@ -123,7 +123,11 @@ def start_running_sales_totals(pages: DataFrame, out_dir: str, checkpoint_dir: s
 
 
 def running_sales_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Paid orders, tickets and revenue per event, following each order's latest state."""
+    """Paid orders, tickets and revenue per event, following each order's latest state.
+
+    An event keeps its row, with zeros, if every order it had later moved to
+    another event.
+    """
     changes = read_batches(spark, out_dir, DELTA_SCHEMA)
     return changes.groupBy("event_id").agg(
         F.sum("paid_orders").cast("bigint").alias("paid_orders"),
