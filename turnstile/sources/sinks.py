@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -51,12 +51,11 @@ def json_records(df: DataFrame) -> DataFrame:
 def write_json_records(df: DataFrame, path: str) -> int:
     """Write ``df`` as JSON lines (nulls kept) and return how many records were written.
 
-    The count is gathered while writing, so the data is read only once.
+    The count is taken from the written lines, so it describes exactly what was
+    stored and the report itself is computed only once.
     """
-    obs = Observation("json_records")
-    observed = df.select(*json_ready(df)).observe(obs, F.count(F.lit(1)).alias("records"))
-    writer = observed.write.mode("overwrite")
+    writer = df.select(*json_ready(df)).write.mode("overwrite")
     for key, value in JSON_WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.json(path)
-    return int(obs.get["records"])
+    return df.sparkSession.read.text(path).count()
