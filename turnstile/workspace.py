@@ -39,6 +39,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+_made: set[str] = set()
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint directory and read it back.
 
@@ -47,4 +50,17 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    stored.scratch_path = path
+    _made.add(path)
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete a table written by ``materialize`` in this process, once nothing reads it any more."""
+    path = stored.scratch_path
+    if path in _made:
+        jvm = stored.sparkSession._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(stored.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
+        _made.discard(path)
