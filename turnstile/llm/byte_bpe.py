@@ -71,22 +71,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@contextmanager
-def _database(ranks: dict[bytes, int]) -> Iterator[duckdb.DuckDBPyConnection]:
-    """A database with ``merges`` (two ids, the id of both together) and ``vocabulary``.
+def merge_table(ranks: dict[bytes, int]) -> pa.Table:
+    """Every pair of ids that merges, with the id of both together."""
+    pairs = [(ranks[token[:cut]], ranks[token[cut:]], rank) for token, rank in ranks.items()
+             for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
+    return pa.table(dict(zip(("left_id", "right_id", "id"), np.array(pairs, np.int32).reshape(-1, 3).T, strict=True)))
 
-    Bytes are kept as the characters of the same numbers.
-    """
+
+def vocabulary_table(ranks: dict[bytes, int]) -> pa.Table:
+    """Every id with its bytes, written as the characters of the same numbers."""
+    return pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [token.decode("latin-1") for token in ranks]})
+
+
+@contextmanager
+def _database(**tables: pa.Table) -> Iterator[duckdb.DuckDBPyConnection]:
+    """A single-threaded database with the given tables, which spills beyond its memory limit."""
     with tempfile.TemporaryDirectory() as spill:
         db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY, "temp_directory": spill})
-        pairs = [(ranks[token[:cut]], ranks[token[cut:]], rank) for token, rank in ranks.items()
-                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
-        given = pa.table(dict(zip(("left_id", "right_id", "id"), np.array(pairs, np.int32).reshape(-1, 3).T, strict=True)))
-        db.register("given", given)
-        db.execute("create table merges as from given")
-        given = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in ranks]})
-        db.register("given", given)
-        db.execute("create table vocabulary as from given")
+        for name, table in tables.items():
+            db.register("given", table)
+            db.execute(f"create table {name} as from given")
         try:
             yield db
         finally:
@@ -121,15 +125,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Data
     NULL and empty texts have no ids. Special tokens are never produced: their
     strings are ordinary text.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    merges = docs.sparkSession.sparkContext.broadcast(merge_table(ranks))
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("document"),
         F.coalesce(F.regexp_extract_all(F.col(text), F.lit(SPLIT_PATTERN), F.lit(0)), F.array().cast("array<string>")).alias("pieces"))
     schema = T.StructType([rows.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_ids = np.array([vocabulary.value[bytes([b])] for b in range(256)], np.int32)
-        with _database(vocabulary.value) as db:
+        with _database(merges=merges.value) as db:
             for batch in batches:
                 pieces = batch.column(1)
                 different = pieces.flatten().dictionary_encode()
@@ -156,11 +160,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Dat
 
     An empty or NULL list gives no bytes; ids that are not in the vocabulary give none.
     """
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(vocabulary_table(ranks))
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _database(vocabulary.value) as db:
+        with _database(vocabulary=vocabulary.value) as db:
             for batch in batches:
                 decoded = [b""] * batch.num_rows
                 for first, some in _token_blocks(batch.column(ids)):
