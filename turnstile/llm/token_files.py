@@ -15,13 +15,14 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +35,12 @@ END_ID = 1
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 
+# Splits texts so that few different strings remain: at white space, and between a
+# word and the punctuation that ends it. Both are bounds for the tokenizer too, since
+# neither side holds an apostrophe or a character that could combine with the other.
+WORDS = (r"(?U)[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-&(-/:-@\[-`{-~]*+(?:\s|\z))|[!-&(-/:-@\[-`{-~]++(?=\s|\z)|\S+")
+WORDS_AT_ONCE = 10_000
+
 INDEX = "part int, file string, n_tokens long, documents array<struct<doc_id:long,n_tokens:int>>"
 
 
@@ -118,8 +125,11 @@ def _tokenizer(definition: str):
 def _encode_words(tokenizer, words: pa.ListArray) -> pa.ListArray:
     """The ids of each list of words; every different word is encoded once."""
     different = words.flatten().dictionary_encode()
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(different.dictionary.to_pylist(), add_special_tokens=False)]
-    by_word = pa.array(encoded, pa.list_(pa.int32()))
+    encoded = [
+        pa.array([e.ids for e in tokenizer.encode_batch_fast(
+            different.dictionary.slice(first, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)], pa.list_(pa.int32()))
+        for first in range(0, max(1, len(different.dictionary)), WORDS_AT_ONCE)]
+    by_word = pa.concat_arrays(encoded)
     lengths = pc.list_value_length(by_word).to_numpy(zero_copy_only=False)[different.indices.to_numpy()]
     word_ends = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
     ends = np.append(0, np.cumsum(lengths, dtype=np.int64))[word_ends]
@@ -130,8 +140,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: s
                       sequence_length: int = SEQUENCE_LENGTH) -> None:
     """Encode the texts in ascending order of ``doc_id`` into files in ``folder``.
 
-    The tokenizer must treat white space as a mere separator: texts are split
-    there first. A NULL or empty text is its end id alone. NULL ids come first;
+    The tokenizer must drop white space and split words from punctuation, as
+    texts are split there first. A NULL or empty text is its end id alone. NULL ids come first;
     repeated ids keep all their rows, ordered by text.
     """
     with open(tokenizer_path) as file:
@@ -142,8 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: s
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     ordered = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).withColumn("tie", F.xxhash64("text"))
     ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    words = ordered.select("doc_id", F.filter(
-        F.split(F.coalesce("text", F.lit("")), r"(?U)\s+"), lambda word: word != "").alias("words"))
+    words = ordered.select("doc_id", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORDS), F.lit(0)).alias("words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = open_folder(folder)
@@ -173,11 +182,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: s
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (tokens of all documents before it) and its ``ids``."""
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
-    starts = index.select("file", (F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")).alias("file_start"))
-    files = index.join(starts, "file").select("file", "file_start", "documents")
+    # One count for each file, however many documents it holds.
+    sizes = index.select("part", "n_tokens").orderBy("part").collect()
+    starts = dict(zip((size.part for size in sizes), accumulate((size.n_tokens for size in sizes), initial=0), strict=False))
     # One file to a task: each row names a whole file.
-    files = files.repartition(max(1, index.count()), "file")
-    out = "doc_id long, start long, ids array<long>"
+    files = index.select("part", "file", "documents").repartition(max(1, len(sizes)), "file")
+    out = "doc_id long, start long, ids array<int>"
     schema = arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +198,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for some in _blocks(row["documents"]):
                     lengths = np.array([d["n_tokens"] for d in some], np.int64)
                     ends = np.append(0, np.cumsum(lengths))
-                    ids = stored.tokens(at, at + int(ends[-1])).astype(np.int64)
+                    ids = stored.tokens(at, at + int(ends[-1])).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([d["doc_id"] for d in some], pa.int64()), pa.array(row["file_start"] + at + ends[:-1]),
+                        [pa.array([d["doc_id"] for d in some], pa.int64()), pa.array(starts[row["part"]] + at + ends[:-1]),
                          pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], schema=schema)
                     at += int(ends[-1])
 
