@@ -65,6 +65,10 @@ group by text_no
 """
 
 
+def default_rank_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a .tiktoken file."""
     with open(path, "rb") as lines:
@@ -178,7 +182,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Dat
 
 def token_digests(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they decode to."""
-    ranks = read_ranks(rank_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    ranks = read_ranks(rank_path or default_rank_path())
     round_trip = decode(encode(docs.select("doc_id", "text"), ranks), ranks)
     return round_trip.select(
         F.col("document.doc_id"), F.size("ids").cast("long").alias("n_tokens"),

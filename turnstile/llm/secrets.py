@@ -109,7 +109,9 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
     parts = scanned.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("part"))
     linked = link_parts(parts, scope).groupBy("row").agg(F.collect_list("part").alias("linked"))
     spans = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(f"array<{SPAN}>"))))
-    return scanned.join(linked, "row", "left").select("document", "strong", spans.alias("spans"))
+    # Only rows with weak candidates are joined; all others stay where they are.
+    undecided = scanned.where(F.size("weak") > 0).join(linked, "row", "left").select("document", "strong", spans.alias("spans"))
+    return scanned.where(F.size("weak") == 0).select("document", "strong", F.col("strong").alias("spans")).union(undecided)
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
