@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from turnstile.llm.quality_rules import RULES, document_quality_votes, judge_quality, learn_accuracies, text_statistics
+from turnstile.llm.quality_rules import RULES, document_quality_votes, judge_quality, learn_rates, text_statistics
 
 
 def by_hand(text):
@@ -32,14 +32,15 @@ def test_counts_match_a_direct_count(make_docs):
 
 def test_accuracies_are_recovered(spark):
     rng = random.Random(9)
-    true = {rule: 0.65 + 0.04 * i for i, rule in enumerate(RULES)}
+    right = {rule: 0.75 + 0.03 * i for i, rule in enumerate(RULES)}
     rows = []
     for _ in range(8000):
-        label = 1 if rng.random() < 0.6 else -1
-        rows.append(tuple(0 if rng.random() < 0.2 else label if rng.random() < a else -label for a in true.values()))
-    accuracies, good = learn_accuracies(spark.createDataFrame(rows, ", ".join(f"{rule} int" for rule in RULES)))
-    assert good == pytest.approx(0.6, abs=0.06)
-    assert accuracies == pytest.approx(true, abs=0.06)
+        label = 1 if rng.random() < 0.7 else -1
+        rows.append(tuple(0 if rng.random() < 0.2 else label if rng.random() < a else -label for a in right.values()))
+    rates, good = learn_rates(spark.createDataFrame(rows, ", ".join(f"{rule} int" for rule in RULES)))
+    assert good == pytest.approx(0.7, abs=0.05)
+    for rule, accuracy in right.items():
+        assert rates[rule][1] == pytest.approx((0.8 * accuracy, 0.8 * (1 - accuracy)), abs=0.05)
 
 
 def test_verdicts_agree_with_labels(spark, data_root):
@@ -47,7 +48,7 @@ def test_verdicts_agree_with_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     rows = verdicts.where("not base_failed").join(labels, "doc_id").select("kept", labels["quality"].alias("label")).collect()
     good, bad = ([r.kept for r in rows if r.label == label] for label in (1, 0))
-    assert sum(good) >= 0.97 * len(good) and sum(bad) <= 0.4 * len(bad)
+    assert sum(good) >= 0.97 * len(good) and sum(bad) <= 0.2 * len(bad)
 
 
 def test_empty_table(make_docs):

@@ -1,9 +1,9 @@
 """Quality filtering by rules that vote, with accuracies learned without labels.
 
 No document has to pass every rule. Each rule votes for or against a document or
-abstains; expectation-maximisation estimates how often each rule is right from
-how the rules agree with each other, and a document stays if the accuracy-weighted
-votes make it more likely good than bad. Everything runs in Spark's own functions.
+abstains; expectation-maximisation estimates from how the rules agree how
+accurate each vote is, and a document stays if the votes, weighted by that, make
+it more likely good than bad. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ RULES = {
     "length": ("n_words", (50, math.inf), (15, math.inf)),
     "word_length": ("mean_word", (3.0, 7.0), (2.5, 9.0)),
     "symbols": ("symbol_share", (0.0, 0.005), (0.0, 0.03)),
+    "noisy_words": ("noisy_share", (0.0, 0.02), (0.0, 0.15)),
+    "plain_words": ("plain_share", (0.8, 1.0), (0.6, 1.0)),
     "repeated_lines": ("line_share", (0.0, 0.1), (0.0, 0.3)),
     "repeated_windows": ("repeat_share", (0.0, 0.05), (0.0, 0.2)),
     "distinct_words": ("distinct_share", (0.3, 1.0), (0.1, 1.0)),
@@ -37,12 +39,18 @@ RULES = {
     "exclamations": ("exclamation_share", (0.0, 0.03), (0.0, 0.1)),
 }
 
-# Accuracies stay between these, so that no rule turns round or decides alone.
-LEAST_ACCURACY, MOST_ACCURACY = 0.55, 0.98
-START_ACCURACY, START_GOOD = 0.8, 0.7
+# Where learning starts: how often a rule votes for, abstains and votes against,
+# among good and among bad documents, and how many documents are good. A bad document
+# is expected to break few of the rules, a good one hardly any.
+VOTES = (1, 0, -1)
+START_RATES = {1: (0.94, 0.75), 0: (0.05, 0.05), -1: (0.01, 0.2)}
+START_GOOD = 0.8
 ROUNDS = 20
 KEEP_FROM = 0.5
 
+# A run of symbols, and a word of letters with at most one mark after it.
+NOISE = r"[#*$%&|<>]+"
+PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -90,7 +98,8 @@ def text_statistics(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         _repeated_words(F.col("words"), F.col("windows")).cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"), F.size(F.array_distinct("words")).alias("n_distinct"),
         (F.length("whole") - _without(F.col("whole"), CAPITALS)).alias("n_capitals"),
-        (F.length("whole") - _without(F.col("whole"), "!")).alias("n_exclamations"))
+        (F.length("whole") - _without(F.col("whole"), "!")).alias("n_exclamations"),
+        F.regexp_count("whole", F.lit(NOISE)).alias("n_noisy"), F.regexp_count("whole", F.lit(PLAIN_WORD)).alias("n_plain"))
 
     def share(part: str, of: str) -> Column:
         return F.coalesce(F.try_divide(F.col(part), F.col(of)), F.lit(0.0))
@@ -100,6 +109,7 @@ def text_statistics(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         "*", share("word_chars", "n_words").alias("mean_word"), share("n_symbols", "word_chars").alias("symbol_share"),
         share("n_dup_lines", "n_lines").alias("line_share"), share("n_repeat_words", "n_words").alias("repeat_share"),
         F.least(F.lit(1.0), F.coalesce(F.try_divide("n_distinct", F.least(F.col("n_words"), F.lit(1000))), F.lit(0.0))).alias("distinct_share"),
+        share("n_noisy", "n_words").alias("noisy_share"), share("n_plain", "n_words").alias("plain_share"),
         share("n_capitals", "word_chars").alias("capital_share"), share("n_exclamations", "word_chars").alias("exclamation_share"))
 
 
@@ -110,37 +120,45 @@ def _vote(rule: str) -> Column:
     return F.when(value.between(low, high), 1).when(value.between(least, most), 0).otherwise(-1).alias(rule)
 
 
-def good_probability(accuracies: dict[str, float], good: float) -> Column:
-    """The posterior probability that a document with these votes is good."""
+def good_probability(rates: dict[str, dict[int, tuple[float, float]]], good: float) -> Column:
+    """The posterior probability that a document with these votes is good.
+
+    A vote weighs as much as it is commoner among good documents than among bad ones.
+    """
     odds = F.lit(math.log(good / (1 - good)))
-    for rule, accuracy in accuracies.items():
-        odds += F.col(rule) * math.log(accuracy / (1 - accuracy))
+    for rule, by_vote in rates.items():
+        weights = {vote: math.log(among_good / among_bad) for vote, (among_good, among_bad) in by_vote.items()}
+        odds += F.when(F.col(rule) == 1, weights[1]).when(F.col(rule) == -1, weights[-1]).otherwise(weights[0])
     return 1 / (1 + F.exp(-odds))
 
 
-def learn_accuracies(votes: DataFrame) -> tuple[dict[str, float], float]:
-    """Each rule's accuracy and the share of good documents, by expectation-maximisation.
+def learn_rates(votes: DataFrame) -> tuple[dict[str, dict[int, tuple[float, float]]], float]:
+    """How often each rule casts each vote among good and among bad documents, and the share of good ones.
 
-    ``votes`` has a column per rule. Documents that are voted on alike count as
-    one row with a weight, so that a round reads 3 rows to the power of the
-    rules at most, whatever the number of documents.
+    Estimated by expectation-maximisation. ``votes`` has a column per rule.
+    Documents that are voted on alike count as one row with a weight, so that a
+    round reads 3 rows to the power of the rules at most, whatever the number of
+    documents. Without documents the starting rates stay.
     """
     patterns = materialize(votes.groupBy(*RULES).count(), "vote-patterns")
-    accuracies, good = dict.fromkeys(RULES, START_ACCURACY), START_GOOD
+    rates, good = {rule: dict(START_RATES) for rule in RULES}, START_GOOD
     for _ in range(ROUNDS):
-        weighted = patterns.select("*", good_probability(accuracies, good).alias("p"))
-        right = {rule: F.when(F.col(rule) == 1, F.col("p")).when(F.col(rule) == -1, 1 - F.col("p")) for rule in RULES}
+        weighted = patterns.select(*RULES, "count", (good_probability(rates, good) * F.col("count")).alias("good"))
+        cast = {(rule, vote): F.col(rule) == vote for rule in RULES for vote in VOTES}
         row = weighted.agg(
-            F.try_divide(F.sum(F.col("p") * F.col("count")), F.sum("count")).alias("good"),
-            *[F.try_divide(F.sum(right[rule] * F.col("count")), F.sum(F.when(F.col(rule) != 0, F.col("count")))).alias(rule)
-              for rule in RULES]).first()
-        before = accuracies
-        accuracies = {rule: accuracies[rule] if row[rule] is None else min(MOST_ACCURACY, max(LEAST_ACCURACY, row[rule]))
-                      for rule in RULES}
-        good = good if row.good is None else min(0.99, max(0.01, row.good))
-        if max(abs(accuracies[rule] - before[rule]) for rule in RULES) < 1e-3:
+            F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0.0)),
+            *[F.coalesce(F.sum(F.when(is_cast, F.col(n))), F.lit(0)) for is_cast in cast.values() for n in ("good", "count")]).first()
+        n, n_good = row[0], row[1]
+        if not n:
+            break
+        before, good = good, min(0.99, max(0.01, n_good / n))
+        for i, (rule, vote) in enumerate(cast):
+            among_good, among_all = row[2 + 2 * i], row[3 + 2 * i]
+            # One more vote of each kind keeps rates above zero.
+            rates[rule][vote] = ((among_good + 1) / (n_good + 3), (max(0.0, among_all - among_good) + 1) / (n - n_good + 3))
+        if abs(good - before) < 1e-4:
             break
-    return accuracies, good
+    return rates, good
 
 
 def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -152,7 +170,7 @@ def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
     """
     statistics = materialize(text_statistics(docs, text, doc_id), "text-statistics")
     voted = statistics.select("*", *[_vote(rule) for rule in RULES])
-    quality = good_probability(*learn_accuracies(voted.select(*RULES)))
+    quality = good_probability(*learn_rates(voted.select(*RULES)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > int(100 * MOST_REPEATED) * F.col("n_words"))
     return voted.select("*", quality.alias("quality"), failed.alias("base_failed")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= KEEP_FROM))
