@@ -51,11 +51,11 @@ KEEP_FROM = 0.5
 # A run of symbols, and a word of letters with at most one mark after it.
 NOISE = r"[#*$%&|<>]+"
 PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
+def _count(text: Column, characters: str) -> Column:
+    """How many of the characters (a regular expression's class) the text has."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:
@@ -92,13 +92,13 @@ def text_statistics(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     hashed = split.select("*", windows.alias("windows"))
     counts = hashed.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        _without(F.col("whole"), " \t\n\x0b\f\r").cast("long").alias("word_chars"),
-        (F.length("whole") - _without(F.col("whole"), SYMBOLS)).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        _count(F.col("whole"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words"), F.col("windows")).cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"), F.size(F.array_distinct("words")).alias("n_distinct"),
-        (F.length("whole") - _without(F.col("whole"), CAPITALS)).alias("n_capitals"),
-        (F.length("whole") - _without(F.col("whole"), "!")).alias("n_exclamations"),
+        _count(F.col("whole"), "A-Z").alias("n_capitals"),
+        _count(F.col("whole"), "!").alias("n_exclamations"),
         F.regexp_count("whole", F.lit(NOISE)).alias("n_noisy"), F.regexp_count("whole", F.lit(PLAIN_WORD)).alias("n_plain"))
 
     def share(part: str, of: str) -> Column:
