@@ -12,9 +12,11 @@ were run again, are no part of the data.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from turnstile.llm.documents import read_documents
+from turnstile.llm.documents import read_documents, utf8
 from turnstile.workspace import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -35,11 +37,14 @@ END_ID = 1
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 
-# Splits texts so that few different strings remain: at white space, and between a
-# word and the punctuation that ends it. Both are bounds for the tokenizer too, since
-# neither side holds an apostrophe or a character that could combine with the other.
-WORDS = (r"(?U)[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-&(-/:-@\[-`{-~]*+(?:\s|\z))|[!-&(-/:-@\[-`{-~]++(?=\s|\z)|\S+")
+# Punctuation that ends a word. Texts are split before it and at ASCII white space, which
+# leaves far fewer different words; both are bounds for the tokenizer too, since neither
+# side holds an apostrophe or a character that could combine with the other.
+WORD_END = re.compile(rb"(?s)[!-&(-/:-@\[-`{-~](?<=[A-Za-z].)[!-&(-/:-@\[-`{-~]*+(?![^ \t-\r])")
+# Words encoded in one call, words whose ids a Python worker remembers, and bytes of text taken at once.
 WORDS_AT_ONCE = 10_000
+WORDS_KEPT = 600_000
+TEXT_AT_ONCE = 4_000_000
 
 INDEX = "part int, file string, n_tokens long, documents array<struct<doc_id:long,n_tokens:int>>"
 
@@ -67,7 +72,7 @@ class SequenceWriter:
         self.n_waiting = self.n_tokens = 0
 
     def append(self, ids: np.ndarray) -> None:
-        self.waiting.append(ids.astype(self.dtype))
+        self.waiting.append(ids.astype(self.dtype, copy=False))
         self.n_waiting += len(ids)
         self.n_tokens += len(ids)
         if self.n_waiting >= self.length * SEQUENCES_PER_BATCH:
@@ -122,18 +127,44 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
-def _encode_words(tokenizer, words: pa.ListArray) -> pa.ListArray:
-    """The ids of each list of words; every different word is encoded once."""
-    different = words.flatten().dictionary_encode()
-    encoded = [
-        pa.array([e.ids for e in tokenizer.encode_batch_fast(
-            different.dictionary.slice(first, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)], pa.list_(pa.int32()))
-        for first in range(0, max(1, len(different.dictionary)), WORDS_AT_ONCE)]
-    by_word = pa.concat_arrays(encoded)
-    lengths = pc.list_value_length(by_word).to_numpy(zero_copy_only=False)[different.indices.to_numpy()]
-    word_ends = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
-    ends = np.append(0, np.cumsum(lengths, dtype=np.int64))[word_ends]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), by_word.take(different.indices).flatten())
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words it has met."""
+
+    def __init__(self, definition: str, dtype: str):
+        self.tokenizer, self.dtype = _tokenizer(definition), np.dtype(dtype)
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
+        """The ids of each text, closed by the end id."""
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        split = [WORD_END.sub(rb" \g<0>", text).split() for text in texts]
+        new = [word for word in set().union(*split) if word not in self.known]
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            some = new[first:first + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
+            self.known.update((word, np.array(e.ids, self.dtype).tobytes()) for word, e in zip(some, encoded, strict=True))
+        end = np.array([end_id], self.dtype).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, self.dtype) for words in split]
+
+
+@cache
+def word_encoder(definition: str, dtype: str) -> WordEncoder:
+    """One for each tokenizer, kept as long as the Python worker, which runs one task after another."""
+    return WordEncoder(definition, dtype)
+
+
+def _text_blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Consecutive texts of about TEXT_AT_ONCE bytes together."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= TEXT_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: str = "text", end_id: int = END_ID,
@@ -152,7 +183,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: s
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     ordered = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).withColumn("tie", F.xxhash64("text"))
     ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    words = ordered.select("doc_id", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORDS), F.lit(0)).alias("words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = open_folder(folder)
@@ -161,22 +191,23 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: s
         writer = None
         for batch in batches:
             if writer is None:
-                tokenizer = _tokenizer(shared.value)
+                encoder = word_encoder(shared.value, dtype.name)
                 file_system.create_dir(path)
                 sink = file_system.open_output_stream(f"{path}/{name}")
                 writer = SequenceWriter(sink, sequence_length, dtype)
-            encoded = _encode_words(tokenizer, batch.column(1))
-            offsets, ids = encoded.offsets.to_numpy(), encoded.values.to_numpy()
-            lengths = np.diff(offsets) + 1
-            writer.append(np.insert(ids, offsets[1:], end_id))
-            documents += [{"doc_id": d, "n_tokens": n} for d, n in zip(batch.column(0).to_pylist(), lengths.tolist(), strict=True)]
+            lengths = []
+            for texts in _text_blocks(utf8(batch.column(1))):
+                for ids in encoder.encode(texts, end_id):
+                    writer.append(ids)
+                    lengths.append(len(ids))
+            documents += [{"doc_id": d, "n_tokens": n} for d, n in zip(batch.column(0).to_pylist(), lengths, strict=True)]
         if writer is not None:
             writer.close()
             sink.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "n_tokens": writer.n_tokens, "documents": documents}],
                                              schema=index_schema)
 
-    words.mapInArrow(run, INDEX).write.parquet(f"{folder}/index")
+    ordered.select("doc_id", "text").mapInArrow(run, INDEX).write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
