@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 _DATE_TIME = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
-ISO_WITH_ZONE = rf"^{_DATE_TIME}{_ZONE}$"
-ISO_WITHOUT_ZONE = rf"^{_DATE_TIME}$"
+WITH_ZONE = _DATE_TIME + _ZONE
+WITHOUT_ZONE = _DATE_TIME
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -22,21 +22,31 @@ MICROS_PER_HOUR = 3_600_000_000
 
 def parse_instant(text: Column) -> Column:
     """ISO-8601 text to a TIMESTAMP; zoneless text is UTC; unreadable or NULL gives NULL."""
-    zoned = text.rlike(ISO_WITH_ZONE)
-    zoneless = text.rlike(ISO_WITHOUT_ZONE)
+    # Spark reads a time with a zone only if it has seconds.
+    whole = F.regexp_replace(text, r"^(.{13}:\d{2})(?!:)", "$1:00")
     return (
-        F.when(zoned, F.try_to_timestamp(text))
-        .when(zoneless, F.try_to_timestamp(F.concat(text, F.lit("Z"))))
+        F.when(_matches(text, WITH_ZONE), F.try_to_timestamp(whole))
+        .when(_matches(text, WITHOUT_ZONE), F.try_to_timestamp(F.concat(whole, F.lit("Z"))))
     )
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^{pattern}\z")
+
+
+def instant_sql(text: str) -> str:
+    """SQL expression (DuckDB): an ISO-8601 text instant as TIMESTAMPTZ; zoneless is UTC; else NULL."""
+    return (f"CASE WHEN regexp_full_match({text}, '{WITH_ZONE}') THEN try_cast({text} AS TIMESTAMPTZ) "
+            f"WHEN regexp_full_match({text}, '{WITHOUT_ZONE}') THEN try_cast({text} || 'Z' AS TIMESTAMPTZ) END")
+
+
 def instant_form(text: Column) -> Column:
     """Classify a text instant: 'null', 'unreadable', 'with_offset' or 'without_zone'."""
     ts = parse_instant(text)
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(ts.isNull(), F.lit("unreadable"))
-        .when(text.rlike(ISO_WITH_ZONE), F.lit("with_offset"))
+        .when(_matches(text, WITH_ZONE), F.lit("with_offset"))
         .otherwise(F.lit("without_zone"))
     )
 

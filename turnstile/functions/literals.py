@@ -18,8 +18,8 @@ _QUOTED = r"'(?:[^'\\]++|\\.)*+'" + "|" + r'"(?:[^"\\]++|\\.)*+"'
 # One token: a quoted string, a bare word, a run of other characters, or a lone quote
 # (an unterminated string), which is kept so the cell stays unreadable.
 _TOKEN = rf"""(?s){_QUOTED}|\w+|[^"'\w]+|."""
-# A quoted string (group 1) or a bare None/True/False word (group 2).
-_STRING_OR_CONSTANT = rf"(?s)({_QUOTED})|\b(None|True|False)\b"
+# A quoted string (group 1) or a bare constant (group 2), JSON's own included.
+_STRING_OR_CONSTANT = rf"(?s)({_QUOTED})|\b(None|True|False|null|true|false)\b"
 # A \xNN escape preceded by an even number of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 # A trailing comma before a closing bracket, which Python allows.
@@ -27,6 +27,9 @@ _TRAILING_COMMA = r",(\s*[\]}])"
 # Marks where a bare constant starts; a private-use character that repr never writes unescaped.
 _MARK = "\ue000"
 _CONSTANTS = {"None": "null", "True": "true", "False": "false"}
+# Bare words that JSON would accept but Python does not; they make the cell unreadable.
+_FOREIGN_WORDS = ("null", "true", "false")
+_UNREADABLE = "!"
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -45,6 +48,8 @@ def literal_to_json(cell: Column) -> Column:
     """
     marked = F.regexp_replace(cell, _STRING_OR_CONSTANT, f"$1{_MARK}$2")
     text = marked
+    for word in _FOREIGN_WORDS:
+        text = F.replace(text, F.lit(_MARK + word), F.lit(_UNREADABLE))
     for word, json_word in _CONSTANTS.items():
         text = F.replace(text, F.lit(_MARK + word), F.lit(json_word))
     text = F.replace(text, F.lit(_MARK), F.lit(""))
@@ -56,10 +61,9 @@ def literal_to_json_exact(cell: Column) -> Column:
 
     def rewrite(tok: Column) -> Column:
         first = F.substring(tok, 1, 1)
-        expr = None
+        expr = F.when(tok.isin(*_FOREIGN_WORDS), F.lit(_UNREADABLE))
         for word, json_word in _CONSTANTS.items():
-            cond = tok == word
-            expr = F.when(cond, F.lit(json_word)) if expr is None else expr.when(cond, F.lit(json_word))
+            expr = expr.when(tok == word, F.lit(json_word))
         return (expr.when(first.isin("'", '"'), F.regexp_replace(tok, _HEX_ESCAPE, r"$1\\u00$2"))
                 .otherwise(F.regexp_replace(tok, _TRAILING_COMMA, "$1")))
 
@@ -67,6 +71,18 @@ def literal_to_json_exact(cell: Column) -> Column:
     return F.array_join(F.transform(tokens, rewrite), "")
 
 
+def _read_json(text: Column, schema: str) -> Column:
+    """``text`` as ``schema``, or NULL unless all of it is one JSON value.
+
+    The reader stops after a complete value, so the text is read as one field of
+    an object, and counts only if the field after it is reached.
+    """
+    if schema.startswith("array<struct"):
+        text = F.when(F.ltrim(text).startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    whole = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"complete":1}')), f"value {schema}, complete int", JSON_OPTIONS)
+    return F.get(F.filter(F.array(whole), lambda read: read["complete"] == 1), F.lit(0))["value"]
+
+
 def parse_literal(cell: Column, schema: str) -> Column:
     """Parse a Python-literal cell into ``schema``; unreadable text gives NULL.
 
@@ -75,8 +91,8 @@ def parse_literal(cell: Column, schema: str) -> Column:
     a comma before a closing bracket go through the second. An array-of-struct
     schema also accepts a lone dict as a list of one.
     """
-    quick = F.from_json(literal_to_json(cell), schema, JSON_OPTIONS)
-    exact = F.when(cell.rlike(_TRAILING_COMMA), F.from_json(literal_to_json_exact(cell), schema, JSON_OPTIONS))
+    quick = _read_json(literal_to_json(cell), schema)
+    exact = F.when(cell.rlike(_TRAILING_COMMA), _read_json(literal_to_json_exact(cell), schema))
     return F.coalesce(quick, exact)
 
 
@@ -110,7 +126,7 @@ def ticket_count(cell: Column) -> Column:
     """Sum of item amounts; a missing, None or non-numeric amount or an unreadable cell counts 0."""
     items = ticket_items(cell)
     total = F.aggregate(items, F.lit(0.0).cast("double"),
-                        lambda acc, it: acc + F.coalesce(it["amount"], F.lit(0.0)))
+                        lambda acc, it: acc + F.when(F.abs(it["amount"]) < float("inf"), it["amount"]).otherwise(0.0))
     return F.coalesce(total.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 

@@ -50,13 +50,13 @@ def share(part: Column, whole: Column) -> Column:
 def sell_through(tickets: Column, capacity: Column) -> Column:
     """Tickets over capacity, capped at 1.
 
-    Capacity 0 gives 1.0 when tickets were sold and NULL when none were; a NULL
+    Capacity 0 gives 1.0, or NULL when the tickets add up to none; a NULL
     capacity gives NULL. There is no lower cap.
     """
     t = tickets.cast("double")
     return (
         F.when(capacity.isNull(), F.lit(None).cast("double"))
         .when(capacity == 0,
-              F.when(t > 0, F.lit(1.0)).when(t < 0, F.lit(float("-inf"))))
+              F.when(t != 0, F.lit(1.0)))
         .otherwise(F.least(F.try_divide(t, capacity), F.lit(1.0)))
     )

@@ -18,15 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import materialize
+from ..workspace import materialize, release
 
 
 def audience_components(features: DataFrame) -> DataFrame:
     """Per event: the smallest event id reachable through shared buyers, and the component's size."""
-    edges = materialize(features.where(F.col("email").isNotNull() & F.col("event_id").isNotNull())
-                        .select("email", "event_id").distinct(), "audience-edges")
-    labels = materialize(features.where(F.col("event_id").isNotNull()).select("event_id").distinct()
-                         .withColumn("label", F.col("event_id")), "audience-labels")
+    visits = materialize(features.where(F.col("event_id").isNotNull()).select("email", "event_id").distinct(), "audience-visits")
+    edges = visits.where(F.col("email").isNotNull())
+    stored = materialize(visits.select("event_id", F.col("event_id").alias("label")).distinct(), "audience-labels")
+    labels = stored
     while True:
         email_label = (edges.join(labels, "event_id")
                        .groupBy("email").agg(F.min("label").alias("label")))
@@ -42,8 +42,10 @@ def audience_components(features: DataFrame) -> DataFrame:
                     F.least(F.col("step"), F.coalesce(F.col("_hop_label"), F.col("step"))).alias("new")),
             "audience-labels")
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
-        labels = updated.select("event_id", F.col("new").alias("label"))
+        release(stored)
+        stored, labels = updated, updated.select("event_id", F.col("new").alias("label"))
         if changed == 0:
+            release(visits)
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")

@@ -4,8 +4,9 @@ Plan shape: the paid filter and the external filter reach the two Parquet
 scans; the event side is decoded, cleaned and geocoded once per event before
 the join, so per-order work is limited to the order's own cells. The
 orders-events join is a plain equi-join: Spark broadcasts the event side when
-its measured size allows and otherwise sort-merge joins it, with adaptive
-execution splitting the partition of a very popular event. Centroids are
+its measured size allows and otherwise sort-merge joins it. The join key
+includes a salt, so a very popular event's orders are spread over several tasks,
+and reports grouped by event shuffle only what each of those has summed up. Centroids are
 broadcast because the lookup table is bounded (at most 10,000 four-digit codes).
 """
 
@@ -27,6 +28,9 @@ FEATURE_COLUMNS = [
 ]
 # Position of a feature row: (order row position, event row position) in the extracts' file order.
 FEATURE_ORDER = "_feature_order"
+# Parts into which every event's orders are dealt for the join; the events, a few
+# hundredths as many, are repeated as often.
+SALTS = 8
 
 
 def decode_orders(orders: DataFrame) -> DataFrame:
@@ -74,9 +78,11 @@ def _timing() -> dict:
 def feature_rows(orders: DataFrame, events: DataFrame, centroids: DataFrame) -> DataFrame:
     """Feature rows plus their position in the extracts, which defines "first" in the reports."""
     lookup = geo.centroid_lookup(centroids)
-    order_side = decode_orders(filters.paid_orders(orders))
-    event_side = decode_events(filters.external_events(events), lookup)
-    joined = order_side.join(event_side, "event_id", "inner")
+    order_side = decode_orders(filters.paid_orders(orders)).withColumn(
+        "_salt", F.pmod(F.xxhash64("id", "email"), F.lit(SALTS)).cast("int"))
+    event_side = decode_events(filters.external_events(events), lookup).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    joined = order_side.join(event_side, ["event_id", "_salt"], "inner")
     located = geo.geocode(joined, lookup, "buyer_postal_clean", "buyer_lat", "buyer_lon")
     km = geo.distance_km(F.col("buyer_lat"), F.col("buyer_lon"), F.col("event_lat"), F.col("event_lon"))
     timing = _timing()
@@ -99,11 +105,6 @@ def report_rows(features: DataFrame) -> DataFrame:
     return filters.drop_noise(features)
 
 
-def instant_sql(text: str) -> str:
-    """SQL expression (DuckDB): an ISO-8601 text instant as TIMESTAMPTZ; zoneless is UTC; else NULL."""
-    return _instant_sql_text(text)
-
-
 def clean_postal_sql(text: str) -> str:
     """SQL expression (DuckDB): four ASCII digits after trimming white space and cutting at '.', else NULL."""
     return _sql_clean_postal(text)
@@ -116,12 +117,6 @@ def location_field_sql(column: str, field: str) -> str:
             f"THEN {_sql_location_field(json_text, field)} END")
 
 
-def _instant_sql_text(text: str) -> str:
-    with_zone, without_zone = instants.ISO_WITH_ZONE[1:-1], instants.ISO_WITHOUT_ZONE[1:-1]
-    return (f"CASE WHEN regexp_full_match({text}, '{with_zone}') THEN try_cast({text} AS TIMESTAMPTZ) "
-            f"WHEN regexp_full_match({text}, '{without_zone}') THEN try_cast({text} || 'Z' AS TIMESTAMPTZ) END")
-
-
 def _sql_clean_postal(text: str) -> str:
     trimmed = (f"regexp_replace({text}, '^[{_SQL_SPACE}]+|[{_SQL_SPACE}]+$', '', 'g')")
     head = f"split_part({trimmed}, '.', 1)"
@@ -161,13 +156,13 @@ orders AS (
               lambda it: CASE WHEN json_type(it) = 'OBJECT' AND json_type(it, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                               THEN CAST(json_extract(it, '$.amount') AS DOUBLE) ELSE 0 END)) END, 0)) AS BIGINT)
            AS ticket_count,
-         {_instant_sql_text("created_at")} AS created_at,
+         {instants.instant_sql("created_at")} AS created_at,
          {_sql_clean_postal("postal")} AS buyer_postal_clean
   FROM paid),
 events_raw AS (
   SELECT id AS event_id, seller_category, seller_name, {_LOCATION_JSON} AS _lj,
          CASE WHEN isnan(max_amount) THEN NULL ELSE max_amount END AS max_amount,
-         {_instant_sql_text('"start"')} AS "start", {_instant_sql_text("sell_start")} AS sell_start
+         {instants.instant_sql('"start"')} AS "start", {instants.instant_sql("sell_start")} AS sell_start
   FROM ticket_events WHERE seller_category IS NOT NULL AND seller_category <> 'internal'),
 events AS (
   SELECT event_id, seller_category, seller_name, max_amount, "start", sell_start,

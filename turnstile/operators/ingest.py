@@ -314,12 +314,6 @@ WHERE x.status IS DISTINCT FROM y.status OR x.ps IS DISTINCT FROM y.ps
 """
 
 
-def _instant_sql(text: str) -> str:
-    with_zone, without_zone = instants.ISO_WITH_ZONE[1:-1], instants.ISO_WITHOUT_ZONE[1:-1]
-    return (f"CASE WHEN regexp_full_match({text}, '{with_zone}') THEN try_cast({text} AS TIMESTAMPTZ) "
-            f"WHEN regexp_full_match({text}, '{without_zone}') THEN try_cast({text} || 'Z' AS TIMESTAMPTZ) END")
-
-
 INGEST_ORDER_PAGES_SQL = f"""
 WITH recs AS (
   SELECT page_id, fetched_at, unnest(docs) AS d FROM order_pages WHERE http_status = 200 AND docs IS NOT NULL)
@@ -331,7 +325,7 @@ SELECT page_id, fetched_at, d._id AS id, d.sellerId AS seller_id, d.eventId AS e
                                                      'name': t.name, 'price': t.price}}) END AS tickets,
        CAST(trunc(coalesce(list_sum(list_filter(list_transform(d.tickets, lambda t: t.amount),
                                                 lambda a: a IS NOT NULL)), 0)) AS BIGINT) AS ticket_count,
-       {_instant_sql("d.createdAt")} AS created_at
+       {instants.instant_sql("d.createdAt")} AS created_at
 FROM recs
 """
 
@@ -354,8 +348,8 @@ reg AS (
         FROM seller_registry WHERE seller_id IS NOT NULL)
   WHERE rn = 1)
 SELECT page_id, fetched_at, r._id AS id, r.sellerId AS seller_id, r.name AS name, r.eventType AS event_type,
-       {_instant_sql('r."start"')} AS "start", {_instant_sql('r."end"')} AS "end", r.timezone AS timezone,
-       {_instant_sql("r.sellStart")} AS sell_start, {_instant_sql("r.sellEnd")} AS sell_end,
+       {instants.instant_sql('r."start"')} AS "start", {instants.instant_sql('r."end"')} AS "end", r.timezone AS timezone,
+       {instants.instant_sql("r.sellStart")} AS sell_start, {instants.instant_sql("r.sellEnd")} AS sell_end,
        {{'name': r.locationName, 'street': r.locationStreet, 'city': r.locationCity, 'postal': r.locationPostal,
          'country': r.locationCountry}} AS location,
        r.image AS image, r.url AS url, CAST(r.maxAmount AS DOUBLE) AS max_amount,
@@ -370,7 +364,7 @@ SELECT page_id, fetched_at, r._id AS id, r.sellerId AS seller_id, r.name AS name
             THEN []::STRUCT(id VARCHAR, name VARCHAR, ref VARCHAR, amount BIGINT, active BOOLEAN)[]
             ELSE list_transform(r.categories, lambda c: {{'id': c._id, 'name': c.name, 'ref': c.ref,
                                                         'amount': c.amount, 'active': c.active}}) END AS categories,
-       {_instant_sql("r.createdAt")} AS created_at, {_instant_sql("r.updatedAt")} AS updated_at,
+       {instants.instant_sql("r.createdAt")} AS created_at, {instants.instant_sql("r.updatedAt")} AS updated_at,
        reg.seller_name AS seller_name, reg.seller_category AS seller_category
 FROM recs LEFT JOIN reg ON r.sellerId = reg.seller_id
 """

@@ -206,3 +206,26 @@ SELECT seller_category, count(*) AS orders_with_distance, avg(distance_km) AS av
        quantile_cont(distance_km, 0.5) AS median_distance_km, quantile_cont(distance_km, 0.8) AS p80_distance_km,
        max(distance_km) AS max_distance_km, avg(CASE WHEN distance_km < 30 THEN 1.0 ELSE 0.0 END) AS pct_under_30km
 FROM ({feat.REPORT_ROWS_SQL}) WHERE distance_km IS NOT NULL GROUP BY seller_category""")
+
+
+def repeat_buyer_share(features: DataFrame, events: DataFrame) -> DataFrame:
+    """Per event: its buyers (exact emails), and those who also bought for an earlier event of its seller.
+
+    A buyer's events are compared with the two that start first, so no pairs of
+    events are made. Events without a start or a seller are neither earlier nor later.
+    """
+    sellers = events.select(F.col("id").alias("event_id"), "seller_id").distinct()
+    visits = features.where(F.col("email").isNotNull()).join(sellers, "event_id").groupBy("email", "seller_id", "event_id").agg(
+        F.min("start").alias("start"), F.max("start").alias("last_start"))
+    started = visits.where(F.col("start").isNotNull() & F.col("seller_id").isNotNull())
+    buyer = ["email", "seller_id"]
+    first = started.groupBy(*buyer).agg(F.min(F.struct("start", "event_id")).alias("first"))
+    second = started.join(first, buyer).where(F.col("event_id") != F.col("first.event_id")).groupBy(*buyer).agg(
+        F.min("start").alias("second_start"))
+    other_start = F.when(F.col("event_id") == F.col("first.event_id"), F.col("second_start")).otherwise(F.col("first.start"))
+    judged = visits.join(first, buyer, "left").join(second, buyer, "left").select(
+        "event_id", "email", F.coalesce(other_start < F.col("last_start"), F.lit(False)).alias("repeat"))
+    buyers = judged.groupBy("event_id", "email").agg(F.max("repeat").alias("repeat"))
+    return buyers.groupBy("event_id").agg(
+        F.count("*").alias("buyers"), F.count_if("repeat").alias("repeat_buyers"),
+        F.avg(F.col("repeat").cast("double")).alias("repeat_share"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from .. import schemas
-from ..functions import geo, literals, stats
+from ..functions import geo, instants, literals, stats
 from . import features as feat
 from . import filters
 from .ranking import exact_quantiles
@@ -58,11 +58,11 @@ def describe_numeric(df: DataFrame, column: str, places: int | None = None) -> D
     """
     c = stats.no_nan(F.col(column))
     values = df.select(F.lit(1).alias("_all"), c.alias("_x"))
-    agg = values.groupBy("_all").agg(
+    agg = values.agg(
         F.count("_x").alias("n"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("std"),
         F.min("_x").cast("double").alias("min"), F.max("_x").cast("double").alias("max"))
     quartiles = exact_quantiles(values, "_x", [0.25, 0.5, 0.75], group="_all")
-    joined = agg.join(quartiles, "_all", "left")
+    joined = agg.withColumn("_all", F.lit(1)).join(quartiles, "_all", "left")
     out = {
         "mean": F.col("mean"), "std": F.col("std"), "min": F.col("min"),
         "p25": F.col("quantiles")[0], "p50": F.col("quantiles")[1], "p75": F.col("quantiles")[2], "max": F.col("max"),
@@ -247,7 +247,7 @@ FROM buyer_features""")
 # Paid orders of the extract with their ticket count, as a SQL CTE body.
 _PAID_ORDERS_SQL = f"""
 SELECT *, {literals.ticket_count_sql(literals.literal_json_sql("tickets"))} AS ticket_count,
-       {feat.instant_sql("created_at")} AS created_ts
+       {instants.instant_sql("created_at")} AS created_ts
 FROM ticket_orders
 WHERE status = 'COMPLETE' AND payment_status IN ('RECEIVED', 'LOCAL-RECEIVED', 'POS-RECEIVED')"""
 

@@ -6,7 +6,9 @@ Instead the rows are range-partitioned and sorted on (group, ordering) across
 many tasks, numbered inside each partition, and shifted by the number of rows
 of the same group in all earlier partitions. The offsets table has one row per
 (partition, group) present; with few groups it is tiny and adaptive execution
-broadcasts it, with many it is joined like any other table.
+broadcasts it, with many it is joined like any other table. Range bounds come
+from samples and can differ between two runs of the same plan, so the placed rows
+are stored once and both sides of that join read them from there.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import materialize
+
 
 def row_number_within(df: DataFrame, group: str, order: list[Column], name: str,
                       partitions: int | None = None) -> DataFrame:
@@ -27,7 +31,8 @@ def row_number_within(df: DataFrame, group: str, order: list[Column], name: str,
     keys = [F.col(group).asc_nulls_first(), *order]
     placed = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id()))
-    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*keys)))
+    local = materialize(placed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*keys))), "numbered-rows")
     counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(F.col("_part").alias("_opart"), F.col(group).alias("_ogroup"),
@@ -60,7 +65,7 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float], group
     placed = (counts.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id()))
     running = Window.partitionBy("_part", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    local = placed.withColumn("_local_end", F.sum("_c").over(running))
+    local = materialize(placed.withColumn("_local_end", F.sum("_c").over(running)), "value-ranks")
     part_totals = local.groupBy("_part", "_g").agg(F.sum("_c").alias("_pt"))
     earlier = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(F.col("_part").alias("_opart"), F.col("_g").alias("_og"),

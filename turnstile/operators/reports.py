@@ -2,9 +2,9 @@
 
 Every per-event report is a single ``groupBy('event_id').agg(...)``: each
 metric is a conditional aggregate, so one shuffle on the event id serves all
-of them and partial aggregation runs before it. That keeps a festival-sized
-event from landing in one task as raw rows: only per-partition partial
-buffers are shuffled. Exact quantiles keep a value-to-count map per group;
+of them and partial aggregation runs before it. As the feature join deals an
+event's orders out by a salt, that keeps a festival-sized event from landing in
+one task as raw rows: only partial buffers are shuffled by event. Exact quantiles keep a value-to-count map per group;
 lead days, ticket counts and centroid-to-centroid distances have few distinct
 values per event, so those buffers stay small whatever the order volume.
 """
@@ -423,3 +423,20 @@ CATEGORY_SALES_TIMING_SQL = with_features_sql(f"""
 SELECT seller_category, count(event_id) AS n_events,
        {", ".join(f"round_even(avg({name}), 3) AS {name}" for name, _, _, _ in TIMING_WINDOWS)}
 FROM timing GROUP BY seller_category""")
+
+
+WEEKS = 53
+
+
+def event_weekly_sales_share(features: DataFrame) -> DataFrame:
+    """Per event: its tickets, and the share sold in each week before it, the last week first.
+
+    The last value takes all earlier weeks too. Tickets sold after the start are
+    in the total but in no week; an event without tickets has zeros.
+    """
+    week = F.least(F.floor(F.col("days_before_event") / 7), F.lit(WEEKS - 1))
+    weeks = features.where(F.col("days_before_event") >= -730).groupBy("event_id").agg(
+        stats.count_total(F.col("ticket_count")).alias("total_tickets"),
+        *[stats.count_total(F.when(week == i, F.col("ticket_count"))).alias(f"_{i}") for i in range(WEEKS)])
+    shares = [F.coalesce(stats.share(F.col(f"_{i}"), F.col("total_tickets")), F.lit(0.0)) for i in range(WEEKS)]
+    return weeks.select("event_id", "total_tickets", F.array(*shares).alias("weekly_share"))

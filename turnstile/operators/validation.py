@@ -120,8 +120,8 @@ def timestamp_parse_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _instant_form_sql(table: str, column: str) -> str:
     quoted = f'"{column}"'
-    parsed = feat.instant_sql(quoted)
-    zoned = f"regexp_full_match({quoted}, '{instants.ISO_WITH_ZONE[1:-1]}')"
+    parsed = instants.instant_sql(quoted)
+    zoned = f"regexp_full_match({quoted}, '{instants.WITH_ZONE}')"
     return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS \"rows\", "
             f"count(*) FILTER (WHERE {quoted} IS NULL) AS nulls, "
             f"count(*) FILTER (WHERE {quoted} IS NOT NULL AND {parsed} IS NULL) AS unreadable, "
@@ -149,7 +149,7 @@ WITH o AS (SELECT *, {literals.literal_json_sql("tickets")} AS _tj FROM ticket_o
 checked AS (
   SELECT id, {_problems_sql([
       ("no_event_id", "event_id IS NULL"),
-      ("bad_created_at", f"{feat.instant_sql('created_at')} IS NULL"),
+      ("bad_created_at", f"{instants.instant_sql('created_at')} IS NULL"),
       ("bad_tickets", f"CASE WHEN tickets IS NULL OR NOT json_valid(_tj) THEN true "
                       f"WHEN json_type({_TICKETS_LIST_SQL}) <> 'ARRAY' THEN true "
                       f"ELSE len(list_filter(json_extract({_TICKETS_LIST_SQL}, '$[*]'), "
@@ -162,7 +162,7 @@ SELECT id, problems FROM checked WHERE len(problems) > 0"""
 
 EVENT_VALIDATION_SQL = f"""
 WITH e AS (SELECT *, {literals.literal_json_sql("location")} AS _lj,
-                  {feat.instant_sql('"start"')} AS _start, {feat.instant_sql("sell_start")} AS _sell FROM ticket_events),
+                  {instants.instant_sql('"start"')} AS _start, {instants.instant_sql("sell_start")} AS _sell FROM ticket_events),
 checked AS (
   SELECT id, {_problems_sql([
       ("bad_start", "_start IS NULL"),

@@ -3,8 +3,8 @@
 State lives in two folders under the target: ``records/run=<id>`` holds a run's
 ingested records and ``taken/run=<id>`` the page ids it took. A run writes its
 records first and its taken page ids last, so a run stopped midway has no
-taken entry: its pages are taken again by the next run, and its partial
-records are never read because readers only accept runs with a taken entry.
+complete taken entry: its pages are taken again by the next run, and its records
+are never read, because only taken entries with Spark's commit marker count.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..operators import ingest
-from ..streaming.sources import path_exists
+from ..streaming.sources import committed_folders, path_exists
 
 TAKEN = "taken"
 RECORDS = "records"
@@ -25,9 +25,10 @@ RECORDS = "records"
 def taken_pages(spark: SparkSession, target: str) -> DataFrame:
     """Page ids committed by earlier runs, with the run that took them."""
     path = os.path.join(target, TAKEN)
-    if not path_exists(spark, path):
+    runs = committed_folders(spark, path)
+    if not runs:
         return spark.createDataFrame([], "page_id BIGINT, run STRING")
-    return spark.read.parquet(path)
+    return spark.read.option("basePath", path).schema("page_id BIGINT, run STRING").parquet(*runs)
 
 
 def ingest_new_pages(spark: SparkSession, order_pages: DataFrame, target: str) -> int:

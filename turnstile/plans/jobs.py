@@ -112,6 +112,16 @@ def event_sales_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.event_sales_timing(_report_rows(spark, data_dir))
 
 
+def event_weekly_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: the share of its tickets sold in each of the 53 weeks before it."""
+    return reports.event_weekly_sales_share(_features(spark, data_dir))
+
+
+def repeat_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: the share of its buyers who had been to an earlier event of the seller."""
+    return insights.repeat_buyer_share(_features(spark, data_dir), _t(spark, data_dir, "ticket_events"))
+
+
 def category_sales_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller category: mean timing shares of its events."""
     return reports.category_sales_timing(event_sales_timing(spark, data_dir))

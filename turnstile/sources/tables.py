@@ -29,6 +29,7 @@ ROW_ORDER = "_row_order"
 
 
 # Tables whose rows carry per-row parsing work (literal cells, record arrays).
+SCAN_PARTITIONS = "spark.turnstile.scanPartitions"
 ROW_HEAVY_TABLES = {"ticket_orders", "ticket_events", "order_pages", "event_pages"}
 
 
@@ -37,29 +38,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_order: bool =
 
     ``with_order`` adds the row's file position as ``_row_order``, read from the
     Parquet scan's metadata, for operators whose result follows file order.
-    Row-heavy tables are spread over the session's cores when the files split
-    into fewer scan tasks than that (see :func:`spread_thin_scan`).
+    A session that sets ``spark.turnstile.scanPartitions`` has the tables with
+    per-row parsing work dealt out to so many tasks after the scan, which pays for
+    small tables stored as one large row group; by default scans stay as they are.
     """
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
     if with_order:
         df = df.select("*", F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("file"),
                                      F.col("_metadata.row_index").alias("row")).alias(ROW_ORDER))
-    if name in ROW_HEAVY_TABLES:
-        df = spread_thin_scan(df)
-    return df
-
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the default parallelism when it has fewer splits than that.
-
-    A table stored as one large row group is read by a single task, which would
-    then do all per-row parsing alone. Large tables split into many more scan
-    tasks than there are cores, and are returned unchanged, with no shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and name in ROW_HEAVY_TABLES else df
 
 
 def row_order(df: DataFrame):

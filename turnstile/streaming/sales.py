@@ -9,29 +9,26 @@
   end, and its state is dropped then, so state stays bounded; a row arriving
   after its day was written is dropped. Rows within the lateness limit are
   always counted.
-* Running paid totals from order pages keep each order's latest fetched
-  state in the state store (``applyInPandasWithState``) and emit signed
-  changes: an order that stops being paid, or moves to another event, takes
-  its old contribution back. Totals are sums of those changes.
+* Running paid totals from order pages keep each order's latest fetched state
+  in the state store and write the orders that a micro-batch changed. Totals are
+  sums over the latest state of every order, so an order that stops being paid,
+  or moves to another event, counts where it belongs.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import instants, literals, stats
 from ..operators import filters, ingest
 from .sources import read_batches
 
 HOURLY_SCHEMA = "event_id STRING, window_start TIMESTAMP, orders BIGINT, tickets BIGINT, batch_id BIGINT"
-DELTA_SCHEMA = "event_id STRING, paid_orders BIGINT, tickets BIGINT, revenue DOUBLE"
-ORDER_STATE_SCHEMA = "fetched_us BIGINT, page_id BIGINT, event_id STRING, paid BOOLEAN, tickets BIGINT, revenue DOUBLE"
+ORDER_STATE_SCHEMA = "id STRING, event_id STRING, paid BOOLEAN, tickets BIGINT, revenue DOUBLE, batch_id BIGINT"
 
 
 def _trigger(writer, available_now: bool):
@@ -81,55 +78,31 @@ def start_daily_sales(orders: DataFrame, out_dir: str, checkpoint_dir: str, late
     return _trigger(writer, available_now).start()
 
 
-def _order_changes(key, batches, state):
-    """Signed contribution changes of one order id when its latest fetched state moves."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    newest = frame.sort_values(["fetched_us", "page_id"]).iloc[-1]
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (newest["fetched_us"], newest["page_id"]):
-        return
-    out = []
-    if old is not None and old[2] is not None:
-        if old[3]:
-            out.append((old[2], -1, -int(old[4]), -float(old[5])))
-    if newest["event_id"] is not None:
-        paid = bool(newest["paid"])
-        out.append((newest["event_id"], 1 if paid else 0, int(newest["tickets"]) if paid else 0,
-                    float(newest["revenue"]) if paid else 0.0))
-    state.update((int(newest["fetched_us"]), int(newest["page_id"]), newest["event_id"], bool(newest["paid"]),
-                  int(newest["tickets"]), float(newest["revenue"])))
-    if out:
-        yield pd.DataFrame(out, columns=["event_id", "paid_orders", "tickets", "revenue"])
-
-
 def start_running_sales_totals(pages: DataFrame, out_dir: str, checkpoint_dir: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Signed changes of paid orders, tickets and revenue per event, from a stream of order pages."""
+    """The latest fetched state of every order that a batch of order pages changed."""
     records = ingest.ingest_order_pages(pages).where(F.col("id").isNotNull())
-    price = stats.no_nan(F.col("real_price"))
-    shaped = records.select(
-        "id", F.unix_micros("fetched_at").alias("fetched_us"), "page_id", "event_id",
-        F.coalesce(filters.is_paid(), F.lit(False)).alias("paid"),
-        F.col("ticket_count").alias("tickets"),
-        F.coalesce(price, F.lit(0.0)).alias("revenue"))
-    changes = shaped.groupBy("id").applyInPandasWithState(
-        _order_changes, DELTA_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    state = F.struct(
+        "event_id", F.coalesce(filters.is_paid(), F.lit(False)).alias("paid"), F.col("ticket_count").alias("tickets"),
+        stats.no_nan(F.col("real_price")).alias("revenue"))
+    latest = records.groupBy("id").agg(F.max_by(state, F.struct("fetched_at", "page_id")).alias("state"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        (batch.select("id", "state.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}")))
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
 def running_sales_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Paid orders, tickets and revenue per event, following each order's latest state.
+    """Paid orders, tickets and revenue per event, over the latest state of every order.
 
-    An event keeps its row, with zeros, if every order it had later moved to
-    another event.
+    An event that no order is in any longer has no row.
     """
-    changes = read_batches(spark, out_dir, DELTA_SCHEMA)
-    return changes.groupBy("event_id").agg(
-        F.sum("paid_orders").cast("bigint").alias("paid_orders"),
-        F.sum("tickets").cast("bigint").alias("tickets"),
-        stats.money_total(F.col("revenue")).alias("revenue"))
+    changes = read_batches(spark, out_dir, ORDER_STATE_SCHEMA)
+    latest = changes.groupBy("id").agg(F.max_by(F.struct("event_id", "paid", "tickets", "revenue"), "batch_id").alias("state"))
+    paid = F.col("paid")
+    return latest.select("state.*").where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+        F.count_if(paid).alias("paid_orders"), stats.count_total(F.when(paid, F.col("tickets"))).alias("tickets"),
+        stats.money_total(F.when(paid, F.col("revenue"))).alias("revenue"))

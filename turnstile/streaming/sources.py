@@ -26,6 +26,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders under ``path`` that a Spark job finished writing, going by its commit marker."""
+    fs, hpath = _fs_status(spark, path)
+    if not fs.exists(hpath):
+        return []
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [s.getPath().toString() for s in fs.listStatus(hpath) if fs.exists(marker(s.getPath(), "_SUCCESS"))]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a stored table as its files land, with the table's declared schema.
