@@ -75,13 +75,37 @@ def _timing() -> dict:
     }
 
 
+def shape_ingested_orders(orders: DataFrame) -> DataFrame:
+    """Orders merged from API pages, whose tickets and times are read already, as ``decode_orders`` gives them."""
+    return orders.select(
+        row_order(orders).alias("_order_pos"),
+        "id", "event_id", "name", "email", "city", "postal", "country",
+        stats.no_nan(F.col("real_price")).alias("real_price"), "ticket_count", "created_at",
+        geo.clean_postal(F.col("postal")).alias("buyer_postal_clean"))
+
+
+def shape_ingested_events(events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Events merged from API pages as ``decode_events`` gives them."""
+    city, postal = F.col("location.city"), F.col("location.postal")
+    shaped = events.select(
+        row_order(events).alias("_event_pos"), F.col("id").alias("event_id"), "seller_category", "seller_name",
+        F.when(city != "", city).alias("event_city"), F.when(postal != "", postal).alias("event_postal"),
+        stats.no_nan(F.col("max_amount")).alias("max_amount"), "start", "sell_start",
+        geo.clean_postal(postal).alias("event_postal_clean"))
+    return geo.geocode(shaped, lookup, "event_postal_clean", "event_lat", "event_lon")
+
+
 def feature_rows(orders: DataFrame, events: DataFrame, centroids: DataFrame) -> DataFrame:
     """Feature rows plus their position in the extracts, which defines "first" in the reports."""
     lookup = geo.centroid_lookup(centroids)
-    order_side = decode_orders(filters.paid_orders(orders)).withColumn(
-        "_salt", F.pmod(F.xxhash64("id", "email"), F.lit(SALTS)).cast("int"))
-    event_side = decode_events(filters.external_events(events), lookup).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return join_features(decode_orders(filters.paid_orders(orders)),
+                         decode_events(filters.external_events(events), lookup), lookup)
+
+
+def join_features(decoded_orders: DataFrame, decoded_events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Feature rows of paid orders and external events that are decoded already."""
+    order_side = decoded_orders.withColumn("_salt", F.pmod(F.xxhash64("id", "email"), F.lit(SALTS)).cast("int"))
+    event_side = decoded_events.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     joined = order_side.join(event_side, ["event_id", "_salt"], "inner")
     located = geo.geocode(joined, lookup, "buyer_postal_clean", "buyer_lat", "buyer_lon")
     km = geo.distance_km(F.col("buyer_lat"), F.col("buyer_lon"), F.col("event_lat"), F.col("event_lon"))

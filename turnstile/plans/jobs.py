@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (approx, audience, explore, features as feat, filters, ingest, insights, models, quality,
-                         reports, validation)
+from ..operators import (approx, audience, explore, features as feat, filters, ingest, insights, models, offers,
+                         planning, quality, reports, validation)
 from ..sources.sinks import json_records
 from ..sources.tables import read_table
 from ..workspace import materialize
@@ -122,6 +122,31 @@ def repeat_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.repeat_buyer_share(_features(spark, data_dir), _t(spark, data_dir, "ticket_events"))
 
 
+def event_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: other events nearby within a week of it."""
+    return planning.event_clashes(_t(spark, data_dir, "ticket_events"), _t(spark, data_dir, "postal_centroids"))
+
+
+def upcoming_sales_pace(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Per event still to come at ``as_of``: its sales beside what past events had sold as long before."""
+    return planning.upcoming_sales_pace(_features(spark, data_dir), as_of)
+
+
+def ticket_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event and ticket type: tickets sold against tickets offered."""
+    return offers.ticket_type_sales(_t(spark, data_dir, "ticket_orders"), _t(spark, data_dir, "ticket_events"))
+
+
+def group_event_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group event: the sales of the group and its child events together."""
+    return offers.group_event_sales(_features(spark, data_dir), _t(spark, data_dir, "ticket_events"))
+
+
+def buyer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per email and phone: the buyer behind them."""
+    return audience.buyer_identities(_t(spark, data_dir, "ticket_orders"))
+
+
 def category_sales_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller category: mean timing shares of its events."""
     return reports.category_sales_timing(event_sales_timing(spark, data_dir))
