@@ -18,7 +18,7 @@ def tokenizer_path():
 
 def odd_texts():
     rng = random.Random(4)
-    alphabet = list("abcdeéßİΣ   \n\t'sd12½.,! \u001c ́日本😀") + ["<|endoftext|>", "the ", "It's "]
+    alphabet = list("abcdeéßİΣ   \n\t'sd12½.,! \u001c ́日本😀") + ["|", "<|endoftext|>", "the ", "It's "]
     return [None, "", " \n ", "Σ ΑΣ it's 'sun", *("".join(rng.choice(alphabet) for _ in range(150)) for _ in range(80)),
             "word " * 30000, "same", "same"]
 

@@ -41,8 +41,10 @@ SEQUENCES_PER_BATCH = 256
 # leaves far fewer different words; both are bounds for the tokenizer too, since neither
 # side holds an apostrophe or a character that could combine with the other.
 WORD_END = re.compile(rb"(?s)[!-&(-/:-@\[-`{-~](?<=[A-Za-z].)[!-&(-/:-@\[-`{-~]*+(?![^ \t-\r])")
+# Stands between words that are encoded together; the tokenizer must know it as a token of its own.
+SEPARATOR = b"|"
 # Words encoded in one call, words whose ids a Python worker remembers, and bytes of text taken at once.
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE = 150
 WORDS_KEPT = 600_000
 TEXT_AT_ONCE = 4_000_000
 
@@ -132,18 +134,35 @@ class WordEncoder:
 
     def __init__(self, definition: str, dtype: str):
         self.tokenizer, self.dtype = _tokenizer(definition), np.dtype(dtype)
+        normalizer = self.tokenizer.normalizer
+        self.lower_cases = normalizer is not None and normalizer.normalize_str("A") == "a"
+        [self.separator_id] = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words without a separator, encoded as one text, which costs less than as many short ones."""
+        text = b"".join(word + b" " + SEPARATOR + b" " for word in words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.flatnonzero(ids == self.separator_id) * self.dtype.itemsize
+        stored, starts = ids.tobytes(), np.append(0, ends + self.dtype.itemsize)
+        return [stored[a:b] for a, b in zip(starts[:-1].tolist(), ends.tolist(), strict=True)]
+
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each text, closed by the end id."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
+        if self.lower_cases:
+            texts = [text.lower() for text in texts]
         split = [WORD_END.sub(rb" \g<0>", text).split() for text in texts]
         new = [word for word in set().union(*split) if word not in self.known]
-        for first in range(0, len(new), WORDS_AT_ONCE):
-            some = new[first:first + WORDS_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, self.dtype).tobytes()) for word, e in zip(some, encoded, strict=True))
+        plain = [word for word in new if SEPARATOR not in word]
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[first:first + WORDS_AT_ONCE]
+            self.known.update(zip(some, self._encode_words(some), strict=True))
+        for word in new:
+            if SEPARATOR in word:
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self.known[word] = np.array(ids, self.dtype).tobytes()
         end = np.array([end_id], self.dtype).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, self.dtype) for words in split]
 
@@ -172,8 +191,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: s
     """Encode the texts in ascending order of ``doc_id`` into files in ``folder``.
 
     The tokenizer must drop white space and split words from punctuation, as
-    texts are split there first. A NULL or empty text is its end id alone. NULL ids come first;
-    repeated ids keep all their rows, ordered by text.
+    texts are split there first, and know ``|`` as a token. A NULL or empty text
+    is its end id alone. NULL ids come first; repeated ids keep all their rows,
+    ordered by text.
     """
     with open(tokenizer_path) as file:
         definition = file.read()
