@@ -14,7 +14,8 @@ from ..operators import (approx, audience, explore, features as feat, filters, i
                          planning, quality, reports, validation)
 from ..sources.sinks import json_records
 from ..sources.tables import read_table
-from ..workspace import materialize
+from ..workspace import materialize, scratch_path
+from . import publish
 from pyspark.sql import functions as F
 
 
@@ -102,6 +103,12 @@ def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after merging all fetched pages into the extracts, with every report rebuilt from it."""
+    return publish.refresh_reports(spark, data_dir, _t(spark, data_dir, "order_pages"), _t(spark, data_dir, "event_pages"),
+                                   scratch_path(spark, "reports"))
+
+
 def early_and_final_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: ticket share in the first week of sales and in the last three days."""
     return reports.early_and_final_sales_share(_report_rows(spark, data_dir))

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import geo
 from ..operators import features as feat
-from ..operators import ingest, reports, validation
+from ..operators import filters, ingest, reports, validation
 from ..sources import sinks
 from ..sources.tables import read_table
 
@@ -153,3 +154,32 @@ def merge_event_pages(spark: SparkSession, event_pages: DataFrame, registry: Dat
     table = merge_latest(VersionedTable(spark, root), ingest.ingest_event_pages(event_pages, registry),
                          ingest.latest_by_id)
     return table.select(*ingest.upsert_columns("events"))
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, order_pages: DataFrame, event_pages: DataFrame, root: str) -> DataFrame:
+    """Merge fetched pages under ``root``, and replace the feature table and all reports there; return the features.
+
+    A record from the pages replaces the extract rows of its id. Every table is
+    replaced only once its successor is complete, the reports after the features
+    that they are built from, so after a stop the same call finishes the work.
+    """
+    orders = merge_order_pages(spark, order_pages, os.path.join(root, "orders"))
+    events = merge_event_pages(spark, event_pages, read_table(spark, data_dir, "seller_registry"), os.path.join(root, "events"))
+    old_orders = read_table(spark, data_dir, "ticket_orders", with_order=True).join(orders.select("id"), "id", "left_anti")
+    old_events = read_table(spark, data_dir, "ticket_events", with_order=True).join(events.select("id"), "id", "left_anti")
+    lookup = geo.centroid_lookup(read_table(spark, data_dir, "postal_centroids"))
+    paid = feat.decode_orders(filters.paid_orders(old_orders)).unionByName(feat.shape_ingested_orders(filters.paid_orders(orders)))
+    external = feat.decode_events(filters.external_events(old_events), lookup).unionByName(
+        feat.shape_ingested_events(filters.external_events(events), lookup))
+    features = _replace(spark, root, "buyer_features", feat.join_features(paid, external, lookup))
+    rows = feat.report_rows(features)
+    _replace(spark, root, "event_draw_profile", reports.event_draw_profile(rows))
+    metrics = _replace(spark, root, "sell_window_metrics", reports.sell_window_metrics(rows))
+    _replace(spark, root, "sell_window_categories", reports.sell_window_categories(metrics))
+    return features.select(*feat.FEATURE_COLUMNS)
+
+
+def _replace(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    table = VersionedTable(spark, os.path.join(root, name))
+    table.commit(df)
+    return table.current()
