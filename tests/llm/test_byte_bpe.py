@@ -37,6 +37,16 @@ def test_ids_and_bytes_match_the_library(make_docs, ranks, tokenizer):
         assert bytes(rows[i].decoded) == (text or "").encode()
 
 
+def test_long_unbroken_runs(make_docs, ranks, tokenizer):
+    rng = random.Random(3)
+    runs = ["".join(rng.choices(parts, k=n)) for n in (511, 513, 5000)
+            for parts in (["a"], ["a", "b"], list("etaoinshrdlu"), ["the", "house", "s"], ["é", "ß", "日", "本"])]
+    texts = [f"before {run} after" for run in runs] + ["!" * 5001, " " * 5001, "7" * 5001]
+    rows = {r.document.doc_id: r.ids for r in encode(make_docs(texts), ranks).collect()}
+    for i, text in enumerate(texts):
+        assert rows[i] == tokenizer.encode_ordinary(text), text[:40]
+
+
 def test_digests(make_docs, tokenizer):
     row = token_digests(make_docs(["some words, twice some words"])).first()
     ids = tokenizer.encode_ordinary("some words, twice some words")

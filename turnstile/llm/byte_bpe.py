@@ -5,6 +5,11 @@ batch in DuckDB. There the tokens of all pieces are rows joined to the merge
 table, and each round of a recursive query contracts every piece's leftmost pair
 of minimum rank, until no piece has a pair left that merges. Decoding joins the
 ids of a text to the vocabulary and concatenates the bytes in order.
+
+A long unbroken run of letters would take a round for each of its merges, so it is
+encoded in parts. Ids are the encoding of a text exactly if every two neighbours
+among them are the encoding of their own bytes; this holds within each part, and
+only the ids around a cut have to be made anew.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import duckdb
@@ -35,6 +40,10 @@ PIECES_AT_ONCE = 50_000
 TOKENS_AT_ONCE = 1_000_000
 MEMORY = "200MB"
 
+# Pieces of more bytes are encoded in parts of this size, and so many ids on each side of a cut are first made anew.
+PART_BYTES = 512
+SEAM_TOKENS = 8
+
 ENCODE_SQL = """
 with recursive state(piece, tokens, live) using key (piece) as (
     select piece, tokens, true from pieces
@@ -116,6 +125,51 @@ def _encode_pieces(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_ids: np
     return pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(pa.int32()))
 
 
+def _join_neighbours(pairs: list[tuple[list[int], list[int]]], encode_parts: Callable[[list[bytes]], list[list[int]]],
+                     tokens: dict[int, bytes]) -> list[list[int]]:
+    """The ids of each pair of neighbouring parts as one.
+
+    The ids around the cut are encoded again, and more of them until the outermost
+    stay as they were, as these then still fit the ids next to them.
+    """
+    joined: dict[int, list[int]] = {}
+    reach = SEAM_TOKENS
+    while len(joined) < len(pairs):
+        unjoined = [i for i in range(len(pairs)) if i not in joined]
+        seams = encode_parts([b"".join(map(tokens.get, left[-reach:] + right[:reach]))
+                              for left, right in (pairs[i] for i in unjoined)])
+        for i, seam in zip(unjoined, seams, strict=True):
+            left, right = pairs[i]
+            if (reach >= len(left) or seam[0] == left[-reach]) and (reach >= len(right) or seam[-1] == right[reach - 1]):
+                joined[i] = left[:-reach] + seam + right[reach:]
+        reach *= 2
+    return [joined[i] for i in range(len(pairs))]
+
+
+def _encode_long(piece: bytes, encode_parts: Callable[[list[bytes]], list[list[int]]], tokens: dict[int, bytes]) -> list[int]:
+    """The ids of one long piece, from those of its parts."""
+    parts = encode_parts([piece[first:first + PART_BYTES] for first in range(0, len(piece), PART_BYTES)])
+    while len(parts) > 1:
+        unpaired = parts[len(parts) // 2 * 2:]
+        parts = _join_neighbours(list(zip(parts[::2], parts[1::2])), encode_parts, tokens) + unpaired
+    return parts[0]
+
+
+def _encode_any(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_ids: np.ndarray, tokens: dict[int, bytes]) -> pa.ListArray:
+    """The ids of each piece, however long."""
+    is_long = pc.greater(pc.binary_length(pieces), PART_BYTES)
+    if not pc.any(is_long).as_py():
+        return _encode_pieces(db, pieces, byte_ids)
+
+    def encode_parts(parts: list[bytes]) -> list[list[int]]:
+        return _encode_pieces(db, pa.array(parts, pa.binary()), byte_ids).to_pylist()
+
+    long = [_encode_long(piece, encode_parts, tokens) for piece in pieces.filter(is_long).cast(pa.binary()).to_pylist()]
+    short = _encode_pieces(db, pieces.filter(pc.invert(is_long)), byte_ids)
+    places = np.argsort(np.argsort(is_long.to_numpy(zero_copy_only=False), kind="stable"))
+    return pa.concat_arrays([short, pa.array(long, short.type)]).take(pa.array(places))
+
+
 def _join_lists(lists: pa.ListArray, picked: pa.Array, ends: np.ndarray) -> pa.ListArray:
     """Lists made of the picked ones; ``ends`` says how many of ``picked`` are over after each."""
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)[picked.to_numpy()]
@@ -130,19 +184,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Data
     strings are ordinary text.
     """
     byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-    merges = docs.sparkSession.sparkContext.broadcast(merge_table(ranks))
+    tables = docs.sparkSession.sparkContext.broadcast((merge_table(ranks), {rank: token for token, rank in ranks.items()}))
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("document"),
         F.coalesce(F.regexp_extract_all(F.col(text), F.lit(SPLIT_PATTERN), F.lit(0)), F.array().cast("array<string>")).alias("pieces"))
     schema = T.StructType([rows.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _database(merges=merges.value) as db:
+        merges, tokens = tables.value
+        with _database(merges=merges) as db:
             for batch in batches:
                 pieces = batch.column(1)
                 different = pieces.flatten().dictionary_encode()
                 ends = np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64))
-                ids = _join_lists(_encode_pieces(db, different.dictionary, byte_ids), different.indices, ends)
+                ids = _join_lists(_encode_any(db, different.dictionary, byte_ids, tokens), different.indices, ends)
                 yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["document", "ids"])
 
     return rows.mapInArrow(run, schema)
