@@ -9,6 +9,7 @@ from turnstile.operators import features as feat
 from turnstile.operators import ingest, reports
 from turnstile.plans import incremental, publish
 from turnstile.sources.tables import read_table
+from turnstile.sources.versioned import MergedTable
 from turnstile.streaming import features as feature_stream
 from turnstile.streaming import pages as page_stream
 from turnstile.streaming import sales
@@ -84,6 +85,9 @@ def test_order_pages_stream_survives_restart(spark, odd, out_dir):
     run()
     expected = ingest.orders_upsert_from_pages(ingest.ingest_order_pages(pages))
     assert _rows(page_stream.current_orders(spark, table)) == _rows(expected)
+    assert page_stream.compact(spark, table) == 4
+    assert page_stream.compact(spark, table) == 0
+    assert _rows(page_stream.current_orders(spark, table)) == _rows(expected)
     taken = spark.read.parquet(os.path.join(table, page_stream.CHANGES)).select("page_id").distinct().count()
     assert taken == ingest.good_pages(pages, "docs").count()
 
@@ -193,16 +197,42 @@ def test_incremental_run_stopped_midway_is_redone_without_duplicates(spark, odd,
 def test_interrupted_merge_is_ignored_and_redone(spark, odd, out_dir):
     pages = read_table(spark, odd, "order_pages")
     root = os.path.join(out_dir, "orders")
-    publish.merge_order_pages(spark, pages.where(F.col("page_id") < 20), root)
+    publish.merge_order_pages(spark, pages.where(F.col("page_id") % 2 == 0), root)
     # A merge that stopped while writing its snapshot: files but no commit marker.
     (ingest.ingest_order_pages(pages).limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .parquet(os.path.join(root, "v=2")))
-    table = publish.VersionedTable(spark, root)
-    assert table.current().count() == publish.merge_order_pages(spark, pages.limit(0), root).count()
+    table = MergedTable(spark, root)
+    assert 0 < table.current().count() == publish.merge_order_pages(spark, pages.limit(0), root).count()
     merged = publish.merge_order_pages(spark, pages, root)
     assert _rows(merged) == _rows(ingest.orders_upsert_from_pages(ingest.ingest_order_pages(pages)))
 
 
+def test_small_merge_leaves_other_buckets_alone(spark, odd, out_dir):
+    records = ingest.ingest_order_pages(read_table(spark, odd, "order_pages"))
+    table = MergedTable(spark, os.path.join(out_dir, "orders"), buckets=8)
+    before = table.merge(records, ingest.latest_by_id)
+    first = set(before.inputFiles())
+    one = before.limit(1).withColumn("fetched_at", F.lit("2100-01-01").cast("timestamp")).withColumn("status", F.lit("NEW"))
+    after = table.merge(one, ingest.latest_by_id)
+    assert len({os.path.dirname(f) for f in set(after.inputFiles()) - first}) == 1
+    assert len({os.path.dirname(f) for f in first - set(after.inputFiles())}) == len(table.superseded()) == 1
+    assert after.count() == before.count() == after.select("id").distinct().count()
+    assert [r["id"] for r in after.where("status = 'NEW'").collect()] == [r["id"] for r in one.collect()]
+
+
+def test_changes_after_a_compaction_count(spark, odd, out_dir):
+    pages = read_table(spark, odd, "order_pages")
+    table, landing = os.path.join(out_dir, "table"), os.path.join(out_dir, "landing")
+    for odd_id in (1, 0):
+        pages.where(F.col("page_id") % 2 == odd_id).coalesce(1).write.mode("append").parquet(landing)
+        src = spark.readStream.schema(pages.schema).parquet(landing)
+        page_stream.start_order_pages_ingest(src, table, os.path.join(out_dir, "ckpt")).awaitTermination()
+        if odd_id:
+            page_stream.compact(spark, table)
+    expected = ingest.orders_upsert_from_pages(ingest.ingest_order_pages(pages))
+    assert _rows(page_stream.current_orders(spark, table)) == _rows(expected)
+
+
 def test_buyer_features_stream_resumes_after_a_stop(spark, odd, out_dir):
     orders = read_table(spark, odd, "ticket_orders")
     events, centroids = read_table(spark, odd, "ticket_events"), read_table(spark, odd, "postal_centroids")

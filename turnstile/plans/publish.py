@@ -17,6 +17,7 @@ from ..operators import features as feat
 from ..operators import filters, ingest, reports, validation
 from ..sources import sinks
 from ..sources.tables import read_table
+from ..sources.versioned import BUCKETS, MergedTable, VersionedTable
 
 
 def build_buyer_features(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
@@ -91,68 +92,21 @@ def ingest_pages_to_extract(spark: SparkSession, data_dir: str, events_path: str
     return skipped
 
 
-class VersionedTable:
-    """A table stored as numbered snapshots ``v=<n>``; the newest complete snapshot is current.
+def merge_order_pages(spark: SparkSession, order_pages: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
+    """Merge fetched order pages into the stored orders table at ``root``; return the table.
 
-    A merge writes the next snapshot in full and is complete once Spark's commit
-    marker is there; an interrupted merge leaves an incomplete snapshot that
-    readers skip and the next merge overwrites, so merges are safe to rerun.
+    Stored rows keep the page id they came from, so the latest fetch wins (ties go
+    to the larger page id) however the pages were batched or ordered, and merging
+    pages again changes nothing.
     """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, f"v={versions[-1]}"))
-
-    def commit(self, df: DataFrame) -> int:
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 1
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={version}"))
-        return version
-
-
-def merge_latest(table: VersionedTable, new_records: DataFrame, reduce) -> DataFrame:
-    """Merge records into a versioned table, keeping each id's latest fetched state.
-
-    Stored rows keep the page id they came from, so the reduction (latest by
-    fetch time, ties to the larger page id) treats them exactly like new
-    records: the result does not depend on batching or order, and rerunning a
-    merge over pages it already took changes nothing.
-    """
-    current = table.current()
-    staged = new_records if current is None else new_records.unionByName(current)
-    table.commit(reduce(staged))
-    return table.current()
-
-
-def merge_order_pages(spark: SparkSession, order_pages: DataFrame, root: str) -> DataFrame:
-    """Merge fetched order pages into the stored orders table at ``root``; return the table."""
-    table = merge_latest(VersionedTable(spark, root), ingest.ingest_order_pages(order_pages), ingest.latest_by_id)
+    table = MergedTable(spark, root, buckets).merge(ingest.ingest_order_pages(order_pages), ingest.latest_by_id)
     return table.select(*ingest.upsert_columns("orders"))
 
 
-def merge_event_pages(spark: SparkSession, event_pages: DataFrame, registry: DataFrame, root: str) -> DataFrame:
+def merge_event_pages(spark: SparkSession, event_pages: DataFrame, registry: DataFrame, root: str,
+                      buckets: int = BUCKETS) -> DataFrame:
     """Merge fetched event pages into the stored events table at ``root``; return the table."""
-    table = merge_latest(VersionedTable(spark, root), ingest.ingest_event_pages(event_pages, registry),
-                         ingest.latest_by_id)
+    table = MergedTable(spark, root, buckets).merge(ingest.ingest_event_pages(event_pages, registry), ingest.latest_by_id)
     return table.select(*ingest.upsert_columns("events"))
 
 

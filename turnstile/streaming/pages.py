@@ -7,6 +7,10 @@ checkpoint records which page files were taken, so a restart neither loses nor
 repeats pages. The current table is the latest fetched state of every id over
 the change log (the same reduction as the batch upsert), which does not
 depend on the order or grouping in which pages arrived.
+
+Compaction merges the log into a stored table of current states, so that a read
+only has to reduce what was logged since. It may run beside the stream and be
+repeated after a stop, as merging a change twice has no effect.
 """
 
 from __future__ import annotations
@@ -18,10 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import ingest
-from .sources import read_batches
+from ..sources.versioned import MergedTable
+from .sources import committed_folders, read_batches
 
 CHANGES = "changes"
 FAILED = "failed_pages"
+COMPACTED = "compacted"
 
 
 def _batch_writer(table_dir: str, records: str, normalize):
@@ -56,16 +62,50 @@ def start_event_pages_ingest(pages: DataFrame, registry: DataFrame, table_dir: s
     return writer.start()
 
 
+def _changes_since(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The logged micro-batches that no compaction has taken yet: their ids and folders."""
+    taken = max((_batch_id(f) for f in committed_folders(spark, os.path.join(table_dir, COMPACTED, "taken"))), default=-1)
+    logged = {_batch_id(f): f for f in committed_folders(spark, os.path.join(table_dir, CHANGES))}
+    return {batch: folder for batch, folder in logged.items() if batch > taken}
+
+
+def _batch_id(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _compacted(spark: SparkSession, table_dir: str) -> MergedTable:
+    return MergedTable(spark, os.path.join(table_dir, COMPACTED, "table"))
+
+
+def compact(spark: SparkSession, table_dir: str) -> int:
+    """Merge the changes logged since the last compaction; return how many micro-batches that were."""
+    changes = _changes_since(spark, table_dir)
+    if changes:
+        _compacted(spark, table_dir).merge(spark.read.parquet(*changes.values()), ingest.latest_by_id)
+        # Written last: after a stop before this point the same changes are merged again.
+        spark.range(0).write.parquet(os.path.join(table_dir, COMPACTED, "taken", f"batch_id={max(changes)}"))
+    return len(changes)
+
+
+def _current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    # The log is listed before the table is: what a compaction takes in between is then read twice, not missed.
+    changes = _changes_since(spark, table_dir)
+    stored = _compacted(spark, table_dir).current()
+    if stored is None:
+        stored = spark.createDataFrame([], schema)
+    elif not changes:
+        return stored
+    return ingest.latest_by_id(stored.unionByName(spark.read.parquet(*changes.values())) if changes else stored)
+
+
 def current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each order id at its latest fetched state, over everything ingested so far."""
-    changes = read_batches(spark, os.path.join(table_dir, CHANGES), schemas.INGESTED_ORDER)
-    return ingest.orders_upsert_from_pages(changes.drop("batch_id"))
+    return _current(spark, table_dir, schemas.INGESTED_ORDER).select(*ingest.upsert_columns("orders"))
 
 
 def current_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each event id at its latest fetched state, over everything ingested so far."""
-    changes = read_batches(spark, os.path.join(table_dir, CHANGES), schemas.INGESTED_EVENT)
-    return ingest.events_upsert_from_pages(changes.drop("batch_id"))
+    return _current(spark, table_dir, schemas.INGESTED_EVENT).select(*ingest.upsert_columns("events"))
 
 
 def failed_pages(spark: SparkSession, table_dir: str) -> DataFrame:
