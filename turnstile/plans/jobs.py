@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (approx, audience, explore, features as feat, filters, ingest, insights, models, offers,
-                         planning, quality, reports, validation)
+                         planning, quality, recommend, reports, validation)
 from ..sources.sinks import json_records
 from ..sources.tables import read_table
 from ..workspace import materialize, scratch_path
@@ -139,6 +139,12 @@ def upcoming_sales_pace(spark: SparkSession, data_dir: str, as_of: str = "2026-0
     return planning.upcoming_sales_pace(_features(spark, data_dir), as_of)
 
 
+def event_recommendations(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Per buyer: the events still to come at ``as_of`` that they are most likely to buy tickets for."""
+    return recommend.event_recommendations(_features(spark, data_dir), _t(spark, data_dir, "ticket_events"),
+                                           _t(spark, data_dir, "postal_centroids"), as_of)
+
+
 def ticket_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event and ticket type: tickets sold against tickets offered."""
     return offers.ticket_type_sales(_t(spark, data_dir, "ticket_orders"), _t(spark, data_dir, "ticket_events"))
