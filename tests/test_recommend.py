@@ -1,6 +1,7 @@
 """Suggestions of coming events."""
 
 import os
+import random
 from collections import defaultdict
 from datetime import datetime
 
@@ -11,6 +12,52 @@ from turnstile.operators import recommend
 from turnstile.plans import jobs
 
 
+SALES = "id string, email string, event_id string, seller_category string, event_postal_clean string, created_at timestamp"
+
+
+def suggest(spark, sales, events):
+    """Suggestions from (email, event, kind, created_at) and (event, kind, start)."""
+    columns = schemas.column_names(schemas.TICKET_EVENTS)
+    rows = [{"id": name, "seller_category": kind, "start": start, "location": "{'postal': '1000'}"} for name, kind, start in events]
+    return recommend.event_recommendations(
+        spark.createDataFrame([(str(i), email, event, kind, "1000", at) for i, (email, event, kind, at) in enumerate(sales)], SALES),
+        spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], schemas.TICKET_EVENTS),
+        spark.createDataFrame([("1000", 55.0, 12.0)], "postal string, lat double, lon double"), "2026-01-01T00:00:00Z")
+
+
+def test_all_coming_events_are_ranked(spark):
+    # Made-up buyers of three kinds of events, with 40 coming events each; some hold tickets for most of their kind.
+    rng = random.Random(5)
+    kinds = ["concert", "match", "play"]
+    coming = {f"{kind}-{n:02d}": kind for kind in kinds for n in range(40)}
+    old, new = datetime(2025, 1, 5), datetime(2025, 12, 5)
+    taste, held, sales = {}, defaultdict(set), []
+    for n in range(60):
+        email, kind = f"buyer{n}@example.org", kinds[n % 3]
+        taste[email] = kind
+        sales += [(email, f"{kind}-old{i}", kind, old) for i in range(50)]
+        for other, share in ((kind, 0.95 if n < 6 else 0.1), (kinds[(n + 1) % 3], 0.9 if n < 3 else 0.02)):
+            held[email] |= {e for e, k in coming.items() if k == other and rng.random() < share}
+        sales += [(email, event, coming[event], new) for event in sorted(held[email])]
+
+    def likelihood(emails, kind):
+        later = [e for e in emails if held[e]]
+        return sum(any(coming[x] == kind for x in held[e]) for e in later) / len(later)
+
+    orders = {event: 1 + sum(event in h for h in held.values()) for event in coming}
+    totals = {kind: sum(orders[e] for e, k in coming.items() if k == kind) for kind in kinds}
+    expected = {}
+    for email, own in taste.items():
+        alike = [e for e, k in taste.items() if k == own]
+        scores = {event: (0.8 * likelihood(alike, kind) + 0.2 * likelihood(taste, kind)) * orders[event] / totals[kind]
+                  for event, kind in coming.items() if event not in held[email]}
+        expected[email] = sorted((round(-score, 9), event) for event, score in scores.items() if score)[:5]
+    got = defaultdict(list)
+    for r in suggest(spark, sales, [(event, kind, "2026-02-01T20:00:00Z") for event, kind in coming.items()]).orderBy("email", "place").collect():
+        got[r.email].append((round(-r.score, 9), r.event_id))
+    assert {email: sorted(offers) for email, offers in got.items()} == expected
+
+
 def test_suggestions_follow_what_similar_buyers_did_next(spark):
     # Made-up buyers: those of concerts go on to concerts, those of matches to matches.
     features, sales = [], "id string, email string, event_id string, seller_category string, event_postal_clean string, created_at timestamp"

@@ -9,6 +9,7 @@ from ..functions import geo
 from ..workspace import materialize
 from . import features as feat
 from . import filters
+from .ranking import row_number_within
 
 EVERYONE = "*"
 # How much of a score rests on what buyers in general do next, rather than those of the same taste.
@@ -41,17 +42,16 @@ def _tastes(bought: DataFrame) -> DataFrame:
 
 
 def event_recommendations(features: DataFrame, events: DataFrame, centroids: DataFrame, as_of: str,
-                          learn_days: int = 180, per_buyer: int = 5, considered: int = 20) -> DataFrame:
+                          learn_days: int = 180, per_buyer: int = 5) -> DataFrame:
     """Per buyer email: up to ``per_buyer`` events that start after ``as_of``, best first.
 
     An event's score is how likely buyers of the same taste are to buy from its
     segment next, times its share of the orders that the segment's coming events
     have so far. What buyers in general do next counts too, with a smaller weight.
-    Events that the buyer has an order for are left out. The ``considered`` best
-    events of each taste are looked at, so a buyer who has orders for nearly all of
-    them gets fewer than ``per_buyer``. Only orders placed before ``as_of`` are used;
-    without orders in the last ``learn_days`` days before it nothing can be learned,
-    and there are no suggestions.
+    Events that the buyer has an order for are left out, and the next best ones take
+    their places. Only orders placed before ``as_of`` are used; without orders in the
+    last ``learn_days`` days before it nothing can be learned, and there are no
+    suggestions.
     """
     now = F.lit(as_of).cast("timestamp")
     known = features.where((F.col("created_at") < now) & F.col("email").isNotNull())
@@ -62,19 +62,25 @@ def event_recommendations(features: DataFrame, events: DataFrame, centroids: Dat
     coming = decoded.where((F.col("start") > now) & F.col("event_id").isNotNull()).groupBy("event_id").agg(
         F.min(_segment()).alias("segment"))
     sold = bought.groupBy("event_id").agg(F.sum("orders").alias("orders"))
-    coming = coming.join(sold, "event_id", "left").withColumn("orders", F.coalesce("orders", F.lit(0)) + 1)
+    coming = materialize(coming.join(sold, "event_id", "left").withColumn("orders", F.coalesce("orders", F.lit(0)) + 1), "coming-events")
     totals = coming.groupBy("segment").agg(F.sum("orders").alias("all_orders"))
-    # A segment's best events are the same for every taste, so only these are combined with tastes.
-    best_first = Window.partitionBy("segment").orderBy(F.desc("orders"), "event_id")
-    best = coming.withColumn("nth", F.row_number().over(best_first)).where(F.col("nth") <= considered).join(totals, "segment")
 
-    scored = _next_segments(bought, now - F.expr(f"interval {int(learn_days)} days")).join(best, "segment").select(
+    # Whoever holds n coming events finds their suggestions among the first n + per_buyer of their taste.
+    held = bought.join(coming, "event_id", "left_semi").select("email", "event_id").distinct()
+    buyers = materialize(_tastes(bought).join(held.groupBy("email").count(), "email", "left").select(
+        "email", "taste", (F.coalesce("count", F.lit(0)) + per_buyer).alias("depth")), "buyer-tastes")
+    depths = buyers.groupBy("taste").agg(F.max("depth").alias("depth"))
+
+    learned = _next_segments(bought, now - F.expr(f"interval {int(learn_days)} days")).withColumnRenamed("taste", "source")
+    likely = depths.withColumn("source", F.explode(F.array("taste", F.lit(EVERYONE)))).join(learned, "source").groupBy(
+        "taste", "depth", "segment").agg(F.sum("likelihood").alias("likelihood"))
+    # A segment's events come in the same order for every taste, so no taste needs more of them than its depth.
+    best = row_number_within(coming, "segment", [F.desc("orders"), F.asc("event_id")], "nth").join(totals, "segment")
+    scored = likely.join(best, "segment").where(F.col("nth") <= F.col("depth")).select(
         "taste", "event_id", (F.col("likelihood") * F.col("orders") / F.col("all_orders")).alias("score"))
-    of_taste = Window.partitionBy("taste").orderBy(F.desc("score"), "event_id")
-    offers = scored.withColumn("nth", F.row_number().over(of_taste)).where(F.col("nth") <= considered).drop("nth")
+    ranked = row_number_within(scored, "taste", [F.desc("score"), F.asc("event_id")], "nth")
 
-    buyers = _tastes(bought).select("email", F.explode(F.array("taste", F.lit(EVERYONE))).alias("taste"))
-    open_offers = buyers.join(offers, "taste").groupBy("email", "event_id").agg(F.sum("score").alias("score")).join(
-        bought.select("email", "event_id"), ["email", "event_id"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("email").orderBy(F.desc("score"), "event_id"))
+    open_offers = buyers.select("email", "taste", F.explode(F.sequence(F.lit(1), F.col("depth").cast("int"))).alias("nth")).join(
+        ranked, ["taste", "nth"]).join(held, ["email", "event_id"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("email").orderBy("nth"))
     return open_offers.withColumn("place", place).where(F.col("place") <= per_buyer).select("email", "place", "event_id", "score")
