@@ -31,6 +31,14 @@ def test_held_out_accuracy_and_odd_texts(make_docs, model):
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_copies_do_not_displace_other_texts(spark):
+    texts = [(prose("aa", 20, i), "aa") for i in range(40)] + [(prose("bb", 20, i), "bb") for i in range(10)]
+    copied = texts + [texts[0]] * 4000
+    languages, profiles = fit_profiles(spark.createDataFrame(copied, "text string, lang string"), texts_per_language=50)
+    expected_languages, expected = fit_profiles(spark.createDataFrame(texts, "text string, lang string"))
+    assert languages == expected_languages == ["aa", "bb"] and np.array_equal(profiles, expected)
+
+
 def test_mixed_text_has_both_languages(make_docs, model):
     text = prose("aa", 300, 1) + "\n" + prose("bb", 600, 2)
     found = identify_languages(make_docs([text]), *model).first().found

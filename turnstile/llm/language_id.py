@@ -71,12 +71,13 @@ def _is_letter(points: np.ndarray) -> np.ndarray:
 def fit_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """The languages in ``labelled`` (text, lang), and the log-probability of each bucket in each.
 
-    At most ``texts_per_language`` different texts a language are read; texts
-    without letters and rows without a language teach nothing.
+    About ``texts_per_language`` different texts a language are read, or all if
+    there are fewer; copies count once. Texts without letters and rows without a
+    language teach nothing.
     """
     texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
-    # Draws are uniform: one below this share keeps about half as many again as needed of every language.
-    sizes = {lang: n for lang, n in texts.groupBy("lang").count().collect()}
+    # Copies share their draw, so the share to draw follows from the number of different draws.
+    sizes = {lang: n for lang, n in texts.select("lang", "draw").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return [], np.zeros((0, BUCKETS))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
