@@ -1,7 +1,9 @@
+import pickle
 import random
 import re
 
 import pytest
+from pyspark import SparkContext
 
 from turnstile.llm.decontamination import covered_words, drop_contaminated, find_benchmark_passages
 
@@ -41,6 +43,15 @@ def test_matches_a_direct_search(spark, make_docs, windows_per_pass):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == {i: by_hand(t, items) for i, t in enumerate(texts)}
 
 
+def test_items_that_share_a_passage_are_spread_over_passes(spark, make_docs, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(len(pickle.dumps(value))) or broadcast(self, value))
+    ids = [f"{i:0200d}" for i in range(300)]
+    benchmark = spark.createDataFrame([(i, "one two three four") for i in ids], "item_id string, text string")
+    found = find_benchmark_passages(make_docs(["see one two three four"]), benchmark, windows_per_pass=100).first().found
+    assert found["items"] == ids and max(sent) < 200 * len(ids) / 2
+
+
 def test_clean_documents_stay(spark, make_docs):
     benchmark = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
     docs = make_docs(["see one two three four", "one two three", None])

@@ -9,16 +9,18 @@ word by word. Clean text is therefore crossed about nine words at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.documents import alphanumeric_words, annotate, read_documents
-from turnstile.workspace import materialize
+from turnstile.llm.documents import alphanumeric_words, annotate, read_documents, utf8
+from turnstile.workspace import materialize, release
 
 WINDOW_WORDS = 10
-# Windows searched for in one pass; this bounds what is sent to the executors at once.
+# Windows, once for each item that holds them, searched for in one pass; this bounds what is sent to the executors at once.
 WINDOWS_PER_PASS = 1_000_000
 
 FOUND = "n_words long, ranges array<struct<start:int,end:int>>, items array<string>"
@@ -56,23 +58,27 @@ class WindowSearch:
             end += 1
 
 
-def _windows(items: DataFrame, item_id: str, text: str, length: int) -> Iterator[tuple[str, tuple[bytes, ...]]]:
-    for row in items.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
-        words = tuple(alphanumeric_words((row[1] or "").encode()))
-        for start in range(max(1, len(words) - length + 1) if words else 0):
-            yield row[0] or "", words[start:start + length]
+def _windows(items: DataFrame, item_id: str, text: str, length: int) -> DataFrame:
+    """The different pairs of a window (its words, joined by spaces) and an item that holds it."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, one in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+                words = alphanumeric_words(one)
+                windows = [b" ".join(words[start:start + length]) for start in range(max(1, len(words) - length + 1) if words else 0)]
+                yield pa.RecordBatch.from_pydict({"window": pa.array(windows, pa.binary()), "item": pa.array([item] * len(windows), pa.string())})
 
-def _passes(windows: Iterator[tuple[str, tuple[bytes, ...]]], size: int) -> Iterator[dict]:
-    """Windows with the items that hold them, at most ``size`` at a time."""
-    block: dict[tuple[bytes, ...], set[str]] = {}
-    for item, window in windows:
-        block.setdefault(window, set()).add(item)
-        if len(block) >= size:
-            yield block
-            block = {}
-    if block:
-        yield block
+    ids = F.coalesce(F.col(item_id).cast("string"), F.lit(""))
+    return items.select(ids.alias("item"), F.col(text).alias("text")).mapInArrow(cut, "window binary, item string").distinct()
+
+
+def _passes(windows: DataFrame, size: int) -> Iterator[pa.Table]:
+    """The pairs of windows and items, about ``size`` at a time; one empty table if there are none."""
+    stored = materialize(windows, "benchmark-windows")
+    parts = max(1, math.ceil(stored.count() / size))
+    for part in range(parts):
+        yield stored.where(F.pmod(F.xxhash64("window", "item"), F.lit(parts)) == part).toArrow()
+    release(stored)
 
 
 def _merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -87,8 +93,9 @@ def _merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _searcher(windows):
     by_length: dict[int, dict] = {}
-    for window, items in windows.value.items():
-        by_length.setdefault(len(window), {})[window] = items
+    for joined, item in zip(windows.value["window"].to_pylist(), windows.value["item"].to_pylist(), strict=True):
+        window = tuple(joined.split(b" "))
+        by_length.setdefault(len(window), {}).setdefault(window, set()).add(item)
     searches = [WindowSearch(group) for group in by_length.values()]
 
     def search(text: bytes) -> dict:
@@ -113,12 +120,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     the word ranges that windows cover (merged within a pass), and the ids (as text, sorted) of
     the items they come from. NULL and empty texts have no words; a NULL item id
     counts as an empty one; repeated items count once. A benchmark with more than
-    ``windows_per_pass`` windows is searched for in several passes over the
-    documents, each of which keeps what the earlier ones found.
+    ``windows_per_pass`` windows, counted once for each item that holds them, is
+    searched for in several passes over the documents, each of which keeps what the
+    earlier ones found. Tasks cut the items into windows; the driver only hands on
+    those of one pass at a time.
     """
     context = docs.sparkSession.sparkContext
     passes = _passes(_windows(benchmark, item_id, item_text, window_words), windows_per_pass)
-    first = context.broadcast(next(passes, {}))
+    first = context.broadcast(next(passes))
     result = annotate(docs, lambda: _searcher(first), FOUND, text)
     for block in passes:
         windows = context.broadcast(block)
