@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 LOWER_ALPHANUMERIC = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
+# Bytes of text that operators take at once where they need much more memory than the text itself.
+TEXT_AT_ONCE = 4_000_000
+
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The column's texts as UTF-8 bytes, with NULL as an empty text."""
@@ -27,6 +30,19 @@ def alphanumeric_words(text: bytes) -> list[bytes]:
     return text.translate(LOWER_ALPHANUMERIC).split()
 
 
+def text_blocks(texts: list[bytes], size: int = TEXT_AT_ONCE) -> Iterator[list[bytes]]:
+    """Consecutive texts of about ``size`` bytes together."""
+    some, total = [], 0
+    for text in texts:
+        some.append(text)
+        total += len(text)
+        if total >= size:
+            yield some
+            some, total = [], 0
+    if some:
+        yield some
+
+
 def annotate(docs: DataFrame, new_annotator: Callable[[], Callable[[list[bytes]], list[dict]]], found: str,
              text: str = "text") -> DataFrame:
     """Each row of ``docs`` as the struct ``document``, beside what the annotator says of its text.
