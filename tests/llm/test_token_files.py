@@ -3,11 +3,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from tokenizers import Tokenizer
 
-from turnstile.llm.token_files import (SEQUENCES_PER_BATCH, TOKENIZER_FILE, SequenceFile, SequenceWriter, read_token_files,
+from turnstile.llm.token_files import (SEQUENCES_PER_BATCH, TOKENIZER_FILE, SequenceFile, SequenceWriter, WordEncoder, read_token_files,
                                        stored_token_digests, write_token_files)
 
 
@@ -63,8 +64,23 @@ def test_sequences_are_read_in_place(out_dir):
         writer.close()
     stored = SequenceFile(fs.LocalFileSystem(), path)
     for i in (0, SEQUENCES_PER_BATCH - 1, SEQUENCES_PER_BATCH, n - 1):
+        allocated = pa.total_allocated_bytes()
         sequence, mask = stored.sequence(i)
         want = ids[i * length:(i + 1) * length]
-        assert not sequence.flags.owndata and sequence[:len(want)].tolist() == want.tolist()
-        assert mask.tolist() == [j < len(want) for j in range(length)]
+        assert not sequence.flags.owndata and pa.total_allocated_bytes() == allocated
+        assert sequence[:len(want)].tolist() == want.tolist()
+        assert mask.to_pylist() == [j < len(want) for j in range(length)]
     assert stored.tokens(3, len(ids)).tolist() == ids[3:].tolist()
+
+
+def test_words_are_encoded_like_whole_texts(tokenizer_path):
+    rng = random.Random(8)
+    parts = ["tion", "que", "sch", "é", "ü", "ß", "ÿ", "ñ", "x", "the", "é", "ª", "µ", "ø", "Œ", "9", "-", "|", "'s", "É", "."]
+    texts = [" ".join("".join(rng.choice(parts) for _ in range(rng.randint(1, 6))) for _ in range(500)).encode() for _ in range(20)]
+    with open(tokenizer_path) as file:
+        definition = file.read()
+    whole = Tokenizer.from_str(definition)
+    ids, n_tokens = WordEncoder(definition, "uint16").encode([*texts, b"", b" \n"], 1)
+    expected = [[*whole.encode(text.decode(), add_special_tokens=False).ids, 1] for text in [*texts, b"", b" \n"]]
+    assert n_tokens.tolist() == [len(one) for one in expected]
+    assert ids.tolist() == [i for one in expected for i in one]

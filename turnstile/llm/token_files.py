@@ -11,8 +11,8 @@ were run again, are no part of the data.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from turnstile.llm.documents import read_documents, utf8
+from turnstile.llm.documents import read_documents, text_blocks, utf8
 from turnstile.workspace import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -37,16 +37,19 @@ END_ID = 1
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 
-# Punctuation that ends a word. Texts are split before it and at ASCII white space, which
-# leaves far fewer different words; both are bounds for the tokenizer too, since neither
-# side holds an apostrophe or a character that could combine with the other.
-WORD_END = re.compile(rb"(?s)[!-&(-/:-@\[-`{-~](?<=[A-Za-z].)[!-&(-/:-@\[-`{-~]*+(?![^ \t-\r])")
-# Stands between words that are encoded together; the tokenizer must know it as a token of its own.
+# Punctuation that ends a word, behind its last letter. Texts are split before it and at ASCII
+# white space, which leaves far fewer different words; both are bounds for the tokenizer too,
+# since neither side holds an apostrophe or a character that could combine with the other.
+WORD_END = r"([A-Za-z])([!-&(-/:-@\[-`{-~]+)([ \t-\r]|$)"
+# Lower-case Latin words, which normalization and splitting leave as they are.
+LETTERS_ONLY = "^[a-zß-öø-ÿ]+$"
+# Stands between other words that are encoded together; the tokenizer must know it as a token of its own.
 SEPARATOR = b"|"
-# Words encoded in one call, words whose ids a Python worker remembers, and bytes of text taken at once.
+# Words encoded in one call, and words whose ids a Python worker remembers.
 WORDS_AT_ONCE = 150
-WORDS_KEPT = 600_000
-TEXT_AT_ONCE = 4_000_000
+WORDS_KEPT = 400_000
+# Bytes of text taken at once; the more there are, the fewer words have to be looked up again.
+TEXT_AT_ONCE = 6_000_000
 
 INDEX = "part int, file string, n_tokens long, documents array<struct<doc_id:long,n_tokens:int>>"
 
@@ -106,11 +109,11 @@ class SequenceFile:
         self.reader = pa.ipc.open_file(pa.memory_map(path) if local else file_system.open_input_file(path))
         self.length = self.reader.schema.field("ids").type.list_size
 
-    def sequence(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids (without a copy) and the mask of sequence ``n``."""
+    def sequence(self, n: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the mask (true for ids of documents) of sequence ``n``, both in place; a mask takes a bit for each id."""
         batch = self.reader.get_batch(n // SEQUENCES_PER_BATCH)
         ids, mask = (batch.column(i)[n % SEQUENCES_PER_BATCH].values for i in (0, 1))
-        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+        return ids.to_numpy(), mask
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """The file's ids from ``start`` up to ``stop``, across sequences."""
@@ -129,6 +132,13 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
+def byte_characters() -> dict[int, int]:
+    """The character that byte-level tokenizers write for each byte: printable ones as they are, all others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    return dict(zip(printable, printable, strict=True)) | {byte: 256 + place for place, byte in enumerate(others)}
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has met."""
 
@@ -137,34 +147,69 @@ class WordEncoder:
         normalizer = self.tokenizer.normalizer
         self.lower_cases = normalizer is not None and normalizer.normalize_str("A") == "a"
         [self.separator_id] = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
+        # The same merges without normalization and splitting, which cost most of the time for a short word.
+        parts = json.loads(definition)
+        self.merges_only = _tokenizer(json.dumps(parts | {
+            "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
+        suffix = parts["model"]["end_of_word_suffix"]
+        self.characters = byte_characters() | {0x20: 0x20}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends_word[[number for token, number in parts["model"]["vocab"].items() if token.endswith(suffix)]] = True
+
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words of letters only, encoded as one text, which costs less than as many short ones."""
+        text = b" ".join(words).decode("latin-1").translate(self.characters)
+        ids = np.array(self.merges_only.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        return self._cut(ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of words without a separator, encoded as one text, which costs less than as many short ones."""
+        """The ids of any words without a separator, encoded as one text."""
         text = b"".join(word + b" " + SEPARATOR + b" " for word in words)
         ids = np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self.dtype)
-        ends = np.flatnonzero(ids == self.separator_id) * self.dtype.itemsize
-        stored, starts = ids.tobytes(), np.append(0, ends + self.dtype.itemsize)
-        return [stored[a:b] for a, b in zip(starts[:-1].tolist(), ends.tolist(), strict=True)]
-
-    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
-        """The ids of each text, closed by the end id."""
+        return self._cut(ids, np.flatnonzero(ids == self.separator_id) + 1, 1)
+
+    def _cut(self, ids: np.ndarray, ends: np.ndarray, dropped: int) -> list[bytes]:
+        """The ids up to each end, without the last ``dropped`` ones."""
+        stored, ends, size = ids.tobytes(), ends * self.dtype.itemsize, self.dtype.itemsize
+        return [stored[a:b - dropped * size] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    def _learn(self, words: pa.StringArray, as_bytes: list[bytes]) -> None:
+        """Encode the words that were not met before."""
+        of_letters = pc.match_substring_regex(words, LETTERS_ONLY).to_pylist()
+        new: tuple[list[bytes], ...] = [], []
+        for word, plain in zip(as_bytes, of_letters, strict=True):
+            if word not in self.known:
+                new[plain].append(word)
+        with_separator = [word for word in new[False] if SEPARATOR in word]
+        others = [word for word in new[False] if SEPARATOR not in word]
+        for some, encode in ((new[True], self._encode_plain), (others, self._encode_words)):
+            for first in range(0, len(some), WORDS_AT_ONCE):
+                words = some[first:first + WORDS_AT_ONCE]
+                self.known.update(zip(words, encode(words), strict=True))
+        for word in with_separator:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            self.known[word] = np.array(ids, self.dtype).tobytes()
+
+    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each closed by the end id, and how many belong to each text."""
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
+            self.known = {b"": b""}
+        joined = pa.array(texts, pa.binary()).cast(pa.string())
         if self.lower_cases:
-            texts = [text.lower() for text in texts]
-        split = [WORD_END.sub(rb" \g<0>", text).split() for text in texts]
-        new = [word for word in set().union(*split) if word not in self.known]
-        plain = [word for word in new if SEPARATOR not in word]
-        for first in range(0, len(plain), WORDS_AT_ONCE):
-            some = plain[first:first + WORDS_AT_ONCE]
-            self.known.update(zip(some, self._encode_words(some), strict=True))
-        for word in new:
-            if SEPARATOR in word:
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                self.known[word] = np.array(ids, self.dtype).tobytes()
-        end = np.array([end_id], self.dtype).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, self.dtype) for words in split]
+            joined = pc.ascii_lower(joined)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(joined, WORD_END, r"\1 \2\3"))
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.binary()).to_pylist()
+        self._learn(words.dictionary, different)
+        known = [self.known[word] for word in different]
+        sizes = np.array([len(ids) for ids in known], np.int64) // self.dtype.itemsize
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                       pa.array(np.frombuffer(b"".join(known), self.dtype)))
+        token_ends = np.append(0, np.cumsum(sizes[words.indices.to_numpy()]))
+        text_ends = token_ends[split.offsets.to_numpy()[1:] - split.offsets[0].as_py()]
+        return (np.insert(ids.take(words.indices).flatten().to_numpy(), text_ends, end_id),
+                np.diff(text_ends, prepend=0) + 1)
 
 
 @cache
@@ -173,19 +218,6 @@ def word_encoder(definition: str, dtype: str) -> WordEncoder:
     return WordEncoder(definition, dtype)
 
 
-def _text_blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """Consecutive texts of about TEXT_AT_ONCE bytes together."""
-    some, size = [], 0
-    for text in texts:
-        some.append(text)
-        size += len(text)
-        if size >= TEXT_AT_ONCE:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: str = "text", end_id: int = END_ID,
                       sequence_length: int = SEQUENCE_LENGTH) -> None:
     """Encode the texts in ascending order of ``doc_id`` into files in ``folder``.
@@ -216,10 +248,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: s
                 sink = file_system.open_output_stream(f"{path}/{name}")
                 writer = SequenceWriter(sink, sequence_length, dtype)
             lengths = []
-            for texts in _text_blocks(utf8(batch.column(1))):
-                for ids in encoder.encode(texts, end_id):
-                    writer.append(ids)
-                    lengths.append(len(ids))
+            for texts in text_blocks(utf8(batch.column(1)), TEXT_AT_ONCE):
+                ids, n_tokens = encoder.encode(texts, end_id)
+                writer.append(ids)
+                lengths += n_tokens.tolist()
             documents += [{"doc_id": d, "n_tokens": n} for d, n in zip(batch.column(0).to_pylist(), lengths, strict=True)]
         if writer is not None:
             writer.close()
@@ -236,8 +268,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One count for each file, however many documents it holds.
     sizes = index.select("part", "n_tokens").orderBy("part").collect()
     starts = dict(zip((size.part for size in sizes), accumulate((size.n_tokens for size in sizes), initial=0), strict=False))
-    # One file to a task: each row names a whole file.
-    files = index.select("part", "file", "documents").repartition(max(1, len(sizes)), "file")
+    # Each row names a whole file, and each file has a task of its own.
+    files = index.select("part", "file", "documents").repartitionByRange(max(1, len(sizes)), "part")
     out = "doc_id long, start long, ids array<int>"
     schema = arrow_schema(out)
 
