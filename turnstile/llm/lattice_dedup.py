@@ -38,7 +38,7 @@ BLOCK_MEMBERS = 1000
 NEIGHBOURS = np.array([*(np.bincount(axes, signs, 8) for axes in combinations(range(8), 2) for signs in product((1, -1), repeat=2)),
                        *(steps for steps in product((0.5, -0.5), repeat=8) if sum(steps) % 2 == 0)])
 
-PLACED = "cell long, at_home boolean, node long, copies long, embedding array<double>"
+PLACED = "cell long, at_home boolean, node long, copies long"
 MET = "node long, links long, near long"
 
 
@@ -175,8 +175,8 @@ def count_links(distinct: DataFrame, min_cosine: float = MIN_COSINE, tables: int
     Each row (``node``, ``links``, ``near``) tells of some of a node's links: the copies that they lead to
     in total, and a node that they connect it with.
     """
-    placed = distinct.select("node", "copies", F.col("embedding").cast("array<double>")).mapInArrow(
-        lambda batches: _place(batches, tables, visits), PLACED)
+    placed = distinct.select("node", "copies", "embedding").mapInArrow(
+        lambda batches: _place(batches, tables, visits), f"{PLACED}, embedding {distinct.schema['embedding'].dataType.simpleString()}")
     full = placed.groupBy("cell").count().where(F.col("count") > block_members)
     full = materialize(full.select("cell", F.ceil(F.col("count") / block_members).cast("int").alias("parts")), "full-cells")
     dealt = placed.join(full, "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn(
