@@ -233,7 +233,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                             some, size = [], 0
                     yield pa.RecordBatch.from_pylist(some, schema=arrow_schema)
 
-    return index.repartition(max(1, index.count()), "archive").mapInArrow(run, schema)
+    # Archives are sorted into as many ranges as there are, so each has a task of its own.
+    return index.repartitionByRange(max(1, index.count()), "archive").mapInArrow(run, schema)
 
 
 def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
