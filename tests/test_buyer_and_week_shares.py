@@ -4,8 +4,11 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from turnstile.functions import instants
 from turnstile.plans import jobs
+from turnstile.sources.tables import read_table
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -32,15 +35,18 @@ def test_weekly_sales_share(spark, folder, rows):
 
 
 def test_repeat_buyer_share(spark, folder, rows):
-    sellers = defaultdict(set)
-    for r in spark.read.parquet(f"{folder}/ticket_events.parquet").select("id", "seller_id").collect():
-        sellers[r.id].add(r.seller_id)
+    held = defaultdict(set)
+    events = read_table(spark, folder, "ticket_events").withColumn("start", instants.parse_instant(F.col("start")))
+    for r in events.select("id", "seller_id", "seller_category", "start").collect():
+        if r.seller_category not in (None, "internal"):
+            held[r.id].add((r.seller_id, r.start))
     visits, buyers, repeat = defaultdict(set), defaultdict(set), defaultdict(set)
     for r in rows:
         if r.email is not None:
             buyers[r.event_id].add(r.email)
-            for seller in sellers[r.event_id] - {None}:
-                visits[r.email, seller].add((r.event_id, r.start))
+            for seller, start in held[r.event_id]:
+                if seller is not None:
+                    visits[r.email, seller].add((r.event_id, start))
     for (email, _), seen in visits.items():
         for event, start in seen:
             if start and any(other != event and before and before < start for other, before in seen):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import instants, stats
-from . import features as feat
+from . import features as feat, filters
 from .ranking import exact_quantiles
 
 
@@ -213,10 +213,13 @@ def repeat_buyer_share(features: DataFrame, events: DataFrame) -> DataFrame:
 
     A buyer's events are compared with the two that start first, so no pairs of
     events are made. Events without a start or a seller are neither earlier nor later.
+    Sellers and starts come from the external rows of ``events``. Buyers are reduced to
+    one row for each event before those are joined, whatever an event's number of orders.
     """
-    sellers = events.select(F.col("id").alias("event_id"), "seller_id").distinct()
-    visits = features.where(F.col("email").isNotNull()).join(sellers, "event_id").groupBy("email", "seller_id", "event_id").agg(
-        F.min("start").alias("start"), F.max("start").alias("last_start"))
+    held = filters.external_events(events).select(
+        F.col("id").alias("event_id"), "seller_id", instants.parse_instant(F.col("start")).alias("start"))
+    held = held.groupBy("event_id", "seller_id").agg(F.min("start").alias("start"), F.max("start").alias("last_start"))
+    visits = features.where(F.col("email").isNotNull()).select("email", "event_id").distinct().join(held, "event_id")
     started = visits.where(F.col("start").isNotNull() & F.col("seller_id").isNotNull())
     buyer = ["email", "seller_id"]
     first = started.groupBy(*buyer).agg(F.min(F.struct("start", "event_id")).alias("first"))

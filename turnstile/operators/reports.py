@@ -259,9 +259,8 @@ def event_daily_sales_curve(rows: DataFrame) -> DataFrame:
 
 def oversold_events(features: DataFrame) -> DataFrame:
     """Events whose tickets exceed a positive capacity, with the excess."""
-    # A fixed-width first() keeps this a hash aggregate.
     agg = features.groupBy("event_id").agg(
-        first_value("max_amount", ordered=False), stats.count_total(F.col("ticket_count")).alias("total_tickets"))
+        first_value("max_amount", ordered=_ordered(features)), stats.count_total(F.col("ticket_count")).alias("total_tickets"))
     return (agg.where((F.col("max_amount") > 0) & (F.col("total_tickets") > F.col("max_amount")))
             .select("event_id", "max_amount", "total_tickets",
                     (F.col("total_tickets") - F.col("max_amount")).alias("excess")))
@@ -321,7 +320,7 @@ FROM (SELECT event_id, days_before_event, CAST(sum(ticket_count) AS BIGINT) AS t
 
 def _sell_through_sql(tickets: str, capacity: str) -> str:
     return (f"CASE WHEN {capacity} IS NULL THEN NULL WHEN {capacity} = 0 THEN "
-            f"(CASE WHEN {tickets} > 0 THEN 1.0 WHEN {tickets} < 0 THEN -'infinity'::DOUBLE END) "
+            f"(CASE WHEN {tickets} <> 0 THEN 1.0 END) "
             f"ELSE least({tickets} / {capacity}, 1.0) END")
 
 

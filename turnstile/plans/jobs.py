@@ -172,7 +172,7 @@ def event_daily_sales_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversold_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose tickets exceed capacity."""
-    return reports.oversold_events(_features(spark, data_dir))
+    return reports.oversold_events(_ordered_features(spark, data_dir))
 
 
 # --- data quality --------------------------------------------------------------------------
