@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -66,3 +67,15 @@ def test_masking_keeps_everything_else(make_docs):
 def test_empty_table(make_docs):
     assert find_secrets(make_docs(["x"]).limit(0)).count() == 0
     assert list(STRONG_KINDS) == ["assign", "access", "hex"]
+
+
+def test_time_grows_with_the_matches(make_docs):
+    rng = random.Random(9)
+    hashes = [f"{rng.getrandbits(128):032x}" for _ in range(150_000)]
+    text = "é " + " ".join(hashes) + " end"
+    started = time.monotonic()
+    [found] = find_secrets(make_docs([text])).select("strong", "spans").collect()
+    assert [tuple(s) for s in found.strong] == [(2 + 33 * i, 2, 34 + 33 * i) for i in range(len(hashes))]
+    [masked] = mask_secrets(make_docs([text])).select("text").collect()
+    assert masked.text == "é " + " ".join([MASK] * len(hashes)) + " end"
+    assert time.monotonic() - started < 60

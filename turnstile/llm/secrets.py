@@ -10,9 +10,10 @@ Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.documents import read_documents
@@ -36,31 +37,65 @@ ORDER = {kind: place for place, kind in enumerate(KINDS)}
 # How far apart, in characters, the parts of one credential may start.
 SCOPE = 300
 MASK = "[SECRET]"
+# Matches that one block of a running sum holds.
+BLOCK_ITEMS = 128
 
 SPAN = "struct<start:int,kind_no:int,end:int>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, start: Column, state: str, step: Callable[[Column, Column], Column]) -> Column:
+    """The states (of type ``state``) after each of the items.
+
+    Appending copies what was there before, so only the states at which blocks of
+    items start are gathered one by one, and then those within each block.
+    """
+    first = start.cast(state)
+
+    def add_start(starts: Column, block: Column) -> Column:
+        return F.concat(starts, F.array(F.aggregate(block, F.element_at(starts, -1), step)))
+
+    def within(block: Column, at: Column) -> Column:
+        states = F.aggregate(block, F.array(at), lambda done, item: F.concat(done, F.array(step(F.element_at(done, -1), item))))
+        return F.slice(states, 2, BLOCK_ITEMS)
+
+    def in_blocks(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(first), add_start)
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), within))
+
+    def cut(given: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(given), F.lit(1)), F.lit(BLOCK_ITEMS))
+        return F.transform(firsts, lambda place: F.slice(given, place, BLOCK_ITEMS))
+
+    return _bound(_bound(items, cut), in_blocks)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """The spans of one kind, leftmost first and without overlap.
 
-    Spark returns matches without their places, which follow from the lengths of
-    the matches and of the gaps that splitting at them leaves.
+    Spark finds the matches and the gaps between them; a span's place is the sum
+    of what stands before it.
     """
     pattern, group, least, _ = KINDS[kind]
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    none = F.array().cast(f"array<{SPAN}>")
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(ORDER[kind]).alias("kind_no"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
+    def after(last: Column, part: Column) -> Column:
+        start = last["end"] + F.length(part["gap"])
+        return F.struct(start.alias("start"), F.lit(ORDER[kind]).alias("kind_no"),
+                        (start + F.coalesce(F.length(part["match"]), F.lit(0))).alias("end"),
+                        F.coalesce(F.length(part["value"]) >= least, F.lit(False)).alias("counts"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    nowhere = F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(False))
+    placed = _running(parts, nowhere, "struct<start:int,kind_no:int,end:int,counts:boolean>", after)
+    found = F.transform(F.filter(placed, lambda s: s["counts"]), lambda s: F.struct(
+        s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end")))
+    return F.when(text.rlike(pattern), found).otherwise(F.array()).cast(f"array<{SPAN}>")
 
 
 def _role(kind_no: Column) -> Column:
@@ -86,9 +121,14 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     return weak.join(reach, ["row", "cell"]).where(near).select("row", "part").distinct()
 
 
-def _without_covered(spans: Column, strong: Column) -> Column:
-    """Weak spans that touch no strong one."""
-    return F.filter(spans, lambda weak: ~F.exists(strong, lambda s: (s["start"] < weak["end"]) & (weak["start"] < s["end"])))
+def _without_covered(parts: DataFrame) -> DataFrame:
+    """``parts`` (``row`` and ``part``) without the weak ones that overlap a strong one."""
+    strong, start = F.col("part.kind_no") < len(STRONG_KINDS), F.col("part.start")
+    whole = Window.partitionBy("row")
+    before = F.max(F.when(strong, F.col("part.end"))).over(whole.orderBy(start))
+    after = F.min(F.when(strong, start)).over(whole.orderBy(start.desc()))
+    free = F.coalesce(before <= start, F.lit(True)) & F.coalesce(after >= F.col("part.end"), F.lit(True))
+    return parts.withColumn("stays", strong | free).where("stays").select("row", "part")
 
 
 def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -105,9 +145,9 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
     scanned = scanned.select("document", "row",
                              F.array_sort(F.concat(*[_spans(F.col("whole"), kind) for kind in STRONG_KINDS])).alias("strong"),
                              F.concat(*[_spans(F.col("whole"), kind) for kind in WEAK_KINDS]).alias("weak"))
-    scanned = materialize(scanned.withColumn("weak", _without_covered(F.col("weak"), F.col("strong"))), "secret-candidates")
+    scanned = materialize(scanned, "secret-candidates")
     parts = scanned.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("part"))
-    linked = link_parts(parts, scope).groupBy("row").agg(F.collect_list("part").alias("linked"))
+    linked = link_parts(_without_covered(parts), scope).groupBy("row").agg(F.collect_list("part").alias("linked"))
     spans = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(f"array<{SPAN}>"))))
     # Only rows with weak candidates are joined; all others stay where they are.
     undecided = scanned.where(F.size("weak") > 0).join(linked, "row", "left").select("document", "strong", spans.alias("spans"))
@@ -116,16 +156,22 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
 
 def mask_spans(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by a mask; overlapping spans share one."""
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(span["start"] >= done["at"], F.struct(
-            span["end"].alias("at"), F.concat(done["parts"], F.array(gap, F.lit(MASK))).alias("parts"))).otherwise(
-            F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["parts"].alias("parts")))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(spans, start, add, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    def after(last: Column, span: Column) -> Column:
+        opens = span["start"] >= last["end"]
+        return F.struct(last["end"].alias("gap"), span["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), opens.alias("opens"))
+
+    def masked(found: Column) -> Column:
+        # Four bytes for each character, so that a piece is found without reading what stands before it.
+        def piece(encoded: Column, first: Column, last: Column) -> Column:
+            return F.decode(F.substring(encoded, 4 * first + 1, 4 * (last - first)), "UTF-32")
+
+        return _bound(F.encode(text, "UTF-32"), lambda encoded: F.concat(
+            F.array_join(F.transform(F.filter(found, lambda s: s["opens"]), lambda s: F.concat(piece(encoded, s["gap"], s["start"]), F.lit(MASK))), ""),
+            piece(encoded, F.element_at(found, -1)["end"], F.length(text))))
+
+    nowhere = F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(False))
+    merged = _running(spans, nowhere, "struct<gap:int,start:int,end:int,opens:boolean>", after)
+    return F.when(F.size(spans) > 0, _bound(merged, masked)).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
