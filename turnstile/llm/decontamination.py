@@ -3,8 +3,8 @@
 Patterns are windows of consecutive benchmark words, and the search runs over
 words rather than characters. Each step looks at the block of two words that
 ends the current position: the shift table says how far no window can end, and
-only where the shift is zero are the windows that end in that block compared
-word by word. Clean text is therefore crossed about nine words at a time.
+only where the shift is zero is the text compared with the windows that end in that
+block, among which a hash of the whole window picks the one to compare. Clean text is therefore crossed about nine words at a time.
 """
 
 from __future__ import annotations
@@ -20,41 +20,39 @@ from turnstile.llm.documents import alphanumeric_words, annotate, read_documents
 from turnstile.workspace import materialize, release
 
 WINDOW_WORDS = 10
-# Windows, once for each item that holds them, searched for in one pass; this bounds what is sent to the executors at once.
-WINDOWS_PER_PASS = 1_000_000
+# Bytes of windows and item ids searched for in one pass, about 250,000 windows. This bounds what is sent to the
+# executors at once; a Python worker needs about five times as much memory for its tables.
+BYTES_PER_PASS = 20_000_000
 
 FOUND = "n_words long, ranges array<struct<start:int,end:int>>, items array<string>"
 
 
 class WindowSearch:
-    """Wu-Manber tables for windows of one length."""
-
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]]):
-        self.items = windows
-        self.length = len(next(iter(windows)))
-        self.block = min(2, self.length)
-        self.longest_shift = self.length - self.block + 1
-        self.shifts: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], list[tuple[bytes, ...]]] = {}
+    """Wu-Manber tables for windows of one length, each given as its words joined by spaces."""
+
+    def __init__(self, length: int, windows: dict[bytes, tuple[str, ...]]):
+        self.items, self.length = windows, length
+        self.block = min(2, length)
+        self.longest_shift = length - self.block + 1
+        self.shifts: dict[bytes, int] = {}
         for window in windows:
-            for end in range(self.block, self.length + 1):
-                block = window[end - self.block:end]
-                self.shifts[block] = min(self.shifts.get(block, self.longest_shift), self.length - end)
-            self.buckets.setdefault(window[-self.block:], []).append(window)
+            words = window.split(b" ")
+            for end in range(self.block, length + 1):
+                block = b" ".join(words[end - self.block:end])
+                self.shifts[block] = min(self.shifts.get(block, self.longest_shift), length - end)
 
-    def occurrences(self, words: tuple[bytes, ...]) -> Iterator[tuple[int, tuple[bytes, ...]]]:
-        """Each place (in words) where a window stands, with the window."""
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, tuple[str, ...]]]:
+        """Each place (in words) where a window stands, with the items that hold it."""
         end, stop, block = self.length, len(words), self.block
-        shifts, longest = self.shifts, self.longest_shift
+        shifts, longest, items = self.shifts, self.longest_shift, self.items
         while end <= stop:
-            shift = shifts.get(words[end - block:end], longest)
+            shift = shifts.get(b" ".join(words[end - block:end]), longest)
             if shift:
                 end += shift
                 continue
-            start = end - self.length
-            for window in self.buckets[words[end - block:end]]:
-                if words[start:end] == window:
-                    yield start, window
+            found = items.get(b" ".join(words[end - self.length:end]))
+            if found:
+                yield end - self.length, found
             end += 1
 
 
@@ -73,9 +71,10 @@ def _windows(items: DataFrame, item_id: str, text: str, length: int) -> DataFram
 
 
 def _passes(windows: DataFrame, size: int) -> Iterator[pa.Table]:
-    """The pairs of windows and items, about ``size`` at a time; one empty table if there are none."""
+    """The pairs of windows and items, about ``size`` bytes at a time; one empty table if there are none."""
     stored = materialize(windows, "benchmark-windows")
-    parts = max(1, math.ceil(stored.count() / size))
+    total = stored.agg(F.sum(F.octet_length("window") + F.octet_length("item"))).first()[0] or 0
+    parts = max(1, math.ceil(total / size))
     for part in range(parts):
         yield stored.where(F.pmod(F.xxhash64("window", "item"), F.lit(parts)) == part).toArrow()
     release(stored)
@@ -92,19 +91,22 @@ def _merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _searcher(windows):
-    by_length: dict[int, dict] = {}
-    for joined, item in zip(windows.value["window"].to_pylist(), windows.value["item"].to_pylist(), strict=True):
-        window = tuple(joined.split(b" "))
-        by_length.setdefault(len(window), {}).setdefault(window, set()).add(item)
-    searches = [WindowSearch(group) for group in by_length.values()]
+    by_length: dict[int, dict[bytes, tuple[str, ...]]] = {}
+    groups: dict[tuple[str, ...], tuple[str, ...]] = {}
+    for window, item in zip(windows.value["window"].to_pylist(), windows.value["item"].to_pylist(), strict=True):
+        of_length = by_length.setdefault(window.count(b" ") + 1, {})
+        items = (*of_length.get(window, ()), item)
+        # Windows of the same items share one list of them.
+        of_length[window] = groups.setdefault(items, items)
+    searches = [WindowSearch(length, group) for length, group in by_length.items()]
 
     def search(text: bytes) -> dict:
-        words = tuple(alphanumeric_words(text))
+        words = alphanumeric_words(text)
         ranges, items = [], set()
         for one in searches:
-            for start, window in one.occurrences(words):
+            for start, found in one.occurrences(words):
                 ranges.append((start, start + one.length))
-                items |= one.items[window]
+                items.update(found)
         return {"n_words": len(words), "ranges": [{"start": s, "end": e} for s, e in _merge(ranges)], "items": sorted(items)}
 
     return lambda texts: [search(text) for text in texts]
@@ -112,7 +114,7 @@ def _searcher(windows):
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                             item_text: str = "text", window_words: int = WINDOW_WORDS,
-                            windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
+                            bytes_per_pass: int = BYTES_PER_PASS) -> DataFrame:
     """Each row of ``docs`` as ``document``, with the benchmark passages in it as ``found``.
 
     A window is ``window_words`` consecutive words of an item; a shorter item is
@@ -120,24 +122,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     the word ranges that windows cover (merged within a pass), and the ids (as text, sorted) of
     the items they come from. NULL and empty texts have no words; a NULL item id
     counts as an empty one; repeated items count once. A benchmark with more than
-    ``windows_per_pass`` windows, counted once for each item that holds them, is
+    ``bytes_per_pass`` bytes of windows, counted once for each item that holds them, is
     searched for in several passes over the documents, each of which keeps what the
     earlier ones found. Tasks cut the items into windows; the driver only hands on
     those of one pass at a time.
     """
     context = docs.sparkSession.sparkContext
-    passes = _passes(_windows(benchmark, item_id, item_text, window_words), windows_per_pass)
+    passes = _passes(_windows(benchmark, item_id, item_text, window_words), bytes_per_pass)
     first = context.broadcast(next(passes))
     result = annotate(docs, lambda: _searcher(first), FOUND, text)
     for block in passes:
         windows = context.broadcast(block)
         earlier = materialize(result, "benchmark-pass")
-        again = annotate(earlier.select("document.*", F.col("found").alias("__earlier")),
-                         lambda windows=windows: _searcher(windows), FOUND, text)
-        result = again.select(
-            F.struct(*[F.col(f"document.`{c}`") for c in docs.columns]).alias("document"),
-            F.struct("found.n_words", F.concat("document.__earlier.ranges", "found.ranges").alias("ranges"),
-                     F.array_sort(F.array_union("document.__earlier.items", "found.items")).alias("items")).alias("found"))
+        again = annotate(earlier.select("document", "found", F.col(f"document.`{text}`").alias("text")),
+                         lambda windows=windows: _searcher(windows), FOUND)
+        before = "document.found"
+        result = again.select("document.document", F.struct(
+            "found.n_words", F.concat(f"{before}.ranges", "found.ranges").alias("ranges"),
+            F.array_sort(F.array_union(f"{before}.items", "found.items")).alias("items")).alias("found"))
     return result
 
 
