@@ -11,6 +11,7 @@ the ball has members, however many copies a document has.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 SHINGLES_AT_ONCE = 50_000
+# Fingerprints whose variants one task emits.
+FINGERPRINTS_AT_ONCE = 20_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -61,7 +64,9 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     if max_bits % 2:
         raise ValueError("max_bits must be even: a variant lies half-way between two fingerprints")
     masks = F.array(*[F.lit(mask) for mask in _ball(max_bits // 2)])
-    variants = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
+    # The table is small beside its variants, so it is spread by what they amount to.
+    tasks = math.ceil(fingerprints.count() / FINGERPRINTS_AT_ONCE)
+    variants = fingerprints.repartition(max(1, tasks), "fingerprint").select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     meetings = variants.groupBy("variant").agg(F.collect_set("fingerprint").alias("met")).where(F.size("met") > 1)
     links = meetings.select(F.array_min("met").alias("a"), F.explode("met").alias("b")).where("a != b").distinct()
