@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (approx, audience, explore, features as feat, filters, ingest, insights, models, offers,
-                         planning, quality, recommend, reports, validation)
+from ..operators import (approx, audience, explore, features as feat, filters, history, ingest, insights, models, names, offers,
+                         pace, planning, quality, recommend, reports, selling_out, validation)
 from ..sources.sinks import json_records
 from ..sources.tables import read_table
 from ..workspace import materialize, scratch_path
@@ -170,6 +170,21 @@ def event_daily_sales_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.event_daily_sales_curve(_report_rows(spark, data_dir))
 
 
+def time_to_sell_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller category and day of sales: the share of events still unsold."""
+    return selling_out.time_to_sell_out(_t(spark, data_dir, "ticket_orders"), _t(spark, data_dir, "ticket_events"))
+
+
+def sales_pace_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: the days on which its sales settled at a new pace."""
+    return pace.sales_pace_breaks(_features(spark, data_dir))
+
+
+def misspelt_buyer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer names that are probably misspellings of a more frequent name at the same postal code."""
+    return names.misspelt_buyer_names(_t(spark, data_dir, "ticket_orders"))
+
+
 def oversold_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose tickets exceed capacity."""
     return reports.oversold_events(_ordered_features(spark, data_dir))
@@ -452,6 +467,11 @@ def orders_upsert_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.orders_upsert_from_pages(ingest_order_pages(spark, data_dir))
 
 
+def order_event_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its event as it was when the order was placed."""
+    return history.order_event_at_purchase(orders_upsert_from_pages(spark, data_dir), ingest_event_pages(spark, data_dir))
+
+
 def order_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose state changed between fetches."""
     return ingest.order_state_changes(_t(spark, data_dir, "order_pages"))
