@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.documents import read_documents
@@ -121,14 +121,29 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     return weak.join(reach, ["row", "cell"]).where(near).select("row", "part").distinct()
 
 
-def _without_covered(parts: DataFrame) -> DataFrame:
-    """``parts`` (``row`` and ``part``) without the weak ones that overlap a strong one."""
-    strong, start = F.col("part.kind_no") < len(STRONG_KINDS), F.col("part.start")
-    whole = Window.partitionBy("row")
-    before = F.max(F.when(strong, F.col("part.end"))).over(whole.orderBy(start))
-    after = F.min(F.when(strong, start)).over(whole.orderBy(start.desc()))
-    free = F.coalesce(before <= start, F.lit(True)) & F.coalesce(after >= F.col("part.end"), F.lit(True))
-    return parts.withColumn("stays", strong | free).where("stays").select("row", "part")
+def _without_covered(weak: Column, strong: Column) -> Column:
+    """Weak spans that touch no strong one.
+
+    In order of their starts, a span must start behind the ends of all strong ones
+    before it, and end before the start of the next strong one.
+    """
+    state = "struct<start:int,kind_no:int,end:int,bound:int>"
+
+    def walk(spans: Column, first_bound: int, bound: Callable[[Column, Column], Column]) -> Column:
+        def after(last: Column, span: Column) -> Column:
+            new = F.when(span["kind_no"] < len(STRONG_KINDS), bound(last["bound"], span)).otherwise(last["bound"])
+            return F.struct(span["start"].alias("start"), span["kind_no"].alias("kind_no"), span["end"].alias("end"), new.alias("bound"))
+        return _running(spans, F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(first_bound)), state, after)
+
+    def is_strong(span: Column) -> Column:
+        return span["kind_no"] < len(STRONG_KINDS)
+
+    forward = walk(F.array_sort(F.concat(strong, weak)), 0, lambda last, span: F.greatest(last, span["end"]))
+    open_before = F.filter(forward, lambda s: is_strong(s) | (s["bound"] <= s["start"]))
+    backward = walk(F.reverse(open_before), 2**31 - 1, lambda last, span: span["start"])
+    free = F.transform(F.filter(backward, lambda s: ~is_strong(s) & (s["bound"] >= s["end"])), lambda s: F.struct(
+        s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end")))
+    return F.when((F.size(weak) > 0) & (F.size(strong) > 0), free.cast(f"array<{SPAN}>")).otherwise(weak)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -145,9 +160,9 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
     scanned = scanned.select("document", "row",
                              F.array_sort(F.concat(*[_spans(F.col("whole"), kind) for kind in STRONG_KINDS])).alias("strong"),
                              F.concat(*[_spans(F.col("whole"), kind) for kind in WEAK_KINDS]).alias("weak"))
-    scanned = materialize(scanned, "secret-candidates")
+    scanned = materialize(scanned.withColumn("weak", _without_covered(F.col("weak"), F.col("strong"))), "secret-candidates")
     parts = scanned.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("part"))
-    linked = link_parts(_without_covered(parts), scope).groupBy("row").agg(F.collect_list("part").alias("linked"))
+    linked = link_parts(parts, scope).groupBy("row").agg(F.collect_list("part").alias("linked"))
     spans = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(f"array<{SPAN}>"))))
     # Only rows with weak candidates are joined; all others stay where they are.
     undecided = scanned.where(F.size("weak") > 0).join(linked, "row", "left").select("document", "strong", spans.alias("spans"))
