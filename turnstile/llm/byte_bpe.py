@@ -15,10 +15,12 @@ only the ids around a cut have to be made anew.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.llm.documents import read_documents
+from turnstile.llm.documents import read_documents, release_memory
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -40,6 +42,9 @@ PIECES_AT_ONCE = 50_000
 TOKENS_AT_ONCE = 1_000_000
 MEMORY = "200MB"
 
+# Pieces whose ids a Python worker remembers: the first ones that it meets, which include the frequent ones.
+PIECES_KEPT = 50_000
+
 # Pieces of more bytes are encoded in parts of this size, and so many ids on each side of a cut are first made anew.
 PART_BYTES = 512
 SEAM_TOKENS = 8
@@ -170,6 +175,26 @@ def _encode_any(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_ids: np.nd
     return pa.concat_arrays([short, pa.array(long, short.type)]).take(pa.array(places))
 
 
+@cache
+def _remembered(ranks_digest: str) -> dict[bytes, bytes]:
+    """The ids (as 32-bit numbers) of pieces met before, kept as long as the Python worker, which runs one task after another."""
+    return {}
+
+
+def _encode_new(pieces: pa.Array, known: dict[bytes, bytes], encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each piece, of which only those not met before are encoded."""
+    keys = pieces.cast(pa.binary()).to_pylist()
+    new = [key for key in keys if key not in known]
+    fresh: dict[bytes, bytes] = {}
+    if new:
+        encoded = encode(pa.array(new, pa.binary()).cast(pa.string()))
+        stored, ends = encoded.flatten().to_numpy().tobytes(), (4 * (encoded.offsets.to_numpy() - encoded.offsets[0].as_py())).tolist()
+        fresh = dict(zip(new, map(stored.__getitem__, map(slice, ends[:-1], ends[1:])), strict=True))
+    ids = [fresh[key] if key in fresh else known[key] for key in keys]
+    known.update((key, fresh[key]) for key in new[:max(0, PIECES_KEPT - len(known))])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
 def _join_lists(lists: pa.ListArray, picked: pa.Array, ends: np.ndarray) -> pa.ListArray:
     """Lists made of the picked ones; ``ends`` says how many of ``picked`` are over after each."""
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)[picked.to_numpy()]
@@ -189,16 +214,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Data
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("document"),
         F.coalesce(F.regexp_extract_all(F.col(text), F.lit(SPLIT_PATTERN), F.lit(0)), F.array().cast("array<string>")).alias("pieces"))
     schema = T.StructType([rows.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    ranks_digest = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, tokens = tables.value
+        known = _remembered(ranks_digest)
         with _database(merges=merges) as db:
             for batch in batches:
                 pieces = batch.column(1)
                 different = pieces.flatten().dictionary_encode()
                 ends = np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64))
-                ids = _join_lists(_encode_any(db, different.dictionary, byte_ids, tokens), different.indices, ends)
+                encoded = _encode_new(different.dictionary, known, lambda new: _encode_any(db, new, byte_ids, tokens))
+                ids = _join_lists(encoded, different.indices, ends)
                 yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["document", "ids"])
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -231,6 +260,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Dat
                     for text_no, chars in db.execute(DECODE_SQL).fetchall():
                         decoded[first + text_no] = chars.encode("latin-1")
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], schema.names)
+        release_memory()
 
     return encoded.mapInArrow(run, schema)
 

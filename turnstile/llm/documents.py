@@ -6,6 +6,7 @@ lower-casing and splitting run in C. A NULL text is an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ LOWER_ALPHANUMERIC = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in
 
 # Bytes of text that operators take at once where they need much more memory than the text itself.
 TEXT_AT_ONCE = 4_000_000
+# Rows whose texts are unpacked at once.
+ROWS_AT_ONCE = 2_000
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -43,6 +46,14 @@ def text_blocks(texts: list[bytes], size: int = TEXT_AT_ONCE) -> Iterator[list[b
         yield some
 
 
+def release_memory() -> None:
+    """Hand back memory kept in reserve, by Arrow and where the system's allocator can; the Python worker lives on for other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def annotate(docs: DataFrame, new_annotator: Callable[[], Callable[[list[bytes]], list[dict]]], found: str,
              text: str = "text") -> DataFrame:
     """Each row of ``docs`` as the struct ``document``, beside what the annotator says of its text.
@@ -59,10 +70,11 @@ def annotate(docs: DataFrame, new_annotator: Callable[[], Callable[[list[bytes]]
         from pyspark.sql.pandas.types import to_arrow_type
 
         annotator, arrow_type = new_annotator(), to_arrow_type(found_type)
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
             document = batch.column(0)
             records = annotator(utf8(document.field(text)))
             yield pa.RecordBatch.from_arrays([document, pa.array(records, arrow_type)], ["document", "found"])
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
