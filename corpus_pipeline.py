@@ -16,27 +16,27 @@ from turnstile.workspace import materialize, release
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in which no language can be identified."""
+    """Drops documents in which no language can be identified, so NULL and empty texts and those without letters."""
     return language_id.drop_unidentified(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group."""
+    """Keeps one document of each near-duplicate group; NULL and empty texts would form one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
+    """Drops documents that hold a passage of the benchmark; NULL and empty texts hold none and stay."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Masks secrets in the texts; no document goes."""
+    """Masks secrets in the texts; no document goes, and NULL and empty texts stay as they are."""
     return secrets.mask_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's token ids, and whether they decode to its text."""
+    """Every document's token ids, and whether they decode to its text; NULL and empty texts have no ids."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_rank_path())
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
     tokens = byte_bpe.decode(byte_bpe.encode(docs.withColumn("text_sha256", digest), ranks), ranks)
