@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+from turnstile.llm import language_id
 from turnstile.llm.language_id import (document_languages, drop_unidentified, fit_profiles, identify_languages, ngram_counts,
                                        select_languages)
 
@@ -56,6 +57,16 @@ def test_long_texts_are_counted_whole():
     assert letters == 1_400_000 and counts.sum() > 5 * 700_000
 
 
+@pytest.mark.parametrize("at_once", [1, 2, 7, 50])
+def test_counts_do_not_depend_on_where_a_text_is_cut(monkeypatch, at_once):
+    texts = [b"", b"a", b"1 2", b"ab, cd -- ef9gh", ("  " + prose("bb", 60, 3) + " 12 ?! " + prose("cc", 9, 4)).encode()]
+    whole = [ngram_counts(text) for text in texts]
+    monkeypatch.setattr(language_id, "LETTERS_AT_ONCE", at_once)
+    for text, expected in zip(texts, whole, strict=True):
+        for got, wanted in zip(ngram_counts(text), expected, strict=True):
+            assert np.array_equal(got, wanted)
+
+
 def test_query_marks_the_held_out_fold(spark, data_root):
     rows = document_languages(spark, f"{data_root}/sf0.001").collect()
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}

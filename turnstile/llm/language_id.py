@@ -38,13 +38,15 @@ def ngram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     """
     counts = np.zeros(BUCKETS, np.int64)
     letters, whole = 0, text.decode("utf-8", "replace").lower()
+    # The end of the letters before goes in front of the next ones, but only n-grams that end behind it are new.
+    before, known, after_letter = np.array([32], np.uint64), 0, True
     for first in range(0, len(whole), LETTERS_AT_ONCE):
         points = np.frombuffer(whole[first:first + LETTERS_AT_ONCE].encode("utf-32-le"), np.uint32)
         is_letter = _is_letter(points)
         letters += int(is_letter.sum())
         # One space stands for whatever separates two words.
-        kept = is_letter | np.append(True, is_letter[:-1])
-        points = np.append(32, np.where(is_letter, points, 32)[kept]).astype(np.uint64)
+        kept = is_letter | np.append(after_letter, is_letter[:-1])
+        points = np.append(before, np.where(is_letter, points, 32)[kept].astype(np.uint64))
         hashed = np.zeros(len(points), np.uint64)
         for length in range(1, max(NGRAM_LETTERS) + 1):
             last = len(points) - length + 1
@@ -52,8 +54,10 @@ def ngram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
                 break
             hashed = (hashed[:last] * np.uint64(0x100000001B3)) ^ (points[length - 1:] + np.uint64(length))
             if length in NGRAM_LETTERS:
-                mixed = (hashed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 15)
+                mixed = (hashed[max(0, known - length + 1):] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 15)
                 counts += np.bincount(mixed.astype(np.int64), minlength=BUCKETS)
+        before = points[1 - max(NGRAM_LETTERS):]
+        known, after_letter = len(before), is_letter[-1]
     used = np.flatnonzero(counts)
     return used, counts[used], letters
 
