@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (approx, audience, explore, features as feat, filters, history, ingest, insights, models, names, offers,
-                         pace, planning, quality, recommend, reports, selling_out, validation)
+                         pace, planning, quality, recommend, related, reports, selling_out, validation)
 from ..sources.sinks import json_records
 from ..sources.tables import read_table
 from ..workspace import materialize, scratch_path
@@ -413,6 +413,11 @@ def audience_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.audience_components(_features(spark, data_dir))
 
 
+def related_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events by how closely their audience is tied to that of the most popular one."""
+    return related.related_events(_features(spark, data_dir))
+
+
 # --- sketches -------------------------------------------------------------------------------
 
 def approx_distinct_buyers_per_event(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from ..streaming import bursts
 from ..streaming import features as feature_stream
+from ..streaming import matches
 from ..streaming import pages as page_stream
 from ..streaming import sales
 from ..streaming.sources import stream_table
@@ -70,6 +72,21 @@ def daily_sales_watermarked_stream(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(table)
 
 
+def buyer_purchase_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers who placed several orders in quick succession, from the order stream."""
+    table, ckpt = _dirs(spark, "purchase-bursts")
+    bursts.start_purchase_days(stream_table(spark, data_dir, "ticket_orders"), table, ckpt).awaitTermination()
+    return bursts.purchase_bursts(spark, table)
+
+
+def order_event_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched orders matched to their events, from the streams of both kinds of pages."""
+    table, ckpt = _dirs(spark, "order-event-matches")
+    matches.start_arrivals(stream_table(spark, data_dir, "order_pages"), stream_table(spark, data_dir, "event_pages"),
+                           table, ckpt).awaitTermination()
+    return matches.order_event_matches(spark, table)
+
+
 def incremental_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest order pages no earlier run took; a second run over the same pages takes none."""
     target = scratch_path(spark, "incremental-pages")

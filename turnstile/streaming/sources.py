@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from .. import schemas
 
@@ -52,6 +53,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def run_trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    """Take everything there is and stop, or look for more every minute."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Everything a streaming job wrote under ``path`` (empty with ``schema`` if nothing yet)."""
     if not path_exists(spark, path):
