@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 import tiktoken
 
-from turnstile.llm.byte_bpe import RANK_FILE, decode, encode, read_ranks, token_digests
+from turnstile.llm.byte_bpe import RANK_FILE, decode, encode, encode_and_decode, read_ranks, token_digests
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -27,10 +27,12 @@ def odd_texts():
     return [None, "", " ", "\n\n\n", "a", "a" * 3000, "lorem ipsum " * 20000, "it's we'll IT'S", *made, made[0]]
 
 
-def test_ids_and_bytes_match_the_library(make_docs, ranks, tokenizer):
+@pytest.mark.parametrize("at_once", [False, True])
+def test_ids_and_bytes_match_the_library(make_docs, ranks, tokenizer, at_once):
     texts = odd_texts()
-    encoded = encode(make_docs(texts), ranks)
-    rows = {r.document.doc_id: r for r in decode(encoded, ranks).collect()}
+    docs = make_docs(texts)
+    decoded = encode_and_decode(docs, ranks) if at_once else decode(encode(docs, ranks), ranks)
+    rows = {r.document.doc_id: r for r in decoded.collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         assert rows[i].ids == tokenizer.encode_ordinary(text or ""), repr(text)[:80]

@@ -39,7 +39,7 @@ SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 
 # Sizes of what one DuckDB query takes at once, and the memory it may use before it spills.
 PIECES_AT_ONCE = 50_000
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 250_000
 MEMORY = "200MB"
 
 # Pieces whose ids a Python worker remembers: the first ones that it meets, which include the frequent ones.
@@ -126,6 +126,7 @@ def _encode_pieces(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_ids: np
             "piece": pa.array(np.arange(len(some), dtype=np.int32)),
             "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(start_ids, pa.int32()))}))
         encoded.append(db.execute(ENCODE_SQL).to_arrow_table().column(0))
+        db.unregister("pieces")
     chunks = [chunk for column in encoded for chunk in column.chunks]
     return pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(pa.int32()))
 
@@ -202,34 +203,58 @@ def _join_lists(lists: pa.ListArray, picked: pa.Array, ends: np.ndarray) -> pa.L
     return pa.ListArray.from_arrays(pa.array(token_ends, pa.int32()), lists.take(picked).flatten())
 
 
+def _encode_batch(db: duckdb.DuckDBPyConnection, batch: pa.RecordBatch, byte_ids: np.ndarray, tokens: dict[int, bytes],
+                  known: dict[bytes, bytes]) -> pa.RecordBatch:
+    """The batch's ``document`` with the ``ids`` of its ``pieces``."""
+    pieces = batch.column(1)
+    different = pieces.flatten().dictionary_encode()
+    ends = np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64))
+    encoded = _encode_new(different.dictionary, known, lambda new: _encode_any(db, new, byte_ids, tokens))
+    return pa.RecordBatch.from_arrays([batch.column(0), _join_lists(encoded, different.indices, ends)], ["document", "ids"])
+
+
+def _split(docs: DataFrame, text: str) -> DataFrame:
+    """Each row of ``docs`` without its text as ``document``, and the text's ``pieces``."""
+    return docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("document"),
+        F.coalesce(F.regexp_extract_all(F.col(text), F.lit(SPLIT_PATTERN), F.lit(0)), F.array().cast("array<string>")).alias("pieces"))
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Each row of ``docs`` without its text as ``document``, and the text's ``ids``.
 
     NULL and empty texts have no ids. Special tokens are never produced: their
     strings are ordinary text.
     """
+    return _encode(docs, ranks, text, decoded=False)
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """As ``encode``, with the column ``decoded``: the bytes that the ids stand for.
+
+    One Python worker does both for a task, so that ids needn't travel to another.
+    """
+    return _encode(docs, ranks, text, decoded=True)
+
+
+def _encode(docs: DataFrame, ranks: dict[bytes, int], text: str, decoded: bool) -> DataFrame:
     byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-    tables = docs.sparkSession.sparkContext.broadcast((merge_table(ranks), {rank: token for token, rank in ranks.items()}))
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("document"),
-        F.coalesce(F.regexp_extract_all(F.col(text), F.lit(SPLIT_PATTERN), F.lit(0)), F.array().cast("array<string>")).alias("pieces"))
-    schema = T.StructType([rows.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    tables = {"merges": merge_table(ranks)} | ({"vocabulary": vocabulary_table(ranks)} if decoded else {})
+    shared = docs.sparkSession.sparkContext.broadcast((tables, {rank: token for token, rank in ranks.items()}))
+    rows = _split(docs, text)
+    fields = [rows.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))]
     ranks_digest = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges, tokens = tables.value
+        tables, tokens = shared.value
         known = _remembered(ranks_digest)
-        with _database(merges=merges) as db:
+        with _database(**tables) as db:
             for batch in batches:
-                pieces = batch.column(1)
-                different = pieces.flatten().dictionary_encode()
-                ends = np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64))
-                encoded = _encode_new(different.dictionary, known, lambda new: _encode_any(db, new, byte_ids, tokens))
-                ids = _join_lists(encoded, different.indices, ends)
-                yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["document", "ids"])
+                encoded = _encode_batch(db, batch, byte_ids, tokens, known)
+                yield _decode_batch(db, encoded, "ids") if decoded else encoded
         release_memory()
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, T.StructType(fields + ([T.StructField("decoded", T.BinaryType())] if decoded else [])))
 
 
 def _token_blocks(ids: pa.ListArray) -> Iterator[tuple[int, pa.ListArray]]:
@@ -243,6 +268,17 @@ def _token_blocks(ids: pa.ListArray) -> Iterator[tuple[int, pa.ListArray]]:
         first = last
 
 
+def _decode_batch(db: duckdb.DuckDBPyConnection, batch: pa.RecordBatch, ids: str) -> pa.RecordBatch:
+    """The batch with the bytes of its ids as ``decoded``."""
+    decoded = [b""] * batch.num_rows
+    for first, some in _token_blocks(batch.column(ids)):
+        db.register("texts", pa.table({"text_no": pa.array(range(len(some)), pa.int32()), "ids": some}))
+        for text_no, chars in db.execute(DECODE_SQL).fetchall():
+            decoded[first + text_no] = chars.encode("latin-1")
+        db.unregister("texts")
+    return pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
     """``encoded`` with the column ``decoded``: the bytes that the ids stand for.
 
@@ -254,12 +290,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _database(vocabulary=vocabulary.value) as db:
             for batch in batches:
-                decoded = [b""] * batch.num_rows
-                for first, some in _token_blocks(batch.column(ids)):
-                    db.register("texts", pa.table({"text_no": pa.array(range(len(some)), pa.int32()), "ids": some}))
-                    for text_no, chars in db.execute(DECODE_SQL).fetchall():
-                        decoded[first + text_no] = chars.encode("latin-1")
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], schema.names)
+                yield _decode_batch(db, batch, ids)
         release_memory()
 
     return encoded.mapInArrow(run, schema)
@@ -268,7 +299,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Dat
 def token_digests(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they decode to."""
     ranks = read_ranks(rank_path or default_rank_path())
-    round_trip = decode(encode(docs.select("doc_id", "text"), ranks), ranks)
+    round_trip = encode_and_decode(docs.select("doc_id", "text"), ranks)
     return round_trip.select(
         F.col("document.doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
