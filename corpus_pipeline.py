@@ -39,7 +39,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Every document's token ids, and whether they decode to its text; NULL and empty texts have no ids."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_rank_path())
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-    tokens = byte_bpe.decode(byte_bpe.encode(docs.withColumn("text_sha256", digest), ranks), ranks)
+    tokens = byte_bpe.encode_and_decode(docs.withColumn("text_sha256", digest), ranks)
     return tokens.select(
         "document.doc_id", "document.lang", "document.source", "ids", F.size("ids").cast("long").alias("n_tokens"),
         (F.sha2("decoded", 256) == F.col("document.text_sha256")).alias("decodes"))
