@@ -48,6 +48,13 @@ def test_repeated_and_missing_ids_keep_their_rows(spark, out_dir, tokenizer_path
     assert [r.doc_id for r in rows] == [None, 2, 2, 2] and [r.start for r in rows] == [0, 2, 4, 6]
 
 
+def test_files_are_read_and_described_in_one_python_worker(make_docs, spark, out_dir, tokenizer_path):
+    write_token_files(make_docs(["some words", None]), f"{out_dir}/tokens", tokenizer_path)
+    digests = stored_token_digests(read_token_files(spark, f"{out_dir}/tokens", with_ids=False))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert digests.collect() == stored_token_digests(read_token_files(spark, f"{out_dir}/tokens")).collect()
+
+
 def test_empty_table(make_docs, spark, out_dir, tokenizer_path):
     write_token_files(make_docs(["x"]).limit(0), f"{out_dir}/tokens", tokenizer_path)
     assert read_token_files(spark, f"{out_dir}/tokens").count() == 0

@@ -17,7 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from turnstile.llm.documents import read_documents, text_blocks, utf8
+from turnstile.llm.documents import read_documents, release_memory, text_blocks, utf8
 from turnstile.workspace import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -256,21 +256,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, text: s
         if writer is not None:
             writer.close()
             sink.close()
+            release_memory()
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "n_tokens": writer.n_tokens, "documents": documents}],
                                              schema=index_schema)
 
     ordered.select("doc_id", "text").mapInArrow(run, INDEX).write.parquet(f"{folder}/index")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``start`` (tokens of all documents before it) and its ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """One row per document: ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens``, ``ids_crc32`` and its ``ids``.
+
+    ``ids_crc32`` is the CRC-32 of the ids as little-endian 32-bit integers. Without ``with_ids``
+    the ids themselves don't leave the task that reads them.
+    """
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     # One count for each file, however many documents it holds.
     sizes = index.select("part", "n_tokens").orderBy("part").collect()
     starts = dict(zip((size.part for size in sizes), accumulate((size.n_tokens for size in sizes), initial=0), strict=False))
     # Each row names a whole file, and each file has a task of its own.
     files = index.select("part", "file", "documents").repartitionByRange(max(1, len(sizes)), "part")
-    out = "doc_id long, start long, ids array<int>"
+    out = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
     schema = arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,11 +286,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for some in _blocks(row["documents"]):
                     lengths = np.array([d["n_tokens"] for d in some], np.int64)
                     ends = np.append(0, np.cumsum(lengths))
-                    ids = stored.tokens(at, at + int(ends[-1])).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([d["doc_id"] for d in some], pa.int64()), pa.array(starts[row["part"]] + at + ends[:-1]),
-                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], schema=schema)
+                    ids = stored.tokens(at, at + int(ends[-1])).astype("<i4")
+                    columns = [pa.array([d["doc_id"] for d in some], pa.int64()), pa.array(starts[row["part"]] + at + ends[:-1]),
+                               pa.array(lengths), pa.array([zlib.crc32(ids[a:b]) for a, b in pairwise(ends.tolist())], pa.int64())]
+                    if with_ids:
+                        columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)))
+                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
                     at += int(ends[-1])
+        release_memory()
 
     return files.mapInArrow(run, out)
 
@@ -303,28 +311,13 @@ def _blocks(documents: list[dict], tokens: int = 1_000_000) -> Iterator[list[dic
         yield some
 
 
-def _crc32(ids: pa.ListArray) -> list[int]:
-    offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
-    return [zlib.crc32(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-
-
 def stored_token_digests(tokens: DataFrame) -> DataFrame:
-    """The length and the CRC-32 (of little-endian 32-bit ids) of each document's tokens."""
-    out = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    schema = arrow_schema(out)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_id, start, ids = batch.columns
-            yield pa.RecordBatch.from_arrays(
-                [doc_id, start, pc.list_value_length(ids).cast(pa.int64()), pa.array(_crc32(ids), pa.int64())],
-                schema=schema)
-
-    return tokens.mapInArrow(run, out)
+    """The place, the length and the checksum of each document's tokens."""
+    return tokens.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's tokens to files, and describe them as read back."""
     folder = scratch_path(spark, "token-files")
     write_token_files(read_documents(spark, data_dir), folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return stored_token_digests(read_token_files(spark, folder))
+    return stored_token_digests(read_token_files(spark, folder, with_ids=False))
