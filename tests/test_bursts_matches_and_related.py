@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile import schemas
+from turnstile import schemas, workspace
 from turnstile.functions import instants, literals
+from turnstile.operators import related
 from turnstile.operators.related import related_events
 from turnstile.plans import jobs
 from turnstile.sources.tables import read_table
@@ -148,6 +149,22 @@ def test_related_events_of_a_long_chain(spark):
     assert related_events(rows.limit(0)).collect() == []
 
 
+def test_rounds_of_related_events_move_numbers_only(spark, monkeypatch):
+    # Made-up buyers: b0 and b1 go to several events, the others to one.
+    links = [("e0", "b0"), ("e1", "b0"), ("e1", "b1"), ("e2", "b1"), ("e0", "b2"), ("e0", "b3"), ("e2", "b4"), ("apart", "b5")]
+    stored = {}
+
+    def materialize(df, purpose):
+        table = workspace.materialize(df, purpose)
+        stored.setdefault(purpose, (table.count(), {kind for _, kind in table.dtypes}))
+        return table
+
+    monkeypatch.setattr(related, "materialize", materialize)
+    got = related_events(spark.createDataFrame(links, "event_id string, email string")).collect()
+    _check_scores(got, _solved(links, "e0"))
+    assert stored["audience-links"] == (4, {"bigint"}) and stored["audience-walk"] == (4, {"bigint", "double"})
+
+
 def test_related_events_of_stored_orders(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = [(r.event_id, r.email) for r in jobs.buyer_features(spark, folder).where("email is not null").select("event_id", "email").collect()]
